@@ -26,17 +26,19 @@ def total_words(tokens: DataFrame, out: str = "n_words") -> DataFrame:
     return tokens.agg(F.count(F.lit(1)).alias(out))
 
 
-def _order(order_by: Sequence[Column | str]) -> list[Column]:
+def _order(order_by: Sequence[Column | str] | None) -> list[Column]:
+    if order_by is None:
+        return [F.desc("count"), F.asc("word")]
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
 def top_k_per_group(df: DataFrame, k: int, by: Sequence[str],
-                    order_by: Sequence[Column | str] = (F.desc("count"), F.asc("word")),
+                    order_by: Sequence[Column | str] | None = None,
                     rank: str = "rank") -> DataFrame:
     """The first k rows of each group in the given order, numbered 1 to k.
 
-    Ties are broken by the later sort keys (by default the word, ascending
-    in binary order), so the result is deterministic.
+    The default order is count descending, then word ascending in binary
+    order, so ties are broken deterministically.
     """
     window = Window.partitionBy(*by).orderBy(*_order(order_by))
     return df.withColumn(rank, F.row_number().over(window)).filter(F.col(rank) <= k).withColumn(
@@ -45,7 +47,7 @@ def top_k_per_group(df: DataFrame, k: int, by: Sequence[str],
 
 
 def top_k(df: DataFrame, k: int = 10,
-          order_by: Sequence[Column | str] = (F.desc("count"), F.asc("word")),
+          order_by: Sequence[Column | str] | None = None,
           rank: str = "rank") -> DataFrame:
     """The k first rows overall, numbered 1 to k.
 
