@@ -79,3 +79,12 @@ def format_pair(word: Column | str, count: Column | str, style: str = "tuple") -
     if style == "arrow":
         return F.concat(w, F.lit(" => "), n)
     raise ValueError(f"unknown style {style!r}")
+
+
+def sketch_key(col: Column | str) -> Column:
+    """A word made non-empty for sketches, one-to-one with the word.
+
+    Sketch functions skip empty strings, while the empty word is a word; a
+    fixed leading character keeps every word distinct and none empty.
+    """
+    return F.concat(F.lit("w"), as_col(col))

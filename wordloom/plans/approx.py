@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import decode_utf8, java_split
+from wordloom.functions.text import decode_utf8, java_split, sketch_key
 from wordloom.operators.counts import count_by
 from wordloom.operators.tokens import drop_empty, tokenize
 from wordloom.plans.corpus import corpus_words
@@ -29,7 +29,7 @@ def approx_corpus_distinct_words(spark: SparkSession, tables_dir: str) -> DataFr
     """Estimated number of distinct words of the corpus, one row."""
     words = corpus_words(spark, tables_dir)
     return words.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", CORPUS_LG_K)).cast("double").alias("distinct_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("word"), CORPUS_LG_K)).cast("double").alias("distinct_words")
     )
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import decode_utf8, java_split, split_lines
 
 FILE_COLUMNS = ("path", "modified", "content")
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(spark: SparkSession, path: str, glob: str | None = None,
@@ -38,6 +40,31 @@ def read_files(spark: SparkSession, path: str, glob: str | None = None,
     )
 
 
+def file_stream(spark: SparkSession, path: str, max_files: int | None = 1,
+                glob: str | None = None) -> DataFrame:
+    """Watch a folder as a stream of whole files: path, modified, n_bytes, content.
+
+    New files are taken oldest first, ``max_files`` per micro-batch; the
+    checkpoint remembers which files were processed, so a restart neither
+    skips nor repeats one.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+    )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(path).select(
+        "path",
+        F.col("modificationTime").alias("modified"),
+        F.col("length").alias("n_bytes"),
+        "content",
+    )
+
+
 def file_lines(files: DataFrame, content: str = "content",
                keep: Sequence[str] = ("path",)) -> DataFrame:
     """One row per line of every file: *keep, line_no (1-based), line.
