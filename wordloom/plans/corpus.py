@@ -14,6 +14,7 @@ from wordloom.functions.text import format_pair, is_utf8, java_split
 from wordloom.operators.counts import count_by, top_k, top_k_per_group
 from wordloom.operators.tokens import drop_empty, tokenize, word_count_expr
 from wordloom.sources.files import file_lines
+from wordloom.session import materialize
 from wordloom.sources.tables import load_table, spread
 
 TOP_WORDS = 10
@@ -174,14 +175,14 @@ def corpus_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     the content, so files are never compared pair by pair.
     """
     files = spread(corpus_files(spark, tables_dir).select("path", "content"))
-    checked = files.select(
+    checked = materialize(files.select(
         "path",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         (F.substring("content", 1, 3) == F.unhex(F.lit("EFBBBF"))).alias("has_bom"),
         F.coalesce(is_utf8("content"), F.lit(True)).alias("valid_utf8"),
         _endings_style().alias("endings"),
         F.sha2("content", 256).alias("digest"),
-    )
+    ))
     # The two smallest paths of each digest name every file's smallest other
     # copy: the first for everyone else, the second for the first itself.
     firsts = checked.groupBy("digest", "n_bytes").agg(

@@ -18,6 +18,7 @@ from wordloom.functions.user import for_each
 from wordloom.operators.counts import count_by, top_k_per_group
 from wordloom.operators.prefix import running
 from wordloom.operators.tokens import drop_empty, tokenize
+from wordloom.session import materialize
 from wordloom.sources.tables import load_table
 
 PREVIEW_PAIRS = 10
@@ -71,7 +72,7 @@ def socket_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch_start, word, count, total, date. Running sums go by word in day
     chunks, so no word is ever sorted whole in one task.
     """
-    counts = socket_counts(spark, tables_dir, nonempty=True)
+    counts = materialize(socket_counts(spark, tables_dir, nonempty=True))
     with_total = running(
         counts, by=["word"], order="batch_start", value="count", out="total",
         chunk=F.floor(F.unix_micros("batch_start") / F.lit(DAY_MICROS)),

@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.time import day_stamp
+from wordloom.functions.time import batch_start, day_stamp
 from wordloom.operators.cells import bad_cells, count_history, to_cells
 from wordloom.operators.counts import top_k
 from wordloom.operators.prefix import running
 from wordloom.operators.totals import add_counts, lookup_previous as lookup, merge_totals as merge
-from wordloom.plans.topics import batch_word_counts, topic_messages
-from wordloom.functions.time import batch_start
+from wordloom.plans.topics import TOPIC, all_messages, batch_word_counts
+from wordloom.sources.messages import on_topic
 from wordloom.sources.store import scan_where, store_totals, stored_words
+from wordloom.session import materialize
 from wordloom.sources.tables import load_table
 
 TOP_STORED = 10
@@ -109,7 +110,9 @@ def lookup_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch and the ones before it; the last batch is a scalar subquery.
     """
     counts = stream_counts(spark, tables_dir)
-    last = topic_messages(spark, tables_dir, ["timestamp"]).select(
+    # Copies of a message share its timestamp, so the last batch needs no
+    # de-duplication: a one-column scan and a max.
+    last = on_topic(all_messages(spark, tables_dir), TOPIC).select(
         F.max(batch_start("timestamp"))
     ).scalar()
     split = counts.groupBy("word").agg(
@@ -130,7 +133,7 @@ def running_totals_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     in day chunks, so a word present in every batch is never sorted whole in
     one task.
     """
-    counts = stream_counts(spark, tables_dir)
+    counts = materialize(stream_counts(spark, tables_dir))
     with_running = running(
         counts, by=["word"], order="batch_start", value="count", out="so_far",
         chunk=F.floor(F.unix_micros("batch_start") / F.lit(DAY_MICROS)),
@@ -163,14 +166,15 @@ def totals_fold_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts plus occurrences so far, and the words this batch added. Per
     batch figures are summed in running order over day chunks.
     """
-    counts = stream_counts(spark, tables_dir)
-    known = stored_words(cells(spark, tables_dir))
+    counts = materialize(stream_counts(spark, tables_dir))
+    stored = totals(spark, tables_dir)
+    known = stored.select("word")
     firsts = counts.groupBy("word").agg(F.min("batch_start").alias("batch_start"))
     new = firsts.join(known, "word", "left_anti").groupBy("batch_start").agg(
         F.count(F.lit(1)).alias("new_words")
     )
     added = counts.groupBy("batch_start").agg(F.sum("count").alias("added"))
-    batches = topic_messages(spark, tables_dir, ["timestamp"]).select(
+    batches = on_topic(all_messages(spark, tables_dir), TOPIC).select(
         batch_start("timestamp").alias("batch_start")
     ).distinct()
     per_batch = (
@@ -188,10 +192,10 @@ def totals_fold_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                            out="added_so_far", chunk=day)
     both = running(added_so_far, by=["_all"], order="batch_start", value="new_words",
                    out="new_so_far", chunk=day)
-    base = totals(spark, tables_dir).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("count"), F.lit(0)).alias("t")
-    )
-    base_words, base_total = base.select("n").scalar(), base.select("t").scalar()
+    base = stored.select(
+        F.struct(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("count"), F.lit(0)).alias("t"))
+    ).scalar()
+    base_words, base_total = base.getField("n"), base.getField("t")
     return both.select(
         "batch_start",
         (base_words + F.col("new_so_far")).cast("bigint").alias("words"),

@@ -22,6 +22,7 @@ from wordloom.operators.counts import count_by, top_k, top_k_per_group
 from wordloom.operators.prefix import running
 from wordloom.operators.tokens import drop_empty, tokenize
 from wordloom.sources.messages import POSITION, dedupe_positions, on_topic
+from wordloom.session import materialize
 from wordloom.sources.tables import load_table
 
 TOPIC = "spark"
@@ -225,7 +226,7 @@ def offset_gaps(spark: SparkSession, tables_dir: str, chunk: int = OFFSET_CHUNK)
     per-chunk smallest and largest offsets, a table of one row per chunk.
     """
     offsets = all_messages(spark, tables_dir).select("topic", "partition", "offset").distinct()
-    keyed = offsets.withColumn("chunk", F.floor(F.col("offset") / F.lit(chunk)))
+    keyed = materialize(offsets.withColumn("chunk", F.floor(F.col("offset") / F.lit(chunk))))
     inside = Window.partitionBy("topic", "partition", "chunk").orderBy("offset")
     within = keyed.select(
         "topic", "partition",
@@ -257,9 +258,9 @@ def late_messages(spark: SparkSession, tables_dir: str, chunk: int = OFFSET_CHUN
     The running largest timestamp before each offset is computed in offset
     chunks, so no partition is ever sorted whole in one task.
     """
-    msgs = topic_messages(spark, tables_dir, ["timestamp"]).select(
+    msgs = materialize(topic_messages(spark, tables_dir, ["timestamp"]).select(
         "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("ts_us")
-    )
+    ))
     with_max = running(
         msgs, by=["partition"], order="offset", value="ts_us", out="max_before_us",
         chunk=F.floor(F.col("offset") / F.lit(chunk)), how="max", include_current=False,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,3 +34,21 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder for one run of a job."""
     return f"{shared_dir(spark)}/wordloom/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage, for frames read by several
+    branches of a plan.
+
+    The rows are written to the shared checkpoint folder (a reliable
+    checkpoint, so a lost executor costs a re-read rather than a recompute)
+    and every branch then scans that copy instead of recomputing the frame.
+    """
+    spark = df.sparkSession
+    try:
+        context = spark.sparkContext
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(f"{shared_dir(spark)}/wordloom/rdd-checkpoints")
+    except Exception:
+        pass
+    return df.checkpoint(eager=True)

@@ -75,16 +75,37 @@ def on_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.filter(F.col("topic") == topic)
 
 
+def repeated_positions(records: DataFrame) -> DataFrame:
+    """Positions held by more than one row: topic, partition, offset, copies.
+
+    Only the three position columns are shuffled, combined per task first,
+    so a position with many copies costs one row per task.
+    """
+    return (
+        records.groupBy(*POSITION)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
+    )
+
+
 def dedupe_positions(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    Copies of a position are identical, so any one stands for all. Only the
-    named columns are carried through the shuffle.
+    Rows at one position are copies of one message. The positions that have
+    copies are found from the position columns alone; rows at the other
+    positions pass through untouched, and only rows at repeated positions
+    go through a ``distinct``. The repeated positions are broadcast when a
+    count shows them small, so message bodies never cross the network for
+    this step; a large set falls back to shuffle joins.
     """
-    if columns is not None:
-        wanted = list(dict.fromkeys([*POSITION, *columns]))
-        records = records.select(*wanted)
-    return records.dropDuplicates(list(POSITION))
+    from wordloom.operators.joins import checked_broadcast
+
+    wanted = list(dict.fromkeys([*POSITION, *(columns if columns is not None else records.columns)]))
+    repeated = checked_broadcast(repeated_positions(records).select(*POSITION))
+    rows = records.select(*wanted)
+    single = rows.join(repeated, list(POSITION), "left_anti")
+    copies = rows.join(repeated, list(POSITION), "left_semi").distinct()
+    return single.unionByName(copies)
 
 
 def decode_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

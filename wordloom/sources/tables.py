@@ -13,8 +13,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Schemas of the landed tables. Reading with a declared schema skips the
+# footer-reading job that schema inference would start for every read.
+SCHEMAS = {
+    "corpus_files": "file_id bigint, path string, modified timestamp, content binary",
+    "record_files": "file_id bigint, path string, modified timestamp, content binary",
+    "socket_lines": "line_id bigint, session_id bigint, line_no int, received timestamp, line string",
+    "topic_messages": (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int, headers array<struct<key: string, value: binary>>"
+    ),
+    "word_cells": "row_key binary, family string, qualifier string, version timestamp, value binary",
+}
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read a landed table, with its declared schema when it has one."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -51,7 +51,9 @@ def dedupe_in_batch(batch: DataFrame) -> DataFrame:
     ones left to remove.
     """
     if all(c in batch.columns for c in POSITION):
-        return batch.dropDuplicates(list(POSITION))
+        # Copies are whole-row copies, so distinct keeps one per position
+        # with a hash aggregate.
+        return batch.distinct()
     return batch
 
 
