@@ -109,3 +109,14 @@ def test_text_scan_of_a_folder_numbers_lines_across_splits(spark, scratch):
         by_file.setdefault(os.path.basename(r["path"]), {})[r["line_no"]] = r["line"]
     assert by_file["a.txt"] == {1: "a0", 2: "a1"}
     assert by_file["b.txt"] == {i + 1: f"b{i}" for i in range(5000)}
+
+
+def test_large_input_dedupe_path_equals_the_small_one(spark, data_root):
+    from wordloom.sources.messages import dedupe_positions
+
+    for scale in ("sf0.01", "odd"):
+        msgs = spark.read.parquet(os.path.join(data_root, scale, "topic_messages.parquet"))
+        small = dedupe_positions(msgs, ["timestamp", "value", "key"])
+        large = dedupe_positions(msgs, ["timestamp", "value", "key"], small_input_bytes=0)
+        assert large.count() == msgs.select("topic", "partition", "offset").distinct().count()
+        assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0

@@ -63,6 +63,11 @@ def java_split(col: Column | str, sep: str = " ") -> Column:
     )
 
 
+def split_fields(col: Column | str, sep: str = ";") -> Column:
+    """A record's fields: the line split on ``sep`` as ``String.split`` does."""
+    return java_split(col, sep)
+
+
 def prefix(col: Column | str, text: str) -> Column:
     """Put a fixed label right before a value, adding nothing between."""
     return F.concat(F.lit(text), as_col(col))

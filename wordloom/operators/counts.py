@@ -46,6 +46,13 @@ def top_k_per_group(df: DataFrame, k: int, by: Sequence[str],
     )
 
 
+def head(df: DataFrame, n: int, order_by: Sequence[Column | str], rank: str = "n") -> DataFrame:
+    """The first n rows in the given order (for example file order: path,
+    line_no), numbered from 1. Rows are ranked per task before one task
+    merges at most n from each, so nothing is sorted globally."""
+    return top_k(df, n, order_by=order_by, rank=rank)
+
+
 def top_k(df: DataFrame, k: int = 10,
           order_by: Sequence[Column | str] | None = None,
           rank: str = "rank") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.user import map_values, with_supplied
 from wordloom.operators.columns import enumerate_fields
-from wordloom.operators.counts import top_k
+from wordloom.operators.counts import head
 from wordloom.sources.files import file_lines, with_fields
 from wordloom.sources.tables import load_table, spread
 
@@ -41,8 +41,8 @@ def record_preview(spark: SparkSession, tables_dir: str, n: int = HEAD_RECORDS)
     order, so the result does not depend on how the scan was split.
     """
     records = record_lines(spark, tables_dir)
-    head = top_k(records, n, order_by=("path", "line_no"), rank="rec")
-    return head.select("rec", "path", "line_no", "fields")
+    first = head(records, n, order_by=("path", "line_no"), rank="rec")
+    return first.select("rec", "path", "line_no", "fields")
 
 
 def record_head_per_file(spark: SparkSession, tables_dir: str, n: int = HEAD_RECORDS) -> DataFrame:

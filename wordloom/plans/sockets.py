@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import prefix
-from wordloom.functions.time import batch_start, day_stamp
 from wordloom.functions.user import for_each
-from wordloom.operators.counts import count_by, top_k_per_group
-from wordloom.operators.prefix import running
-from wordloom.operators.tokens import drop_empty, tokenize
+from wordloom.operators.batches import (
+    assign_batches,
+    batch_top_words,
+    batch_word_counts,
+    rows_written,
+    running_totals,
+)
+from wordloom.operators.counts import top_k_per_group
 from wordloom.session import materialize
 from wordloom.sources.tables import load_table
 
@@ -25,7 +29,6 @@ PREVIEW_PAIRS = 10
 BATCH_TOP = 10
 # The label the consumer demo puts before every line it receives.
 CONSUMER_PREFIX = "Message from consumer:"
-DAY_MICROS = 86_400_000_000
 
 
 def socket_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,15 +36,13 @@ def socket_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def socket_batch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return socket_table(spark, tables_dir).select(
-        batch_start("received").alias("batch_start"), "line"
-    )
+    lines = socket_table(spark, tables_dir).select("received", "line")
+    return assign_batches(lines, "received").select("batch_start", "line")
 
 
 def socket_counts(spark: SparkSession, tables_dir: str, nonempty: bool = False) -> DataFrame:
     """batch_start, word, count for every 5-second batch of socket lines."""
-    words = tokenize(socket_batch_lines(spark, tables_dir), keep=("batch_start",))
-    return count_by(drop_empty(words) if nonempty else words, "batch_start", "word")
+    return batch_word_counts(socket_batch_lines(spark, tables_dir), nonempty)
 
 
 def socket_console_preview(spark: SparkSession, tables_dir: str, n: int = PREVIEW_PAIRS) -> DataFrame:
@@ -56,14 +57,12 @@ def socket_console_preview(spark: SparkSession, tables_dir: str, n: int = PREVIE
 
 def socket_batch_top_words(spark: SparkSession, tables_dir: str, k: int = BATCH_TOP) -> DataFrame:
     """The k most frequent words of each batch: batch_start, rank, word, count."""
-    counts = socket_counts(spark, tables_dir)
-    return top_k_per_group(counts, k, by=["batch_start"]).select("batch_start", "rank", "word", "count")
+    return batch_top_words(socket_counts(spark, tables_dir), k)
 
 
 def socket_rows_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-empty words per batch, the store rows it writes."""
-    counts = socket_counts(spark, tables_dir, nonempty=True)
-    return counts.groupBy("batch_start").agg(F.count(F.lit(1)).alias("n_rows"))
+    return rows_written(socket_counts(spark, tables_dir, nonempty=True))
 
 
 def socket_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,15 +71,7 @@ def socket_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch_start, word, count, total, date. Running sums go by word in day
     chunks, so no word is ever sorted whole in one task.
     """
-    counts = materialize(socket_counts(spark, tables_dir, nonempty=True))
-    with_total = running(
-        counts, by=["word"], order="batch_start", value="count", out="total",
-        chunk=F.floor(F.unix_micros("batch_start") / F.lit(DAY_MICROS)),
-    )
-    return with_total.select(
-        "batch_start", "word", "count", F.col("total").cast("bigint").alias("total"),
-        day_stamp("batch_start").alias("date"),
-    )
+    return running_totals(materialize(socket_counts(spark, tables_dir, nonempty=True)))
 
 
 def prefixed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

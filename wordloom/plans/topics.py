@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import decode_utf8, format_pair, is_utf8, java_split
 from wordloom.functions.time import batch_start, day_stamp
 from wordloom.functions.user import check
+from wordloom.operators.batches import batch_top_words, rows_written
 from wordloom.operators.columns import where_equals
 from wordloom.operators.counts import count_by, top_k, top_k_per_group
 from wordloom.operators.prefix import running
@@ -77,8 +78,7 @@ def kafka_batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kafka_batch_top_words_table(spark: SparkSession, tables_dir: str, k: int = BATCH_TOP) -> DataFrame:
     """The k most frequent words of each batch: batch_start, rank, word, count."""
-    counts = batch_word_counts(spark, tables_dir)
-    return top_k_per_group(counts, k, by=["batch_start"]).select("batch_start", "rank", "word", "count")
+    return batch_top_words(batch_word_counts(spark, tables_dir), k)
 
 
 def kafka_top_words_report(spark: SparkSession, tables_dir: str, k: int = BATCH_TOP) -> DataFrame:
@@ -89,8 +89,7 @@ def kafka_top_words_report(spark: SparkSession, tables_dir: str, k: int = BATCH_
 
 def kafka_rows_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store rows each batch writes, its distinct non-empty words: batch_start, n_rows."""
-    counts = batch_word_counts(spark, tables_dir, nonempty=True)
-    return counts.groupBy("batch_start").agg(F.count(F.lit(1)).alias("n_rows"))
+    return rows_written(batch_word_counts(spark, tables_dir, nonempty=True))
 
 
 def kafka_topic_top_words(spark: SparkSession, tables_dir: str, k: int = BATCH_TOP) -> DataFrame:

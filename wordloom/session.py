@@ -36,19 +36,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/wordloom/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute a frame once and cut its lineage, for frames read by several
     branches of a plan.
 
-    The rows are written to the shared checkpoint folder (a reliable
-    checkpoint, so a lost executor costs a re-read rather than a recompute)
-    and every branch then scans that copy instead of recomputing the frame.
+    The rows are written as a Parquet table under the shared checkpoint
+    folder, one job, and read back with their known schema; every branch
+    then scans that copy instead of recomputing the frame, and a lost
+    executor costs a re-read rather than a recompute.
     """
     spark = df.sparkSession
-    try:
-        context = spark.sparkContext
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(f"{shared_dir(spark)}/wordloom/rdd-checkpoints")
-    except Exception:
-        pass
-    return df.checkpoint(eager=True)
+    path = run_dir(spark, f"stages/{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

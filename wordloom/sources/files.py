@@ -88,6 +88,21 @@ def with_fields(lines: DataFrame, sep: str = ";", line: str = "line",
     return lines.withColumn(out, java_split(line, sep))
 
 
+def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Read a folder of text files as lines: path, line_no, line.
+
+    Files are read whole, one row per file, and cut with the decoding and
+    line rules of ``file_lines``; for files too large for one task use
+    ``read_text_lines``.
+    """
+    return file_lines(read_files(spark, path, glob))
+
+
+def read_records(spark: SparkSession, path: str, sep: str = ";", glob: str | None = None) -> DataFrame:
+    """Read a folder of delimited record files: path, line_no, line, fields."""
+    return with_fields(read_lines(spark, path, glob), sep)
+
+
 def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Read a folder of text files as lines: path, line_no, line.
 

@@ -88,21 +88,42 @@ def repeated_positions(records: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_positions(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+# Inputs estimated below this size are deduplicated with one plain shuffle;
+# larger ones shuffle only their position keys.
+SMALL_INPUT_BYTES = 128 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a frame, from file sizes; no job runs."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def dedupe_positions(records: DataFrame, columns: Sequence[str] | None = None,
+                     small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    Rows at one position are copies of one message. The positions that have
-    copies are found from the position columns alone; rows at the other
-    positions pass through untouched, and only rows at repeated positions
-    go through a ``distinct``. The repeated positions are broadcast when a
-    count shows them small, so message bodies never cross the network for
-    this step; a large set falls back to shuffle joins.
+    Rows at one position are copies of one message, so one row of each
+    distinct (position, wanted columns) is one row per position. A small
+    input is deduplicated with a plain ``distinct``. For a large one, the
+    positions that have copies are found from the position columns alone;
+    rows at the other positions pass through untouched, and only rows at
+    repeated positions go through a ``distinct``. The repeated positions are
+    broadcast when a count shows them small, so message bodies never cross
+    the network for this step; a large set falls back to shuffle joins.
     """
     from wordloom.operators.joins import checked_broadcast
+    from wordloom.sources.tables import spread
 
     wanted = list(dict.fromkeys([*POSITION, *(columns if columns is not None else records.columns)]))
-    repeated = checked_broadcast(repeated_positions(records).select(*POSITION))
     rows = records.select(*wanted)
+    size = estimated_bytes(rows)
+    if size is not None and size <= small_input_bytes:
+        return rows.distinct()
+    repeated = checked_broadcast(repeated_positions(records).select(*POSITION))
+    rows = spread(rows)
     single = rows.join(repeated, list(POSITION), "left_anti")
     copies = rows.join(repeated, list(POSITION), "left_semi").distinct()
     return single.unionByName(copies)
