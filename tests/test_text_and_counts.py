@@ -183,3 +183,36 @@ def test_int_range(spark):
 
     df = int_range(spark, partitions=4)
     assert df.agg(F.count("*"), F.min("id"), F.max("id")).first() == (100000, 0, 99999)
+
+
+def test_chunked_running_sum_max_and_previous_match_brute_force(spark):
+    from wordloom.operators.prefix import previous_value, running
+
+    rng = random.Random(11)
+    rows = []
+    for g in ("hot", "a", "b"):
+        n = 400 if g == "hot" else 7
+        orders = rng.sample(range(10_000), n)
+        rows += [(g, o, rng.randint(-5, 50)) for o in orders]
+    df = spark.createDataFrame(rows, "g string, o bigint, v bigint")
+    chunk = F.floor(F.col("o") / F.lit(97))
+    summed = running(df, ["g"], "o", "v", "s", chunk=chunk).collect()
+    maxed = running(df, ["g"], "o", "v", "m", chunk=chunk, how="max", include_current=False).collect()
+    prev = previous_value(df, ["g"], "o", "v", "p", chunk=chunk).collect()
+    by_group = {}
+    for g, o, v in rows:
+        by_group.setdefault(g, []).append((o, v))
+    want_s, want_m, want_p = {}, {}, {}
+    for g, items in by_group.items():
+        items.sort()
+        total, best, last = 0, None, None
+        for o, v in items:
+            want_m[(g, o)] = best
+            want_p[(g, o)] = last
+            total += v
+            want_s[(g, o)] = total
+            best = v if best is None else max(best, v)
+            last = v
+    assert {(r["g"], r["o"]): r["s"] for r in summed} == want_s
+    assert {(r["g"], r["o"]): r["m"] for r in maxed} == want_m
+    assert {(r["g"], r["o"]): r["p"] for r in prev} == want_p

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.cells import int32_be, int32_be_bytes, is_day_text, utf8_bytes
 from wordloom.functions.text import decode_utf8
+from wordloom.operators.prefix import previous_value
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 
@@ -51,24 +52,27 @@ def bad_cells(cells: DataFrame) -> DataFrame:
         .when(is_date & ~is_day_text(value), F.lit("bad_date"))
         .when(is_word & (value != F.col("row_key")), F.lit("word_mismatch"))
     )
+    # Rows equal in key, column and version are copies, so distinct keeps
+    # one of each.
     return cells.select("row_key", "family", "qualifier", "version", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
-    ).dropDuplicates(["row_key", "family", "qualifier", "version"])
+    ).distinct()
 
 
-def count_history(cells: DataFrame) -> DataFrame:
+def count_history(cells: DataFrame, chunk_micros: int = 30 * 86_400_000_000) -> DataFrame:
     """Every version of every count cell: word, version, count, previous, change.
 
     previous is the next older version's count of the same row. Versions
-    per cell are bounded by the store's version limit, so the window per row
-    key stays small.
+    are taken in 30-day chunks of version time, so even a row with a great
+    many versions is never sorted whole in one task.
     """
     counts = cells.filter((F.col("family") == "count") & (F.col("qualifier") == "count")).select(
-        "row_key", "version", "value"
-    ).dropDuplicates(["row_key", "version"])
-    history = counts.select(
         "row_key", "version", int32_be("value").alias("count")
-    ).withColumn("previous", F.lag("count").over(Window.partitionBy("row_key").orderBy("version")))
+    ).distinct()
+    history = previous_value(
+        counts, by=["row_key"], order="version", value="count", out="previous",
+        chunk=F.floor(F.unix_micros("version") / F.lit(chunk_micros)),
+    )
     return history.select(
         decode_utf8("row_key").alias("word"), "version", "count", "previous",
         (F.col("count") - F.col("previous")).alias("change"),

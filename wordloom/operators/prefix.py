@@ -38,3 +38,26 @@ def running(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
     else:
         total = F.greatest(F.col("_before"), F.col("_within"))
     return joined.withColumn(out, total).drop("_chunk", "_within", "_before")
+
+
+def previous_value(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
+                   chunk: Column) -> DataFrame:
+    """Add ``out``: ``value`` of the row just before each row within ``by`` in
+    ``order`` order (null for the first), without sorting a group whole.
+
+    Inside a chunk it is a ``lag``; the first row of a chunk takes the last
+    value of the nearest earlier chunk, from a table of one row per chunk.
+    ``order`` must be unique within a group.
+    """
+    keyed = df.withColumn("_chunk", chunk)
+    lasts = keyed.groupBy(*by, "_chunk").agg(F.max_by(value, order).alias("_last"))
+    before = Window.partitionBy(*by).orderBy("_chunk")
+    carried = lasts.select(*by, "_chunk", F.lag("_last").over(before).alias("_carry"))
+    inside = Window.partitionBy(*by, "_chunk").orderBy(order)
+    within = keyed.withColumn("_lag", F.lag(value).over(inside)).withColumn(
+        "_first", F.row_number().over(inside) == 1
+    )
+    joined = within.join(carried, [*by, "_chunk"], "left")
+    return joined.withColumn(
+        out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))
+    ).drop("_chunk", "_lag", "_first", "_carry")

@@ -22,7 +22,8 @@ from wordloom.operators.columns import where_equals
 from wordloom.operators.counts import count_by, top_k, top_k_per_group
 from wordloom.operators.prefix import running
 from wordloom.operators.tokens import drop_empty, tokenize
-from wordloom.sources.messages import POSITION, dedupe_positions, on_topic
+from wordloom.operators.joins import checked_broadcast
+from wordloom.sources.messages import POSITION, dedupe_positions, on_topic, repeated_positions
 from wordloom.session import materialize
 from wordloom.sources.tables import load_table
 
@@ -201,13 +202,14 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions held by several rows: topic, partition, offset, copies, identical.
 
-    Positions with copies are found on the three position columns alone;
-    only their rows are then grouped on every column, so the full rows of
-    the whole topic never cross the network for this check.
+    Positions with copies are found on the three position columns alone and
+    broadcast when a count shows them small; only their rows are then
+    grouped on every column, so the full rows of the whole topic never cross
+    the network for this check.
     """
     msgs = all_messages(spark, tables_dir)
     positions = list(POSITION)
-    repeated = msgs.groupBy(*positions).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    repeated = checked_broadcast(repeated_positions(msgs))
     rows = msgs.join(repeated.select(*positions), positions, "left_semi")
     variants = rows.groupBy(*msgs.columns).agg(F.count(F.lit(1)).alias("n"))
     per_position = variants.groupBy(*positions).agg(F.count(F.lit(1)).alias("variants"))
