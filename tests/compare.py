@@ -33,7 +33,9 @@ def normalise(rows) -> list:
 
 def duckdb_rows(tables_dir: str, sql: str) -> list:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone other than UTC, so a statement that leaned on the session zone
+    # instead of computing in UTC would fail here.
+    con.execute("SET TimeZone = 'America/New_York'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

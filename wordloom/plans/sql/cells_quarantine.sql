@@ -1,5 +1,5 @@
 -- Raw store cells that break the layout, with the reason.
-WITH c AS (SELECT DISTINCT row_key, family, qualifier, version, value FROM word_cells)
+WITH c AS (SELECT DISTINCT row_key, family, qualifier, make_timestamp(epoch_us(version)) AS version, value FROM word_cells)
 SELECT row_key, family, qualifier, version, reason FROM (
     SELECT row_key, family, qualifier, version,
         CASE WHEN NOT ((family = 'word' AND qualifier = 'word') OR (family = 'count' AND qualifier = 'count')

@@ -19,7 +19,7 @@ msgs AS (
     FROM topic_messages WHERE topic = 'spark'
 ),
 mlines AS (
-    SELECT "partition", "offset", "timestamp", to_timestamp((epoch_us("timestamp") - epoch_us("timestamp") % 5000000) / 1000000) AS batch_start,
+    SELECT "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp", make_timestamp(epoch_us("timestamp") - epoch_us("timestamp") % 5000000) AS batch_start,
            decode(unhex(array_to_string(list_transform(regexp_extract_all(hex(value), '[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F0[9AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F]|F48[0-9A-F][89AB][0-9A-F]|E0[AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F]|ED[89][0-9A-F]|F0[9AB][0-9A-F]|F[1-3][89AB][0-9A-F]|F48[0-9A-F]|[0-9A-F]{2}'), lambda t: CASE WHEN regexp_full_match(t, '[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]') THEN t ELSE 'EFBFBD' END), ''))) AS line, value
     FROM msgs
 ),
@@ -27,7 +27,7 @@ mwords AS (
     SELECT batch_start, unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM mlines
 ),
 scounts AS (SELECT batch_start, word, count(*)::BIGINT AS count FROM mwords WHERE word <> '' GROUP BY batch_start, word),
-added AS (SELECT word, sum(count) AS count, strftime(max(batch_start) AT TIME ZONE 'UTC', '%Y%m%d') AS date FROM scounts GROUP BY word)
+added AS (SELECT word, sum(count) AS count, strftime(max(batch_start), '%Y%m%d') AS date FROM scounts GROUP BY word)
 SELECT coalesce(t.word, a.word) AS word, (coalesce(t.count, 0) + coalesce(a.count, 0))::BIGINT AS count,
        CASE WHEN a.word IS NOT NULL THEN a.date ELSE t.date END AS date
 FROM totals t FULL JOIN added a ON t.word = a.word

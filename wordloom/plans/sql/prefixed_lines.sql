@@ -1,7 +1,7 @@
 -- Every socket line with the consumer prefix.
 WITH slines AS (
-    SELECT line_id, line, received,
-           to_timestamp((epoch_us(received) - epoch_us(received) % 5000000) / 1000000) AS batch_start
+    SELECT line_id, line, make_timestamp(epoch_us(received)) AS received,
+           make_timestamp(epoch_us(received) - epoch_us(received) % 5000000) AS batch_start
     FROM socket_lines
 ),
 swords AS (

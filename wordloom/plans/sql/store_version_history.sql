@@ -1,6 +1,6 @@
 -- Every version of every count cell with the change to the older one.
 WITH c AS (
-    SELECT DISTINCT row_key, version,
+    SELECT DISTINCT row_key, make_timestamp(epoch_us(version)) AS version,
            CASE WHEN octet_length(value) >= 4 THEN
                ('0x' || substr(hex(value), 1, 8))::BIGINT
                - CASE WHEN ('0x' || substr(hex(value), 1, 8))::BIGINT >= 2147483648 THEN 4294967296 ELSE 0 END
