@@ -120,3 +120,17 @@ def test_large_input_dedupe_path_equals_the_small_one(spark, data_root):
         large = dedupe_positions(msgs, ["timestamp", "value", "key"], small_input_bytes=0)
         assert large.count() == msgs.select("topic", "partition", "offset").distinct().count()
         assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from wordloom.plans import store as store_plans
+
+    jobs = [sockets.socket_running_totals, topics.kafka_daily_word_increments,
+            topics.kafka_rows_written, store_plans.running_totals_by_batch]
+    utc = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
