@@ -203,3 +203,30 @@ def test_kafka_landing_lands_each_position_once(spark, sf001):
     decoded = message_decode(spark, sf001)
     assert landed.select("partition", "offset", "key", "line").exceptAll(decoded).count() == 0
     assert decoded.count() == landed.count()
+
+
+def test_compaction_keeps_the_totals_and_later_batches_add_on_top(spark, scratch):
+    from wordloom.streaming.jobs import compact_store
+
+    folder, store, ck = f"{scratch}/in", f"{scratch}/store", f"{scratch}/ck"
+    write_batches(folder)
+    assert not run_totals(spark, folder, store, ck, stop_after=lambda batch, epoch: epoch == 1)
+    first_two = totals_of(spark, store)
+    assert compact_store(spark, store) == 1
+    assert totals_of(spark, store) == first_two
+    assert run_totals(spark, folder, store, ck)
+    assert totals_of(spark, store) == FINAL
+    assert compact_store(spark, store) == 2
+    assert totals_of(spark, store) == FINAL
+    snapshot = spark.read.parquet(f"{store}/snapshots/v=2/totals")
+    assert {(r["word"], r["count"], r["date"]) for r in snapshot.collect()} == FINAL
+
+
+def test_compacting_every_batch_gives_the_same_totals(spark, scratch):
+    folder, store = f"{scratch}/in", f"{scratch}/store"
+    write_batches(folder)
+    query = start_word_totals(file_stream(spark, folder), file_words(lambda: day_stamp("modified")),
+                              store, f"{scratch}/ck", stream_id="files", trigger=DRAIN, compact_every=1)
+    query.awaitTermination()
+    assert totals_of(spark, store) == FINAL
+    assert os.path.isdir(f"{store}/snapshots/v=3")

@@ -151,19 +151,56 @@ def _increments(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(root).withColumn("stream_id", F.col("stream_id").cast("string"))
 
 
+def _snapshot_versions(spark: SparkSession, store: str) -> list[int]:
+    """Complete snapshot versions of a store, oldest first."""
+    root = f"{store}/snapshots"
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            version = int(name[2:])
+            done = f"{root}/{name}"
+            if path_exists(spark, f"{done}/totals/_SUCCESS") and path_exists(spark, f"{done}/included/_SUCCESS"):
+                versions.append(version)
+    return sorted(versions)
+
+
+def _base(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame | None]:
+    """The newest snapshot and the increments it already holds (or None)."""
+    versions = _snapshot_versions(spark, store)
+    if versions:
+        root = f"{store}/snapshots/v={versions[-1]}"
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals")
+        included = spark.read.schema("stream_id string, max_epoch bigint").parquet(f"{root}/included")
+        return totals, included
+    if path_exists(spark, snapshot_path(store)):
+        return spark.read.schema(TOTALS_SCHEMA).parquet(snapshot_path(store)), None
+    return spark.createDataFrame([], TOTALS_SCHEMA), None
+
+
+def _pending(inc: DataFrame, included: DataFrame | None) -> DataFrame:
+    """Increments not yet folded into the snapshot."""
+    if included is None:
+        return inc
+    marked = inc.join(F.broadcast(included), "stream_id", "left")
+    return marked.filter(F.col("max_epoch").isNull() | (F.col("epoch") > F.col("max_epoch"))).drop("max_epoch")
+
+
 def read_store(spark: SparkSession, store: str, before: tuple[str, int] | None = None) -> DataFrame:
     """Current totals: word, count, date.
 
-    The snapshot plus every increment: counts add up and the newest
-    increment date wins, else the snapshot's. With ``before=(stream_id,
-    epoch)`` that stream's increments from ``epoch`` on are left out, which
-    is the store as it stood before that micro-batch.
+    The newest snapshot plus the increments written after it: counts add
+    up and the newest increment date wins, else the snapshot's. With
+    ``before=(stream_id, epoch)`` that stream's increments from ``epoch`` on
+    are left out, which is the store as it stood before that micro-batch.
     """
-    if path_exists(spark, snapshot_path(store)):
-        snapshot = spark.read.parquet(snapshot_path(store))
-    else:
-        snapshot = spark.createDataFrame([], TOTALS_SCHEMA)
-    inc = _increments(spark, store)
+    snapshot, included = _base(spark, store)
+    inc = _pending(_increments(spark, store), included)
     if before is not None:
         sid, epoch = before
         inc = inc.filter((F.col("stream_id") != F.lit(sid)) | (F.col("epoch") < F.lit(epoch)))
@@ -171,9 +208,34 @@ def read_store(spark: SparkSession, store: str, before: tuple[str, int] | None =
     return merge_totals(snapshot, added)
 
 
+def compact_store(spark: SparkSession, store: str) -> int:
+    """Fold every increment written so far into a new snapshot version.
+
+    Reading the store then scans one snapshot plus the increments written
+    after it, however long the streams have run. The new version records,
+    per stream, the last epoch it holds; it becomes visible only once both
+    its parts are complete, so readers never see half of it. Run it while
+    no micro-batch of the store's streams is writing, for example between
+    runs or from the streams' own schedule. Returns the new version.
+    """
+    versions = _snapshot_versions(spark, store)
+    version = (versions[-1] + 1) if versions else 1
+    snapshot, included = _base(spark, store)
+    inc = _pending(_increments(spark, store), included)
+    root = f"{store}/snapshots/v={version}"
+    added = inc.groupBy("word").agg(F.sum("count").alias("count"), F.max("date").alias("date"))
+    merge_totals(snapshot, added).write.parquet(f"{root}/totals")
+    held = _increments(spark, store).groupBy("stream_id").agg(F.max("epoch").cast("bigint").alias("max_epoch"))
+    if included is not None:
+        held = held.unionByName(included).groupBy("stream_id").agg(F.max("max_epoch").alias("max_epoch"))
+    held.write.parquet(f"{root}/included")
+    return version
+
+
 def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoint: str,
                       stream_id: str = "0", trigger: dict | None = None, lookup: bool = True,
                       stop_after: Callable[[DataFrame, int], bool] | None = None,
+                      compact_every: int | None = None,
                       name: str | None = None) -> StreamingQuery:
     """Keep every word's all-time count and last-updated date in a store.
 
@@ -189,7 +251,10 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
     would overwrite an earlier run's increments, so a stream id that has
     increments but no checkpoint is refused. ``stop_after(batch, epoch)``
     returning true stops the query right after that batch's write, for
-    restart drills.
+    restart drills. With ``compact_every`` the job folds the increments
+    into a new snapshot after every that many micro-batches, which keeps
+    each batch's store read bounded; use it when this stream is the store's
+    only writer.
     """
     spark = stream.sparkSession
     table = increments_path(store, stream_id)
@@ -213,6 +278,8 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
         path = write_epoch(rows.select("word", "count", "date", "previous"), table, epoch)
         n_rows = batch.sparkSession.read.parquet(path).count()
         log.info("#rows %d (stream %s, epoch %d)", n_rows, stream_id, epoch)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            compact_store(batch.sparkSession, store)
         if stop_after is not None and stop_after(batch, epoch):
             raise StopAfterWrite(epoch)
 
