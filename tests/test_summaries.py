@@ -134,3 +134,21 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_bounded_plans_equal_the_direct_ones(spark, data_root):
+    from wordloom.plans import store as store_plans
+
+    for scale in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, scale)
+        pairs = [
+            (topics.offset_gaps(spark, tables, chunk=50), topics.offset_gaps(spark, tables, chunk=50, small_input_bytes=0)),
+            (topics.late_messages(spark, tables, chunk=50),
+             topics.late_messages(spark, tables, chunk=50, small_input_bytes=0)),
+            (store_plans.running_totals_by_batch(spark, tables),
+             store_plans.running_totals_by_batch(spark, tables, small_input_bytes=0)),
+            (store_plans.store_version_history(spark, tables),
+             store_plans.store_version_history(spark, tables, small_input_bytes=0)),
+        ]
+        for direct, bounded in pairs:
+            assert direct.exceptAll(bounded).count() == 0 and bounded.exceptAll(direct).count() == 0

@@ -59,7 +59,8 @@ def bad_cells(cells: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def count_history(cells: DataFrame, chunk_micros: int = 30 * 86_400_000_000) -> DataFrame:
+def count_history(cells: DataFrame, chunk_micros: int = 30 * 86_400_000_000,
+                  small_input_bytes: int | None = None) -> DataFrame:
     """Every version of every count cell: word, version, count, previous, change.
 
     previous is the next older version's count of the same row. Versions
@@ -72,6 +73,7 @@ def count_history(cells: DataFrame, chunk_micros: int = 30 * 86_400_000_000) ->
     history = previous_value(
         counts, by=["row_key"], order="version", value="count", out="previous",
         chunk=F.floor(F.unix_micros("version") / F.lit(chunk_micros)),
+        small_input_bytes=small_input_bytes,
     )
     return history.select(
         decode_utf8("row_key").alias("word"), "version", "count", "previous",

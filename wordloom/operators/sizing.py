@@ -1,0 +1,36 @@
+"""Choosing between plans by the optimizer's size estimate of an input.
+
+Several operators have two exact plans: a direct one that is cheapest on
+small inputs, and one built to stay bounded per task however the input is
+skewed. The choice uses the optimizer's estimate from file sizes; no job
+runs to make it, and an unknown size takes the bounded plan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Inputs estimated at most this size take the direct plan: one file split,
+# which one task handles comfortably even if every row fell in one group.
+SMALL_INPUT_BYTES = 128 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a frame, or None when unknown."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:
+    size = estimated_bytes(df)
+    return size is not None and size <= limit
+
+
+def reuse(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """A frame that several branches will read: recomputed when small,
+    written once under the shared checkpoint folder when large."""
+    from wordloom.session import materialize
+
+    return df if is_small(df, limit) else materialize(df, "reuse")

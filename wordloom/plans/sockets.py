@@ -22,7 +22,6 @@ from wordloom.operators.batches import (
     running_totals,
 )
 from wordloom.operators.counts import top_k_per_group
-from wordloom.session import materialize
 from wordloom.sources.tables import load_table
 
 PREVIEW_PAIRS = 10
@@ -71,7 +70,7 @@ def socket_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch_start, word, count, total, date. Running sums go by word in day
     chunks, so no word is ever sorted whole in one task.
     """
-    return running_totals(materialize(socket_counts(spark, tables_dir, nonempty=True)))
+    return running_totals(socket_counts(spark, tables_dir, nonempty=True))
 
 
 def prefixed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

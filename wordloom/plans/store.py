@@ -20,7 +20,7 @@ from wordloom.operators.totals import add_counts, lookup_previous as lookup, mer
 from wordloom.plans.topics import TOPIC, all_messages, batch_word_counts
 from wordloom.sources.messages import on_topic
 from wordloom.sources.store import scan_where, store_totals, stored_words
-from wordloom.session import materialize
+from wordloom.operators.sizing import reuse
 from wordloom.sources.tables import load_table
 
 TOP_STORED = 10
@@ -62,9 +62,10 @@ def totals_top_words(spark: SparkSession, tables_dir: str, k: int = TOP_STORED)
     return top_k(totals(spark, tables_dir), k).select("rank", "word", "count", "date")
 
 
-def store_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_version_history(spark: SparkSession, tables_dir: str,
+                          small_input_bytes: int | None = None) -> DataFrame:
     """All versions of every count cell with the change between versions."""
-    return count_history(cells(spark, tables_dir))
+    return count_history(cells(spark, tables_dir), small_input_bytes=small_input_bytes)
 
 
 def cells_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,17 +127,19 @@ def lookup_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def running_totals_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def running_totals_by_batch(spark: SparkSession, tables_dir: str,
+                            small_input_bytes: int | None = None) -> DataFrame:
     """Each word's count per batch and its running total on top of the store.
 
     batch_start, word, count, total, date. The running sum is taken per word
     in day chunks, so a word present in every batch is never sorted whole in
     one task.
     """
-    counts = materialize(stream_counts(spark, tables_dir))
+    counts = stream_counts(spark, tables_dir)
     with_running = running(
         counts, by=["word"], order="batch_start", value="count", out="so_far",
         chunk=F.floor(F.unix_micros("batch_start") / F.lit(DAY_MICROS)),
+        small_input_bytes=small_input_bytes,
     )
     stored = totals(spark, tables_dir).select("word", F.col("count").alias("stored"))
     return with_running.join(stored, "word", "left").select(
@@ -166,7 +169,7 @@ def totals_fold_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts plus occurrences so far, and the words this batch added. Per
     batch figures are summed in running order over day chunks.
     """
-    counts = materialize(stream_counts(spark, tables_dir))
+    counts = reuse(stream_counts(spark, tables_dir))
     stored = totals(spark, tables_dir)
     known = stored.select("word")
     firsts = counts.groupBy("word").agg(F.min("batch_start").alias("batch_start"))

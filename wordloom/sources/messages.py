@@ -88,21 +88,8 @@ def repeated_positions(records: DataFrame) -> DataFrame:
     )
 
 
-# Inputs estimated below this size are deduplicated with one plain shuffle;
-# larger ones shuffle only their position keys.
-SMALL_INPUT_BYTES = 128 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a frame, from file sizes; no job runs."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 def dedupe_positions(records: DataFrame, columns: Sequence[str] | None = None,
-                     small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+                     small_input_bytes: int | None = None) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
     Rows at one position are copies of one message, so one row of each
@@ -115,12 +102,12 @@ def dedupe_positions(records: DataFrame, columns: Sequence[str] | None = None,
     the network for this step; a large set falls back to shuffle joins.
     """
     from wordloom.operators.joins import checked_broadcast
+    from wordloom.operators.sizing import SMALL_INPUT_BYTES, is_small
     from wordloom.sources.tables import spread
 
     wanted = list(dict.fromkeys([*POSITION, *(columns if columns is not None else records.columns)]))
     rows = records.select(*wanted)
-    size = estimated_bytes(rows)
-    if size is not None and size <= small_input_bytes:
+    if is_small(rows, SMALL_INPUT_BYTES if small_input_bytes is None else small_input_bytes):
         return rows.distinct()
     repeated = checked_broadcast(repeated_positions(records).select(*POSITION))
     rows = spread(rows)
