@@ -17,7 +17,8 @@ from wordloom.operators.cells import bad_cells, count_history, to_cells
 from wordloom.operators.counts import top_k
 from wordloom.operators.prefix import running
 from wordloom.operators.totals import add_counts, lookup_previous as lookup, merge_totals as merge
-from wordloom.plans.topics import TOPIC, all_messages, batch_word_counts
+from wordloom.operators.counts import count_by
+from wordloom.plans.topics import TOPIC, all_messages, batch_word_counts, batch_words
 from wordloom.sources.messages import on_topic
 from wordloom.sources.store import scan_where, store_totals, stored_words
 from wordloom.operators.sizing import reuse
@@ -86,15 +87,16 @@ def final_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     add and re-date, so folding them one by one equals one merge of their
     sums dated by each word's last batch.
     """
-    per_word = stream_counts(spark, tables_dir).groupBy("word").agg(
-        F.sum("count").alias("count"), day_stamp(F.max("batch_start")).alias("date")
+    words = batch_words(spark, tables_dir, nonempty=True)
+    per_word = words.groupBy("word").agg(
+        F.count(F.lit(1)).alias("count"), day_stamp(F.max("batch_start")).alias("date")
     )
     return merge(totals(spark, tables_dir), per_word)
 
 
 def merge_totals(spark: SparkSession, tables_dir: str, as_of: str = MERGE_DAY) -> DataFrame:
     """All of topic 'spark' merged into the store as one batch dated ``as_of``."""
-    per_word = stream_counts(spark, tables_dir).groupBy("word").agg(F.sum("count").alias("count"))
+    per_word = count_by(batch_words(spark, tables_dir, nonempty=True), "word")
     return merge(totals(spark, tables_dir), per_word, as_of=F.lit(as_of))
 
 
