@@ -147,6 +147,8 @@ def test_bounded_plans_equal_the_direct_ones(spark, data_root):
              topics.late_messages(spark, tables, chunk=50, small_input_bytes=0)),
             (store_plans.running_totals_by_batch(spark, tables),
              store_plans.running_totals_by_batch(spark, tables, small_input_bytes=0)),
+            (sockets.socket_repeated_lines(spark, tables),
+             sockets.socket_repeated_lines(spark, tables, small_input_bytes=0)),
             (store_plans.store_version_history(spark, tables),
              store_plans.store_version_history(spark, tables, small_input_bytes=0)),
         ]

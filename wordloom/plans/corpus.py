@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import format_pair, is_utf8, java_split
+from wordloom.functions.text import format_pair, java_split
 from wordloom.operators.counts import count_by, top_k, top_k_per_group
+from wordloom.operators.files import file_checks
 from wordloom.operators.tokens import drop_empty, tokenize, word_count_expr
 from wordloom.sources.files import file_lines
-from wordloom.session import materialize
 from wordloom.sources.tables import load_table, spread
 
 TOP_WORDS = 10
@@ -152,58 +152,11 @@ def file_line_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _endings_style(content: str = "content"):
-    text = F.col(content).cast("string")
-    crlf = F.regexp_count(text, F.lit("\r\n"))
-    lone_cr = F.regexp_count(text, F.lit("\r(?!\n)"))
-    lone_lf = F.regexp_count(text, F.lit("(?<!\r)\n"))
-    return (
-        F.when((crlf == 0) & (lone_cr == 0) & (lone_lf == 0), F.lit("none"))
-        .when((crlf == 0) & (lone_cr == 0), F.lit("lf"))
-        .when((lone_cr == 0) & (lone_lf == 0), F.lit("crlf"))
-        .when((crlf == 0) & (lone_lf == 0), F.lit("cr"))
-        .otherwise(F.lit("mixed"))
-    )
-
-
 def corpus_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checks before counting, one row per file.
+    """Checks before counting, one row per corpus file.
 
     path, n_bytes, has_bom, valid_utf8, endings ('none', 'lf', 'crlf', 'cr'
     or 'mixed') and same_as: the smallest other path with byte-identical
-    content. Copies are found by grouping on the size and SHA-256 digest of
-    the content, so files are never compared pair by pair.
+    content.
     """
-    files = spread(corpus_files(spark, tables_dir).select("path", "content"))
-    checked = materialize(files.select(
-        "path",
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
-        (F.substring("content", 1, 3) == F.unhex(F.lit("EFBBBF"))).alias("has_bom"),
-        F.coalesce(is_utf8("content"), F.lit(True)).alias("valid_utf8"),
-        _endings_style().alias("endings"),
-        F.sha2("content", 256).alias("digest"),
-    ))
-    # The two smallest paths of each digest name every file's smallest other
-    # copy: the first for everyone else, the second for the first itself.
-    firsts = checked.groupBy("digest", "n_bytes").agg(
-        F.min("path").alias("first"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    seconds = (
-        checked.join(firsts.select("digest", "n_bytes", "first"), ["digest", "n_bytes"])
-        .filter(F.col("path") != F.col("first"))
-        .groupBy("digest", "n_bytes")
-        .agg(F.min("path").alias("second"))
-    )
-    groups = firsts.join(seconds, ["digest", "n_bytes"], "left")
-    return checked.join(groups, ["digest", "n_bytes"]).select(
-        "path",
-        "n_bytes",
-        F.coalesce("has_bom", F.lit(False)).alias("has_bom"),
-        "valid_utf8",
-        "endings",
-        F.when(F.col("copies") <= 1, F.lit(None).cast("string"))
-        .when(F.col("path") == F.col("first"), F.col("second"))
-        .otherwise(F.col("first"))
-        .alias("same_as"),
-    )
+    return file_checks(corpus_files(spark, tables_dir))

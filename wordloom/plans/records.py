@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.user import map_values, with_supplied
+from wordloom.operators.files import file_checks
 from wordloom.operators.columns import enumerate_fields
 from wordloom.operators.counts import head
 from wordloom.sources.files import file_lines, with_fields
@@ -96,3 +97,11 @@ def mapped_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     upper = map_values(named, "name", F.upper, "name_upper", native=True)
     return with_supplied(upper, "label", lambda: STOCK_LABEL)
 
+
+
+def record_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks of the record folder before it is split into fields, one row
+    per file: path, n_bytes, has_bom, valid_utf8, endings and same_as (the
+    smallest other path with byte-identical content). A record file that is
+    a copy of another would count its records twice."""
+    return file_checks(load_table(spark, tables_dir, "record_files"))

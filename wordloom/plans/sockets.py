@@ -22,6 +22,7 @@ from wordloom.operators.batches import (
     running_totals,
 )
 from wordloom.operators.counts import top_k_per_group
+from wordloom.operators.prefix import previous_value
 from wordloom.sources.tables import load_table
 
 PREVIEW_PAIRS = 10
@@ -100,3 +101,31 @@ def for_each_side_effect(spark: SparkSession, tables_dir: str,
     return spark.createDataFrame(
         [(delivered.value, chars.value)], "lines_delivered bigint, chars_delivered bigint"
     )
+
+
+# Lines per chunk when scanning a session in line order.
+LINE_CHUNK = 100_000
+
+
+def socket_repeated_lines(spark: SparkSession, tables_dir: str,
+                          small_input_bytes: int | None = None) -> DataFrame:
+    """Lines a session sent twice in a row: session_id, line_no, line,
+    received, gap_ms.
+
+    A line is repeated when its text equals that of the line just before it
+    in its session (by line number, then line id); gap_ms is the time since
+    that line arrived, in whole milliseconds. The previous line is found in
+    chunks of line numbers, so no session is sorted whole in one task.
+    """
+    lines = socket_table(spark, tables_dir).select(
+        "session_id", "line_no", "line_id", "line", "received",
+        F.struct("line_no", "line_id").alias("_order"),
+        F.struct("line", F.unix_micros("received").alias("us")).alias("_seen"),
+    )
+    with_prev = previous_value(
+        lines, by=["session_id"], order="_order", value="_seen", out="_prev",
+        chunk=F.floor(F.col("line_no") / F.lit(LINE_CHUNK)), small_input_bytes=small_input_bytes,
+    )
+    repeated = with_prev.filter(F.col("_prev").isNotNull() & (F.col("_prev.line") == F.col("line")))
+    gap = F.floor((F.unix_micros("received") - F.col("_prev.us")) / F.lit(1000)).cast("bigint")
+    return repeated.select("session_id", "line_no", "line", "received", gap.alias("gap_ms"))
