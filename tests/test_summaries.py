@@ -154,3 +154,33 @@ def test_bounded_plans_equal_the_direct_ones(spark, data_root):
         ]
         for direct, bounded in pairs:
             assert direct.exceptAll(bounded).count() == 0 and bounded.exceptAll(direct).count() == 0
+
+
+def test_folder_readers_match_the_table_readers(spark, scratch):
+    from wordloom.sources.files import file_lines, read_lines, read_records, read_text_lines
+
+    folder = f"{scratch}/landing"
+    os.makedirs(f"{folder}/sub")
+    contents = {"a.txt": b"x y\r\nz\n\n", "sub/b.txt": b"1;2;;\r3\n", "empty.txt": b""}
+    for name, data in contents.items():
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(data)
+    lines = {(os.path.relpath(r["path"].replace("file:", ""), folder), r["line_no"], r["line"])
+             for r in read_lines(spark, folder).collect()}
+    table = spark.createDataFrame(list(contents.items()), "path string, content binary")
+    want = {(r["path"], r["line_no"], r["line"]) for r in file_lines(table).collect()}
+    assert lines == want
+    split_scan = {(os.path.relpath(r["path"].replace("file:", ""), folder), r["line_no"], r["line"])
+                  for r in read_text_lines(spark, folder).collect()}
+    assert split_scan == want
+    fields = {r["line"]: r["fields"] for r in read_records(spark, folder).collect()}
+    assert fields["1;2;;"] == ["1", "2"] and fields["3"] == ["3"] and fields[""] == [""]
+
+
+def test_preview_sink_prints_at_most_n_rows(spark, capsys):
+    from wordloom.streaming.sinks import preview_sink
+
+    show = preview_sink(3)
+    show(spark.range(10).toDF("n"), 7)
+    out = capsys.readouterr().out.strip().splitlines()
+    assert out[0] == "-------- batch 7 --------" and len(out) == 4
