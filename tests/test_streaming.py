@@ -230,3 +230,22 @@ def test_compacting_every_batch_gives_the_same_totals(spark, scratch):
     query.awaitTermination()
     assert totals_of(spark, store) == FINAL
     assert os.path.isdir(f"{store}/snapshots/v=3")
+
+
+def test_batch_counts_log_pairs_and_top_words(spark, scratch, caplog):
+    import logging
+
+    from wordloom.functions.time import batch_start
+
+    folder = f"{scratch}/lines"
+    spark.createDataFrame([("a b a", "2024-03-04 00:00:01"), ("b", "2024-03-04 00:00:07")],
+                          "line string, t string").write.parquet(folder)
+    lines = spark.readStream.schema("line string, t string").parquet(folder).select(
+        batch_start(F.to_timestamp("t")).alias("batch_start"), "line")
+    with caplog.at_level(logging.INFO, logger="wordloom.streaming"):
+        start_batch_counts(lines, f"{scratch}/counts", f"{scratch}/ck", trigger=DRAIN,
+                           preview=10, top=1).awaitTermination()
+    messages = [r.getMessage() for r in caplog.records]
+    assert "batch 2024-03-04 00:00:00: (a,2)" in messages
+    assert "batch 2024-03-04 00:00:00: a => 2" in messages
+    assert "batch 2024-03-04 00:00:05: b => 1" in messages

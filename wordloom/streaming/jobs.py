@@ -67,9 +67,9 @@ def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
     ``lines`` needs ``batch_start`` and ``line`` (message streams may carry
     their position columns, used to drop in-batch copies). Each micro-batch
     writes its (batch_start, word, count) rows to its epoch folder of
-    ``table``. It logs up to ``preview`` pairs of each interval, like a
-    console sink, and with ``top`` the interval's top words as
-    'word => count' lines.
+    ``table``. At INFO level it logs up to ``preview`` pairs of each
+    interval, like a console sink, and with ``top`` the interval's top words
+    as 'word => count' lines.
     """
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
@@ -77,6 +77,9 @@ def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
         counts = count_by(words, "batch_start", "word")
         path = write_epoch(counts, table, epoch)
         written = batch.sparkSession.read.parquet(path)
+        # The log lines are fetched to the driver only when someone listens.
+        if not log.isEnabledFor(logging.INFO):
+            return
         if preview:
             shown = top_k_per_group(written, preview, by=["batch_start"], order_by=("word",))
             for row in shown.orderBy("batch_start", "rank").collect():
