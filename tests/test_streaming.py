@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from wordloom.functions.time import day_stamp
@@ -161,7 +162,9 @@ def test_multi_batch_totals_with_restart_equal_the_merge(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_streamed_top_words_and_distinct_estimates(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_streamed_top_words_and_distinct_estimates(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     from wordloom.plans.topics import batch_word_counts, kafka_batch_top_words_table
 
     top = streams.kafka_batch_top_words(spark, sf001)
@@ -177,7 +180,9 @@ def test_streamed_top_words_and_distinct_estimates(spark, sf001):
         assert abs(r["distinct_words"] - n) <= 0.05 * n, (r["batch_start"], r["distinct_words"], n)
 
 
-def test_file_stream_top_words_equal_the_table_form(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_stream_top_words_equal_the_table_form(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     from wordloom.plans.corpus import corpus_top_words_per_file
 
     top = streams.file_stream_batch_top_words(spark, sf001, k=10)
@@ -185,7 +190,9 @@ def test_file_stream_top_words_equal_the_table_form(spark, sf001):
     assert top.exceptAll(want).count() == 0 and want.exceptAll(top).count() == 0
 
 
-def test_file_stream_word_totals(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_stream_word_totals(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     from wordloom.plans.corpus import corpus_files, corpus_words
 
     got = streams.file_stream_word_totals(spark, sf001)
@@ -195,7 +202,9 @@ def test_file_stream_word_totals(spark, sf001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_kafka_landing_lands_each_position_once(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_kafka_landing_lands_each_position_once(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     from wordloom.plans.topics import message_decode
 
     landed = streams.kafka_landing(spark, sf001)
