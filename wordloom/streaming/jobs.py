@@ -274,8 +274,7 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
         )
         if lookup:
             before = read_store(batch.sparkSession, store, before=(stream_id, epoch))
-            found = lookup_previous(counts.select("word", "count"), before)
-            rows = counts.join(found.select("word", "previous"), "word")
+            rows = lookup_previous(counts, before)
         else:
             rows = counts.withColumn("previous", F.lit(None).cast("bigint"))
         path = write_epoch(rows.select("word", "count", "date", "previous"), table, epoch)
