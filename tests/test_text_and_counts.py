@@ -53,6 +53,7 @@ def test_null_line_gives_no_words(spark):
 
 def test_decode_replaces_ill_formed_bytes_like_python(spark):
     random.seed(3)
+    # Made-up byte strings for the test, most of them deliberately ill-formed.
     pieces = [b"\x80", b"\xc3\xa9", b"\xe2\x82", b"\xf0\x9f\x98\x80", b"\xed\xa0\x80", b"a", b"\xff",
               b"\xef\xbb\xbf", b"\xf4\x90\x80\x80", b"\xe0\xa0"]
     samples = [b"".join(random.choice(pieces) for _ in range(random.randint(0, 6))) for _ in range(500)]
@@ -62,6 +63,7 @@ def test_decode_replaces_ill_formed_bytes_like_python(spark):
 
 
 def test_lines_of_a_file(spark):
+    # Made-up files for the test; "latin" is deliberately not UTF-8.
     files = spark.createDataFrame(
         [("a", b"a b\r\nc\rd\n\ne\n"), ("empty", b""), ("nl", b"\n"), ("tail", b"x\ny"),
          ("bom", b"\xef\xbb\xbfhi\r\n"), ("latin", b"caf\xe9\n")],
@@ -222,3 +224,35 @@ def test_running_sum_max_and_previous_match_brute_force(spark, small_input_bytes
     assert {(r["g"], r["o"]): r["s"] for r in summed} == want_s
     assert {(r["g"], r["o"]): r["m"] for r in maxed} == want_m
     assert {(r["g"], r["o"]): r["p"] for r in prev} == want_p
+
+
+def test_lines_and_words_match_a_python_reference_on_random_files(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up file pieces for the test, some deliberately ill-formed UTF-8.
+    piece = st.sampled_from([b"a", b"B", b" ", b"  ", b"\r", b"\n", b"\r\n", b"\t", b";",
+                             b"\xc3\xa9", b"\xe9", b"\xef\xbb\xbf", b"\x80", b"\xe2\x82", b"\xc2\xa0"])
+    files = st.lists(st.lists(piece, max_size=14).map(b"".join), min_size=1, max_size=30)
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(files)
+    def check(contents):
+        rows = [(str(i), c) for i, c in enumerate(contents)]
+        df = spark.createDataFrame(rows, "path string, content binary")
+        got = sorted(
+            (r["path"], r["line_no"], r["pos"], r["word"])
+            for r in tokenize(file_lines(df), keep=("path", "line_no"), pos="pos").collect()
+        )
+        want = []
+        for path, content in rows:
+            lines = re.split(r"\r\n|\r|\n", content.decode("utf-8", errors="replace"))
+            if lines[-1] == "":
+                lines.pop()
+            for n, line in enumerate(lines, start=1):
+                want += [(path, n, p, w) for p, w in enumerate(java_split_reference(line, " "))]
+        assert got == sorted(want)
+
+    check()
