@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import format_pair, java_split
+from wordloom.functions.text import decode_utf8, format_pair, java_split, split_lines
 from wordloom.operators.counts import count_by, top_k, top_k_per_group
 from wordloom.operators.files import file_checks
-from wordloom.operators.tokens import drop_empty, tokenize, word_count_expr
+from wordloom.operators.tokens import drop_empty, tokenize
 from wordloom.sources.files import file_lines
 from wordloom.sources.tables import load_table, spread
 
@@ -132,23 +132,24 @@ def corpus_word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFram
 def file_line_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: path, n_bytes, n_lines, n_empty_lines, n_words.
 
-    Counted per line without exploding words, then summed per file; files
-    without lines still get their row of zeros.
+    One projection per file: the file's lines are an array, counted with
+    array functions (no explode, shuffle or join), so an empty file simply
+    gives zeros.
     """
-    files = corpus_files(spark, tables_dir).select("path", "content")
-    sizes = files.select("path", F.octet_length("content").cast("bigint").alias("n_bytes"))
-    lines = file_lines(spread(files))
-    per_file = lines.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.col("line") == "", F.lit(1))).alias("n_empty_lines"),
-        F.sum(word_count_expr("line")).alias("n_words"),
+    files = spread(corpus_files(spark, tables_dir).select("path", "content"))
+    staged = files.select(
+        "path",
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        split_lines(decode_utf8("content")).alias("lines"),
     )
-    return sizes.join(per_file, "path", "left").select(
+    return staged.select(
         "path",
         "n_bytes",
-        F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce("n_empty_lines", F.lit(0)).cast("bigint").alias("n_empty_lines"),
-        F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
+        F.size("lines").cast("bigint").alias("n_lines"),
+        F.size(F.filter("lines", lambda line: line == "")).cast("bigint").alias("n_empty_lines"),
+        F.aggregate(
+            "lines", F.lit(0).cast("bigint"), lambda total, line: total + F.size(java_split(line))
+        ).alias("n_words"),
     )
 
 
