@@ -23,10 +23,11 @@ HEAD_RECORDS = 2
 STOCK_LABEL = "STOCK"
 
 
-def record_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """path, line_no, line, fields for every line of every record file."""
+def record_lines(spark: SparkSession, tables_dir: str, first: int | None = None) -> DataFrame:
+    """path, line_no, line, fields for every line of every record file (or
+    for each file's first lines only)."""
     files = spread(load_table(spark, tables_dir, "record_files").select("path", "content"))
-    return with_fields(file_lines(files), SEPARATOR)
+    return with_fields(file_lines(files, first=first), SEPARATOR)
 
 
 def record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,17 +40,18 @@ def record_preview(spark: SparkSession, tables_dir: str, n: int = HEAD_RECORDS)
     """The first n records of the folder: rec, path, line_no, fields.
 
     Files are taken in ascending binary order of path and lines in file
-    order, so the result does not depend on how the scan was split.
+    order, so the result does not depend on how the scan was split. Only
+    each file's first n lines can qualify, so only those become rows.
     """
-    records = record_lines(spark, tables_dir)
+    records = record_lines(spark, tables_dir, first=n)
     first = head(records, n, order_by=("path", "line_no"), rank="rec")
     return first.select("rec", "path", "line_no", "fields")
 
 
 def record_head_per_file(spark: SparkSession, tables_dir: str, n: int = HEAD_RECORDS) -> DataFrame:
     """The first n records of each file: path, line_no, fields."""
-    records = record_lines(spark, tables_dir)
-    return records.filter(F.col("line_no") <= n).select("path", "line_no", "fields")
+    records = record_lines(spark, tables_dir, first=n)
+    return records.select("path", "line_no", "fields")
 
 
 def record_width_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,13 +66,18 @@ def file_stream(spark: SparkSession, path: str, max_files: int | None = 1,
 
 
 def file_lines(files: DataFrame, content: str = "content",
-               keep: Sequence[str] = ("path",)) -> DataFrame:
+               keep: Sequence[str] = ("path",), first: int | None = None) -> DataFrame:
     """One row per line of every file: *keep, line_no (1-based), line.
 
     Bytes decode as UTF-8 with U+FFFD for ill-formed sequences; lines end at
     CR LF, LF or a lone CR. Blank lines stay; an empty file has no lines.
+    With ``first`` only each file's first lines become rows; the whole file
+    is still cut, so numbering is exact.
     """
-    staged = files.select(*keep, split_lines(decode_utf8(content)).alias("_lines"))
+    lines = split_lines(decode_utf8(content))
+    if first is not None:
+        lines = F.slice(lines, 1, first)
+    staged = files.select(*keep, lines.alias("_lines"))
     # The outer form keeps Spark from inferring a filter that would split
     # every file twice; the one null row of an empty file is dropped after.
     exploded = staged.select(*keep, F.posexplode_outer("_lines").alias("_pos", "line"))
