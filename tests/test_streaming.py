@@ -258,3 +258,21 @@ def test_batch_counts_log_pairs_and_top_words(spark, scratch, caplog):
     assert "batch 2024-03-04 00:00:00: (a,2)" in messages
     assert "batch 2024-03-04 00:00:00: a => 2" in messages
     assert "batch 2024-03-04 00:00:05: b => 1" in messages
+
+
+def test_readme_pipeline_over_a_replayed_topic(spark, sf001, scratch):
+    from wordloom.sources.messages import message_lines
+    from wordloom.sources.store import store_totals
+
+    schema = spark.read.parquet(f"{sf001}/topic_messages.parquet").schema
+    records = spark.readStream.schema(schema).option("pathGlobFilter", "topic_messages.parquet").parquet(sf001)
+    lines = message_lines(records.filter(F.col("topic") == "spark"), keep=("topic", "partition", "offset"))
+    store = f"{scratch}/store"
+    init_store(store, store_totals(spark.read.parquet(f"{sf001}/word_cells.parquet")))
+    query = start_word_totals(lines, message_words(lambda: day_stamp("batch_start")), store,
+                              checkpoint=f"{scratch}/ck", stream_id="spark-1", trigger=DRAIN,
+                              compact_every=1)
+    query.awaitTermination()
+    got = read_store(spark, store)
+    want = store_plans.final_totals(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
