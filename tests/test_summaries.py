@@ -184,3 +184,16 @@ def test_preview_sink_prints_at_most_n_rows(spark, capsys):
     show(spark.range(10).toDF("n"), 7)
     out = capsys.readouterr().out.strip().splitlines()
     assert out[0] == "-------- batch 7 --------" and len(out) == 4
+
+
+def test_word_counts_sum_to_the_total_and_top_words_agree(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, scale)
+        counts = corpus.corpus_word_counts(spark, tables)
+        total = corpus.corpus_total_words(spark, tables).first()
+        assert counts.agg(F.sum("count")).first()[0] == total["total_words"]
+        assert counts.count() == total["distinct_words"]
+        top = corpus.corpus_top_words(spark, tables).orderBy("rank").collect()
+        assert all(r["total_words"] == total["total_words"] for r in top)
+        best = counts.orderBy(F.desc("count"), "word").limit(10).collect()
+        assert [(r["word"], r["count"]) for r in top] == [(r["word"], r["count"]) for r in best]
