@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.time import batch_start, day_stamp
 from wordloom.operators.cells import bad_cells, count_history, to_cells
-from wordloom.operators.counts import top_k
+from wordloom.operators.counts import count_by, top_k
 from wordloom.operators.prefix import running
+from wordloom.operators.sizing import reuse
 from wordloom.operators.totals import add_counts, lookup_previous as lookup, merge_totals as merge
-from wordloom.operators.counts import count_by
 from wordloom.plans.topics import TOPIC, all_messages, batch_word_counts, batch_words
 from wordloom.sources.messages import on_topic
 from wordloom.sources.store import scan_where, store_totals, stored_words
-from wordloom.operators.sizing import reuse
 from wordloom.sources.tables import load_table
 
 TOP_STORED = 10
