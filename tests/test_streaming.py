@@ -276,3 +276,49 @@ def test_readme_pipeline_over_a_replayed_topic(spark, sf001, scratch):
     got = read_store(spark, store)
     want = store_plans.final_totals(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landing_a_restart_lands_nothing_twice(spark, scratch):
+    from wordloom.streaming.jobs import start_landing
+
+    src, table, ck = f"{scratch}/src", f"{scratch}/landed", f"{scratch}/ck"
+    schema = "line string, received timestamp, day string"
+    rows = spark.createDataFrame(
+        [("a", "2024-03-04 10:00:00"), ("a", "2024-03-04 10:00:01"), ("", "2024-03-05 00:00:00")],
+        "line string, t string",
+    ).select("line", F.to_timestamp("t").alias("received"), day_stamp(F.to_timestamp("t"), "yyyy-MM-dd").alias("day"))
+    rows.write.parquet(f"{src}/part1")
+
+    def land():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        start_landing(stream, table, ck, trigger=DRAIN).awaitTermination()
+        return spark.read.parquet(table)
+
+    assert land().count() == 3
+    assert land().count() == 3
+    rows.limit(1).write.parquet(f"{src}/part2")
+    landed = land()
+    assert landed.count() == 4
+    assert {r["day"] for r in landed.select(F.col("day").cast("string").alias("day")).collect()} == {
+        "2024-03-04", "2024-03-05"}
+
+
+def test_deduped_landing_keeps_one_row_per_position_across_batches(spark, sf001, scratch):
+    from wordloom.streaming.jobs import start_deduped_landing
+
+    msgs = spark.read.parquet(f"{sf001}/topic_messages.parquet").filter(F.col("topic") == "spark")
+    src, table, ck = f"{scratch}/src", f"{scratch}/landed", f"{scratch}/ck"
+    msgs.write.parquet(f"{src}/first")
+    columns = ["topic", "partition", "offset", "timestamp", "value"]
+
+    def land():
+        stream = spark.readStream.schema(msgs.schema).option("recursiveFileLookup", "true").parquet(src)
+        shaped = stream.withColumn("day", day_stamp("timestamp", "yyyy-MM-dd"))
+        start_deduped_landing(shaped, table, ck, columns, trigger=DRAIN).awaitTermination()
+        return spark.read.parquet(table)
+
+    first = land().count()
+    assert first == msgs.select("topic", "partition", "offset").distinct().count()
+    # The same messages delivered again in a later micro-batch land nothing new.
+    msgs.limit(500).write.parquet(f"{src}/again")
+    assert land().count() == first
