@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import decode_utf8, format_pair, is_utf8, java_split
@@ -42,9 +42,17 @@ def all_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, tables_dir: str, columns: Sequence[str],
-                   topic: str = TOPIC) -> DataFrame:
-    """Messages of one topic, one row per position, with the given columns."""
-    return dedupe_positions(on_topic(all_messages(spark, tables_dir), topic), columns)
+                   topic: str = TOPIC, where: Column | None = None) -> DataFrame:
+    """Messages of one topic, one row per position, with the given columns.
+
+    A ``where`` condition on the message's own columns is applied before the
+    copies are removed: copies are identical, so they pass or fail together,
+    and only the passing messages are de-duplicated.
+    """
+    msgs = on_topic(all_messages(spark, tables_dir), topic)
+    if where is not None:
+        msgs = msgs.filter(where)
+    return dedupe_positions(msgs, columns)
 
 
 def batch_lines(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -162,9 +170,11 @@ def kafka_word_first_last_batch(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def messages_with_key(spark: SparkSession, tables_dir: str, key: str = WATCHED_KEY) -> DataFrame:
-    """Messages sent under one key, compared as exact bytes."""
-    msgs = topic_messages(spark, tables_dir, ["key", "timestamp", "value"])
-    matching = where_equals(msgs, "key", key.encode("utf-8"))
+    """Messages sent under one key, compared as exact bytes; the key filter
+    runs before copies are removed, so only matching messages are
+    de-duplicated."""
+    keyed = where_equals(on_topic(all_messages(spark, tables_dir), TOPIC), "key", key.encode("utf-8"))
+    matching = dedupe_positions(keyed, ["timestamp", "value"])
     return matching.select("partition", "offset", "timestamp", decode_utf8("value").alias("line"))
 
 
@@ -178,7 +188,7 @@ def message_status(spark: SparkSession, tables_dir: str, key: str = WATCHED_KEY)
 
 def message_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per header: partition, offset, pos, key, value (bytes)."""
-    msgs = topic_messages(spark, tables_dir, ["headers"])
+    msgs = topic_messages(spark, tables_dir, ["headers"], where=F.size("headers") > 0)
     return msgs.select("partition", "offset", F.posexplode("headers").alias("pos", "h")).select(
         "partition", "offset", F.col("pos").cast("int").alias("pos"),
         F.col("h.key").alias("key"), F.col("h.value").alias("value"),
@@ -189,15 +199,18 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages set aside: partition, offset, reason.
 
     The first reason that applies: 'null_value', 'empty_value' or
-    'invalid_utf8'. Messages that pass give no row.
+    'invalid_utf8'. Messages that pass give no row. Messages are checked
+    before copies are removed, so only the rejected ones are de-duplicated.
     """
-    msgs = topic_messages(spark, tables_dir, ["value"])
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.octet_length("value") == 0, F.lit("empty_value"))
         .when(~is_utf8("value"), F.lit("invalid_utf8"))
     )
-    return msgs.select("partition", "offset", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    rejected = on_topic(all_messages(spark, tables_dir), TOPIC).select(
+        *POSITION, reason.alias("reason")
+    ).filter(F.col("reason").isNotNull())
+    return dedupe_positions(rejected, ["reason"]).select("partition", "offset", "reason")
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
