@@ -197,3 +197,21 @@ def test_word_counts_sum_to_the_total_and_top_words_agree(spark, data_root):
         assert all(r["total_words"] == total["total_words"] for r in top)
         best = counts.orderBy(F.desc("count"), "word").limit(10).collect()
         assert [(r["word"], r["count"]) for r in top] == [(r["word"], r["count"]) for r in best]
+
+
+def test_the_store_after_the_last_batch_is_the_final_store(spark, sf001):
+    from wordloom.functions.time import day_stamp
+    from wordloom.operators.totals import store_as_of
+    from wordloom.plans import store as store_plans
+
+    increments = store_plans.stream_counts(spark, sf001).withColumn("date", day_stamp("batch_start"))
+    base = store_plans.totals(spark, sf001)
+    last = increments.agg(F.max("batch_start")).first()[0]
+    after_last = store_as_of(base, increments, last)
+    final = store_plans.final_totals(spark, sf001)
+    assert after_last.exceptAll(final).count() == 0 and final.exceptAll(after_last).count() == 0
+    first = increments.agg(F.min("batch_start")).first()[0]
+    sizes = {r["batch_start"]: r for r in store_plans.totals_fold_by_batch(spark, sf001).collect()}
+    after_first = store_as_of(base, increments, first)
+    assert after_first.count() == sizes[first]["words"]
+    assert after_first.agg(F.sum("count")).first()[0] == sizes[first]["total"]

@@ -16,9 +16,9 @@ from wordloom.functions.time import batch_start, day_stamp
 from wordloom.operators.cells import bad_cells, count_history, to_cells
 from wordloom.operators.counts import count_by, top_k
 from wordloom.operators.prefix import running
-from wordloom.operators.sizing import reuse
 from wordloom.operators.totals import add_counts, lookup_previous as lookup, merge_totals as merge
 from wordloom.plans.topics import TOPIC, all_messages, batch_word_counts, batch_words
+from wordloom.session import save_table
 from wordloom.sources.messages import on_topic
 from wordloom.sources.store import scan_where, store_totals, stored_words
 from wordloom.sources.tables import load_table
@@ -69,8 +69,9 @@ def store_version_history(spark: SparkSession, tables_dir: str,
 
 
 def cells_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw cells that break the store's layout, with the reason."""
-    return bad_cells(cells(spark, tables_dir))
+    """Raw cells that break the store's layout, with the reason, written to a
+    new quarantine table, which is returned."""
+    return save_table(bad_cells(cells(spark, tables_dir)), "cells_quarantine")
 
 
 def stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,9 +95,11 @@ def final_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_totals(spark: SparkSession, tables_dir: str, as_of: str = MERGE_DAY) -> DataFrame:
-    """All of topic 'spark' merged into the store as one batch dated ``as_of``."""
+    """All of topic 'spark' merged into the store as one batch dated ``as_of``,
+    written as the store's new snapshot, which is returned."""
     per_word = count_by(batch_words(spark, tables_dir, nonempty=True), "word")
-    return merge(totals(spark, tables_dir), per_word, as_of=F.lit(as_of))
+    merged = merge(totals(spark, tables_dir), per_word, as_of=F.lit(as_of))
+    return save_table(merged, "merge_totals/snapshot")
 
 
 def totals_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,11 +170,15 @@ def totals_fold_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store's size after each batch is folded in.
 
     batch_start, words, total, new_words: distinct words so far, stored
-    counts plus occurrences so far, and the words this batch added. Per
-    batch figures are summed in running order over day chunks.
+    counts plus occurrences so far, and the words this batch added. The
+    store's history is kept as written tables, its base snapshot and one
+    increment per batch and word (partitioned by day), so the store after
+    any batch is ``store_as_of(base, increments, batch)``. Per batch figures
+    are summed in running order over day chunks.
     """
-    counts = reuse(stream_counts(spark, tables_dir))
-    stored = totals(spark, tables_dir)
+    history = stream_counts(spark, tables_dir).withColumn("date", day_stamp("batch_start"))
+    counts = save_table(history, "totals_fold_by_batch/increments", partition_by=("date",))
+    stored = save_table(totals(spark, tables_dir), "totals_fold_by_batch/base")
     known = stored.select("word")
     firsts = counts.groupBy("word").agg(F.min("batch_start").alias("batch_start"))
     new = firsts.join(known, "word", "left_anti").groupBy("batch_start").agg(

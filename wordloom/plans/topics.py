@@ -24,7 +24,7 @@ from wordloom.operators.joins import checked_broadcast
 from wordloom.operators.prefix import running
 from wordloom.operators.sizing import SMALL_INPUT_BYTES, is_small
 from wordloom.operators.tokens import drop_empty, tokenize
-from wordloom.session import materialize
+from wordloom.session import materialize, save_table
 from wordloom.sources.messages import POSITION, dedupe_positions, on_topic, repeated_positions
 from wordloom.sources.tables import load_table
 
@@ -201,6 +201,7 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     The first reason that applies: 'null_value', 'empty_value' or
     'invalid_utf8'. Messages that pass give no row. Messages are checked
     before copies are removed, so only the rejected ones are de-duplicated.
+    The rows are written to a new quarantine table, which is returned.
     """
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -210,7 +211,8 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = on_topic(all_messages(spark, tables_dir), TOPIC).select(
         *POSITION, reason.alias("reason")
     ).filter(F.col("reason").isNotNull())
-    return dedupe_positions(rejected, ["reason"]).select("partition", "offset", "reason")
+    quarantine = dedupe_positions(rejected, ["reason"]).select("partition", "offset", "reason")
+    return save_table(quarantine, "message_quarantine")
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

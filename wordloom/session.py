@@ -36,6 +36,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/wordloom/{name}/{uuid.uuid4().hex}"
 
 
+def save_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a frame as a new Parquet table under the shared checkpoint
+    folder and return the written table, read back with its schema."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    reread = spark.read.schema(df.schema).parquet(path)
+    return reread.select(*df.columns)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute a frame once and cut its lineage, for frames read by several
     branches of a plan.
@@ -45,7 +58,4 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     then scans that copy instead of recomputing the frame, and a lost
     executor costs a re-read rather than a recompute.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, f"stages/{name}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return save_table(df, f"stages/{name}")
