@@ -322,3 +322,11 @@ def test_deduped_landing_keeps_one_row_per_position_across_batches(spark, sf001,
     # The same messages delivered again in a later micro-batch land nothing new.
     msgs.limit(500).write.parquet(f"{src}/again")
     assert land().count() == first
+
+
+def test_streamed_socket_running_totals_equal_the_table_form(spark, sf001):
+    from wordloom.plans import sockets
+
+    streamed = streams.socket_running_totals(spark, sf001)
+    table = sockets.socket_running_totals(spark, sf001)
+    assert streamed.exceptAll(table).count() == 0 and table.exceptAll(streamed).count() == 0

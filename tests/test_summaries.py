@@ -215,3 +215,17 @@ def test_the_store_after_the_last_batch_is_the_final_store(spark, sf001):
     after_first = store_as_of(base, increments, first)
     assert after_first.count() == sizes[first]["words"]
     assert after_first.agg(F.sum("count")).first()[0] == sizes[first]["total"]
+
+
+def test_corpus_and_record_jobs_log_their_lines(spark, sf001, caplog):
+    import logging
+
+    from wordloom.plans import records
+
+    with caplog.at_level(logging.INFO, logger="wordloom.jobs"):
+        top = corpus.corpus_top_words(spark, sf001).orderBy("rank").collect()
+        first = records.record_preview(spark, sf001).orderBy("rec").collect()
+    messages = [r.getMessage() for r in caplog.records]
+    assert messages[:len(top)] == [f"({r['word']},{r['count']})" for r in top]
+    assert f"Nº words: {top[0]['total_words']}" in messages
+    assert f"record 1 field 0: {first[0]['fields'][0]}" in messages

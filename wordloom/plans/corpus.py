@@ -7,6 +7,8 @@ spaces. Byte copies of a file are counted as files of their own.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from wordloom.operators.tokens import drop_empty, tokenize
 from wordloom.sources.files import file_lines
 from wordloom.sources.tables import load_table, spread
 
+log = logging.getLogger("wordloom.jobs")
+
 TOP_WORDS = 10
 TOTAL_LABEL = "Nº words: "
 
@@ -68,13 +72,21 @@ def corpus_top_words(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -
     """The k most frequent words with the corpus's total word count.
 
     rank, word, count, total_words. The total is a scalar subquery over the
-    same counts, so it is one extra aggregate over the shuffled counts.
+    same counts, so it is one extra aggregate over the shuffled counts. At
+    INFO level the top words are logged as '(word,count)' lines, then the
+    total word count.
     """
     counts = corpus_word_counts(spark, tables_dir)
     total = counts.select(F.sum("count")).scalar()
-    return top_k(counts, k).select(
+    top = top_k(counts, k).select(
         "rank", "word", "count", F.coalesce(total, F.lit(0)).cast("bigint").alias("total_words")
     )
+    if log.isEnabledFor(logging.INFO):
+        rows = top.orderBy("rank").collect()
+        for row in rows:
+            log.info("(%s,%s)", row["word"], row["count"])
+        log.info("%s%s", TOTAL_LABEL, rows[0]["total_words"] if rows else 0)
+    return top
 
 
 def corpus_top_words_report(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> DataFrame:

@@ -7,6 +7,8 @@ fields stay except trailing ones, and nothing is unquoted, trimmed or typed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from wordloom.operators.files import file_checks
 from wordloom.sources.files import file_lines, with_fields
 from wordloom.sources.tables import load_table, spread
 
+log = logging.getLogger("wordloom.jobs")
+
 SEPARATOR = ";"
 HEAD_RECORDS = 2
 # The constant label the value-function demo attaches to every record.
@@ -41,11 +45,18 @@ def record_preview(spark: SparkSession, tables_dir: str, n: int = HEAD_RECORDS)
 
     Files are taken in ascending binary order of path and lines in file
     order, so the result does not depend on how the scan was split. Only
-    each file's first n lines can qualify, so only those become rows.
+    each file's first n lines can qualify, so only those become rows. At
+    INFO level each field of the records is logged.
     """
     records = record_lines(spark, tables_dir, first=n)
-    first = head(records, n, order_by=("path", "line_no"), rank="rec")
-    return first.select("rec", "path", "line_no", "fields")
+    first = head(records, n, order_by=("path", "line_no"), rank="rec").select(
+        "rec", "path", "line_no", "fields"
+    )
+    if log.isEnabledFor(logging.INFO):
+        for row in first.orderBy("rec").collect():
+            for pos, field in enumerate(row["fields"]):
+                log.info("record %d field %d: %s", row["rec"], pos, field)
+    return first
 
 
 def record_head_per_file(spark: SparkSession, tables_dir: str, n: int = HEAD_RECORDS) -> DataFrame:

@@ -7,6 +7,7 @@ arrival; lines are never trimmed, so a trailing CR stays in the last word.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from wordloom.operators.counts import top_k_per_group
 from wordloom.operators.prefix import previous_value
 from wordloom.sources.tables import load_table
 
+log = logging.getLogger("wordloom.jobs")
+
 PREVIEW_PAIRS = 10
 BATCH_TOP = 10
 # The label the consumer demo puts before every line it receives.
@@ -48,11 +51,15 @@ def socket_counts(spark: SparkSession, tables_dir: str, nonempty: bool = False)
 def socket_console_preview(spark: SparkSession, tables_dir: str, n: int = PREVIEW_PAIRS) -> DataFrame:
     """Up to n true (word, count) pairs of each batch, as a console sink shows
     them: batch_start, word, count. The pairs shown are the first n words of
-    the batch in binary order."""
+    the batch in binary order; at INFO level they are logged batch by batch."""
     counts = socket_counts(spark, tables_dir)
-    return top_k_per_group(counts, n, by=["batch_start"], order_by=("word",)).select(
+    shown = top_k_per_group(counts, n, by=["batch_start"], order_by=("word",)).select(
         "batch_start", "word", "count"
     )
+    if log.isEnabledFor(logging.INFO):
+        for row in shown.orderBy("batch_start", "word").toLocalIterator():
+            log.info("batch %s: (%s,%s)", row["batch_start"], row["word"], row["count"])
+    return shown
 
 
 def socket_batch_top_words(spark: SparkSession, tables_dir: str, k: int = BATCH_TOP) -> DataFrame:
@@ -66,7 +73,9 @@ def socket_rows_written(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def socket_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each non-empty word's count per batch and all-time total so far.
+    """Each non-empty word's count per batch and all-time total so far, in
+    table form over the landed lines (the streaming job is
+    ``plans.streams.socket_running_totals``).
 
     batch_start, word, count, total, date. Running sums go by word in day
     chunks, so no word is ever sorted whole in one task.

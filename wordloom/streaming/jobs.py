@@ -61,7 +61,8 @@ def dedupe_in_batch(batch: DataFrame) -> DataFrame:
 
 def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
                        trigger: dict | None = None, preview: int = PREVIEW_PAIRS,
-                       top: int | None = None, name: str | None = None) -> StreamingQuery:
+                       top: int | None = None, nonempty: bool = False,
+                       name: str | None = None) -> StreamingQuery:
     """Count the words of every 5-second batch of a stream of lines.
 
     ``lines`` needs ``batch_start`` and ``line`` (message streams may carry
@@ -69,11 +70,14 @@ def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
     writes its (batch_start, word, count) rows to its epoch folder of
     ``table``. At INFO level it logs up to ``preview`` pairs of each
     interval, like a console sink, and with ``top`` the interval's top words
-    as 'word => count' lines.
+    as 'word => count' lines. With ``nonempty`` the empty word is not
+    counted.
     """
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         words = tokenize(dedupe_in_batch(batch).select("batch_start", "line"), keep=("batch_start",))
+        if nonempty:
+            words = drop_empty(words)
         counts = count_by(words, "batch_start", "word")
         path = write_epoch(counts, table, epoch)
         written = batch.sparkSession.read.parquet(path)
