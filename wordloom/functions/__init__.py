@@ -8,6 +8,8 @@ from wordloom.functions.text import (
     is_utf8,
     java_split,
     prefix,
+    sketch_key,
+    split_fields,
     split_lines,
 )
 from wordloom.functions.time import batch_start, date_stamp, day_stamp, utc_date
@@ -29,6 +31,8 @@ __all__ = [
     "map_values",
     "predicate",
     "prefix",
+    "sketch_key",
+    "split_fields",
     "split_lines",
     "utc_date",
     "utf8_bytes",
