@@ -15,7 +15,7 @@ from wordloom.operators.tokens import drop_empty, tokenize
 from wordloom.sources.files import file_lines
 
 
-def java_split_reference(s: str, sep: str) -> list[str]:
+def java_split_in_python(s: str, sep: str) -> list[str]:
     """String.split on a literal one-character separator, in plain Python."""
     if s == "":
         return [""]
@@ -25,7 +25,7 @@ def java_split_reference(s: str, sep: str) -> list[str]:
     return parts
 
 
-def test_java_split_matches_reference_on_all_short_strings(spark):
+def test_java_split_matches_python_on_all_short_strings(spark):
     alphabet = ["a", " ", ";", "\t"]
     strings = [""]
     for _ in range(4):
@@ -34,8 +34,8 @@ def test_java_split_matches_reference_on_all_short_strings(spark):
     df = spark.createDataFrame([(s,) for s in strings], "s string")
     rows = df.select("s", java_split("s", " ").alias("sp"), java_split("s", ";").alias("sc")).collect()
     for row in rows:
-        assert row["sp"] == java_split_reference(row["s"], " "), row["s"]
-        assert row["sc"] == java_split_reference(row["s"], ";"), row["s"]
+        assert row["sp"] == java_split_in_python(row["s"], " "), row["s"]
+        assert row["sc"] == java_split_in_python(row["s"], ";"), row["s"]
 
 
 def test_record_split_fixtures(spark):
@@ -226,7 +226,7 @@ def test_running_sum_max_and_previous_match_brute_force(spark, small_input_bytes
     assert {(r["g"], r["o"]): r["p"] for r in prev} == want_p
 
 
-def test_lines_and_words_match_a_python_reference_on_random_files(spark):
+def test_lines_and_words_match_plain_python_on_random_files(spark):
     import re
 
     from hypothesis import HealthCheck, given, settings
@@ -252,7 +252,7 @@ def test_lines_and_words_match_a_python_reference_on_random_files(spark):
             if lines[-1] == "":
                 lines.pop()
             for n, line in enumerate(lines, start=1):
-                want += [(path, n, p, w) for p, w in enumerate(java_split_reference(line, " "))]
+                want += [(path, n, p, w) for p, w in enumerate(java_split_in_python(line, " "))]
         assert got == sorted(want)
 
     check()

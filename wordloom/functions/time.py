@@ -15,7 +15,7 @@ from wordloom.functions.cols import as_col
 
 MICROS_PER_DAY = 86_400_000_000
 
-# The reference batch interval of every streaming job, in seconds.
+# The batch interval of every streaming job, in seconds.
 BATCH_SECONDS = 5
 
 

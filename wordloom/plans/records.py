@@ -23,7 +23,7 @@ log = logging.getLogger("wordloom.jobs")
 
 SEPARATOR = ";"
 HEAD_RECORDS = 2
-# The constant label the value-function demo attaches to every record.
+# The constant label mapped_values attaches to every record.
 STOCK_LABEL = "STOCK"
 
 

@@ -30,7 +30,7 @@ log = logging.getLogger("wordloom.jobs")
 
 PREVIEW_PAIRS = 10
 BATCH_TOP = 10
-# The label the consumer demo puts before every line it receives.
+# The label prefixed_lines puts before every received line.
 CONSUMER_PREFIX = "Message from consumer:"
 
 

@@ -24,7 +24,7 @@ from wordloom.sources.store import scan_where, store_totals, stored_words
 from wordloom.sources.tables import load_table
 
 TOP_STORED = 10
-# The date value the column-filter demo scans for.
+# The date value totals_where scans for.
 SCAN_DATE = "20240215"
 # The day the one-batch merge is dated by.
 MERGE_DAY = "20240307"

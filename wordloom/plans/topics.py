@@ -31,7 +31,7 @@ from wordloom.sources.tables import load_table
 TOPIC = "spark"
 BATCH_TOP = 50
 KEY_TOP = 10
-# The key the key-filter and predicate demos look for.
+# The key messages_with_key selects and message_status checks for.
 WATCHED_KEY = "term-00017"
 # Offsets per chunk when scanning a partition in offset order.
 OFFSET_CHUNK = 1_000_000

@@ -21,8 +21,8 @@ from wordloom.sources.tables import spread
 
 POSITION = ("topic", "partition", "offset")
 
-# Settings of the reference consumer: one local broker, topic 'spark', and
-# reading from the newest offset when no checkpoint exists.
+# Default consumer settings: one local broker, topic 'spark', and reading
+# from the newest offset when no checkpoint exists.
 DEFAULT_SERVERS = ("localhost:9092",)
 DEFAULT_TOPICS = ("spark",)
 DEFAULT_STARTING = "latest"

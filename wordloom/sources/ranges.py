@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The range the reference demo walks: 0 to 99,999.
+# The default range: 0 to 99,999.
 DEFAULT_END = 100_000
 
 
