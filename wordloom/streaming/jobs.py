@@ -86,7 +86,7 @@ def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
             return
         if preview:
             shown = top_k_per_group(written, preview, by=["batch_start"], order_by=("word",))
-            for row in shown.orderBy("batch_start", "rank").collect():
+            for row in shown.orderBy("batch_start", "rank").toLocalIterator():
                 log.info("batch %s: (%s,%s)", row["batch_start"], row["word"], row["count"])
         if top:
             ranked = top_k_per_group(written, top, by=["batch_start"])
