@@ -25,7 +25,13 @@ from wordloom.operators.prefix import running
 from wordloom.operators.sizing import SMALL_INPUT_BYTES, is_small
 from wordloom.operators.tokens import drop_empty, tokenize
 from wordloom.session import materialize, save_table
-from wordloom.sources.messages import POSITION, dedupe_positions, on_topic, repeated_positions
+from wordloom.sources.messages import (
+    POSITION,
+    decode_messages,
+    dedupe_positions,
+    on_topic,
+    repeated_positions,
+)
 from wordloom.sources.tables import load_table
 
 TOPIC = "spark"
@@ -77,8 +83,7 @@ def batch_word_counts(spark: SparkSession, tables_dir: str, nonempty: bool = Fal
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and value of every 'spark' message as text: partition, offset, key, line."""
     msgs = topic_messages(spark, tables_dir, ["key", "value"])
-    return msgs.select("partition", "offset", decode_utf8("key").alias("key"),
-                       decode_utf8("value").alias("line"))
+    return decode_messages(msgs, keep=("partition", "offset"))
 
 
 def kafka_batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

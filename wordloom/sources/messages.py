@@ -66,14 +66,6 @@ def socket_lines(spark: SparkSession, host: str = "localhost", port: int = 9999)
     )
 
 
-def topic_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """Replay landed topic records (Parquet in the Kafka schema) as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
-
-
 def on_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.filter(F.col("topic") == topic)
 
