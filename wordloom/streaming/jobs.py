@@ -52,7 +52,9 @@ def dedupe_in_batch(batch: DataFrame) -> DataFrame:
     """
     if all(c in batch.columns for c in POSITION):
         # Copies are whole-row copies, so distinct keeps one per position
-        # with a hash aggregate.
+        # with a hash aggregate. A micro-batch is bounded by the source's
+        # rate limits (maxOffsetsPerTrigger, maxFilesPerTrigger), so this
+        # shuffle is too.
         return batch.distinct()
     return batch
 
