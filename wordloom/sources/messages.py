@@ -36,7 +36,10 @@ def kafka_records(spark: SparkSession, servers: Sequence[str] = DEFAULT_SERVERS,
     Offsets live in the query's checkpoint, so a restart resumes where the
     last committed batch ended; ``starting`` applies to a new checkpoint only.
     Spark chooses a unique consumer group and never commits offsets to Kafka.
-    Needs the ``spark-sql-kafka-0-10`` package on the classpath.
+    Extra reader options go in ``options``; ``{"maxOffsetsPerTrigger": ...}``
+    bounds each micro-batch, and ``{"minPartitions": ...}`` splits busy
+    Kafka partitions over more tasks. Needs the ``spark-sql-kafka-0-10``
+    package on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
