@@ -229,3 +229,18 @@ def test_corpus_and_record_jobs_log_their_lines(spark, sf001, caplog):
     assert messages[:len(top)] == [f"({r['word']},{r['count']})" for r in top]
     assert f"Nº words: {top[0]['total_words']}" in messages
     assert f"record 1 field 0: {first[0]['fields'][0]}" in messages
+
+
+def test_command_line_runs_a_job_and_writes_it(spark, sf001, scratch):
+    import pytest
+
+    from wordloom.__main__ import main, resolve
+
+    out = f"{scratch}/top"
+    main(["corpus.corpus_top_words", sf001, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.exceptAll(corpus.corpus_top_words(spark, sf001)).count() == 0
+    with pytest.raises(SystemExit):
+        resolve("nowhere.job")
+    with pytest.raises(SystemExit):
+        resolve("corpus.no_such_job")
