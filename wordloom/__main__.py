@@ -1,7 +1,7 @@
 """Run one named job from the command line.
 
-    spark-submit wordloom/__main__.py corpus.corpus_top_words /data/landed
     python -m wordloom topics.late_messages /data/landed --out /data/reports/late
+    spark-submit --py-files wordloom.zip wordloom/__main__.py corpus.corpus_top_words /data/landed
 
 The job is ``<plan module>.<function>`` from ``wordloom.plans``; it reads the
 landed tables in the given folder. Without ``--out`` the first rows are
