@@ -244,3 +244,27 @@ def test_command_line_runs_a_job_and_writes_it(spark, sf001, scratch):
         resolve("nowhere.job")
     with pytest.raises(SystemExit):
         resolve("corpus.no_such_job")
+
+
+def test_every_job_runs_on_empty_tables(spark, scratch):
+    from tests.test_oracles import QUERIES
+    from wordloom.plans import approx, streams
+    from wordloom.sources.tables import SCHEMAS
+
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    jobs = dict(QUERIES)
+    jobs.update({
+        "kafka_landing": streams.kafka_landing,
+        "file_stream_word_totals": streams.file_stream_word_totals,
+        "file_stream_batch_top_words": streams.file_stream_batch_top_words,
+        "approx_distinct_words_per_batch": streams.approx_distinct_words_per_batch,
+        "approx_topic_heavy_hitters": approx.approx_topic_heavy_hitters,
+        "approx_message_length_quantiles": approx.approx_message_length_quantiles,
+        "socket_console_preview": sockets.socket_console_preview,
+        "totals_cells": store.totals_cells,
+    })
+    one_row = {"corpus_total_words", "corpus_top_words_report"}
+    for name, job in jobs.items():
+        rows = job(spark, scratch).collect()
+        assert len(rows) == (1 if name in one_row else 0), name
