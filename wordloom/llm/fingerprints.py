@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.columns import window_hashes, words
+from wordloom.llm.columns import let, window_hashes, words
 
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
@@ -38,33 +38,27 @@ def _bin(hash_: Column) -> Column:
 
 
 def _densify(minima: Column) -> Column:
-    """Fill empty bins from filled ones; ``minima`` has a value per bin."""
-    is_empty = lambda value: F.shiftleft(value, BIN_BITS) == F.lit(-1 << BIN_BITS)
+    """Fill empty bins, which are null, from filled ones."""
 
-    def borrowed(i: Column) -> Column:
-        def attempt(k: int) -> Column:
-            value = F.get(minima, F.pmod(F.xxhash64(i, F.lit(k)), F.lit(BINS)).cast("int"))
-            return F.when(~is_empty(value), value)
+    def fill(filled: Column) -> Column:
+        def borrowed(i: Column) -> Column:
+            tries = [F.get(minima, F.pmod(F.xxhash64(i, F.lit(k)), F.lit(BINS)).cast("int")) for k in range(TRIES)]
+            # After several misses few bins are filled: take the one whose
+            # number hashes lowest together with this bin's.
+            ranked = F.transform(filled, lambda value: F.struct(F.xxhash64(i, _bin(value)), value.alias("value")))
+            return F.coalesce(*tries, F.array_min(ranked)["value"])
 
-        # After several misses few bins are filled: take the one whose number
-        # hashes lowest together with this bin's.
-        ranked = F.transform(
-            F.filter(minima, lambda value: ~is_empty(value)),
-            lambda value: F.struct(F.xxhash64(i, _bin(value)).alias("rank"), value.alias("value")),
-        )
-        return F.coalesce(*[attempt(k) for k in range(TRIES)], F.array_min(ranked)["value"])
+        return F.transform(minima, lambda value, i: F.coalesce(value, borrowed(i)))
 
-    return F.transform(minima, lambda value, i: F.when(is_empty(value), borrowed(i)).otherwise(value))
+    return let(F.array_compact(minima), fill)
 
 
-def _pack(values: Column) -> Column:
+def _pack(column: str) -> Column:
+    """The low bits of the 256 values in an array column, as 16 bigints."""
     low = (1 << KEPT_BITS) - 1
-    word = lambda w: F.aggregate(
-        F.slice(values, w * PER_WORD + 1, PER_WORD),
-        F.lit(0).cast("bigint"),
-        lambda packed, value: F.shiftleft(packed, KEPT_BITS).bitwiseOR(value.bitwiseAND(F.lit(low))),
-    )
-    return F.transform(F.sequence(F.lit(0), F.lit(BINS // PER_WORD - 1)), word)
+    part = lambda i: f"shiftleft(`{column}`[{i}] & {low}L, {64 - KEPT_BITS * (i % PER_WORD + 1)})"
+    word = lambda w: " | ".join(part(i) for i in range(w * PER_WORD, (w + 1) * PER_WORD))
+    return F.expr(f"array({', '.join(word(w) for w in range(BINS // PER_WORD))})")
 
 
 def fingerprint_texts(rows: DataFrame, text: str, into: str) -> DataFrame:
@@ -85,10 +79,10 @@ def fingerprint_texts(rows: DataFrame, text: str, into: str) -> DataFrame:
     )
     first = lambda h, i: (i == 0) | (_bin(h) != _bin(F.get(F.col(work), i - 1)))
     minima = ordered.select(*kept, F.filter(F.col(work), first).alias(work))
-    dense = minima.select(*kept, F.transform(F.array(F.col(work)), _densify)[0].alias(work))
-    packed = dense.select(*kept, F.transform(F.array(F.col(work)), _pack)[0].alias(work))
+    filled = lambda value: F.when(F.shiftleft(value, BIN_BITS) != F.lit(-1 << BIN_BITS), value)
+    dense = minima.select(*kept, let(F.transform(F.col(work), filled), _densify).alias(work))
     zeros = F.array_repeat(F.lit(0).cast("bigint"), BINS // PER_WORD)
-    return packed.select(*kept, F.when(F.get(F.col(work), F.lit(0)).isNull(), zeros).otherwise(F.col(work)).alias(into))
+    return dense.select(*kept, F.when(F.col(work).isNull(), zeros).otherwise(_pack(work)).alias(into))
 
 
 def likeness(a: Column, b: Column) -> Column:
