@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordloom.sources.tables import load_table
 
@@ -145,12 +146,13 @@ def train(labelled: DataFrame, max_grams: int = 50_000, least_share: float = 1e-
     return LanguageFilter.build({lang: rows["gram"].to_numpy().view(np.uint64) for lang, rows in kept.groupby("lang")})
 
 
-def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageFilter, carry: tuple[str, ...] = ()) -> DataFrame:
     """Predict the language of every row of ``docs`` (``doc_id``, ``text``;
     other columns are ignored) from its whole text.
 
     Returns per row ``doc_id``, ``lang_pred`` and ``score``, the share of the
-    text's n-grams that the language contains. A text that is null or has no
+    text's n-grams that the language contains, and the columns named in
+    ``carry`` as they are. A text that is null or has no
     letter gives 'und' and 0. Between languages with equal hits the first by
     name wins. An empty table gives an empty result.
     """
@@ -161,9 +163,12 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
             found = [shared.value.predict(text.as_py()) for text in batch.column("text")]
             names, scores = zip(*found) if found else ((), ())
             arrays = [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*arrays, *map(batch.column, carry)], names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    schema = StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
+    for name in carry:
+        schema.add(docs.schema[name])
+    return docs.select("doc_id", "text", *carry).mapInArrow(predict, schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -9,6 +9,7 @@ zero, and the expected tokens of each domain approach their target.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -26,9 +27,11 @@ MAX_LABELLED = 20_000
 FEATURES = 1 << 15
 # Shares of the mixture by domain.
 WEIGHTS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
-# Steps end when every domain is this close to its target, as a share of all tokens.
+# Steps end when every domain is this close to its target, as a share of all
+# tokens, or when a step brings the worst one closer by less than this. Some
+# targets can't be met: a domain whose documents also belong to others keeps a few.
 TOLERANCE = 1e-3
-MAX_STEPS = 60
+MAX_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -95,10 +98,13 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: dict[str, floa
     size = present[domains.index(leading)] / (weights.get(leading) or 1.0)
     target = [size * weights.get(domain, 0.0) for domain in domains]
     steps: list[list[float]] = []
+    before = math.inf
     while len(steps) < MAX_STEPS:
         totals = posteriors.agg(*expected(_rate(steps))).first()
-        if max(abs(total - wanted) for total, wanted in zip(totals, target)) <= TOLERANCE * sum(present):
+        error = max(abs(total - wanted) for total, wanted in zip(totals, target)) / sum(present)
+        if error <= TOLERANCE or before - error < TOLERANCE:
             break
+        before = error
         steps.append([(total - wanted) / now for total, wanted, now in zip(totals, target, present)])
     return _rate(steps)
 

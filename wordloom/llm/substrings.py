@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordloom.llm.columns import words
 from wordloom.llm.hashing import window_hashes, word_hashes
@@ -142,22 +143,23 @@ def repeated_intervals(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     return windows.groupBy("bucket").applyInArrow(find, "doc_id long, start int, end int")
 
 
-def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut repeated passages out of ``docs`` (``doc_id``, ``text``; other
     columns are ignored): every word covered by a ``size``-word window that
     also starts in a document with a smaller id. Windows are judged on the
     input, not on what is left.
 
     Returns per row ``doc_id``, ``n_words``, ``n_removed``, ``removed`` (the
-    maximal intervals of removed words: ``start``, and ``end`` exclusive) and
-    ``kept_text``, the text without them; spacing between kept words stays.
+    maximal intervals of removed words: ``start``, and ``end`` exclusive),
+    ``kept_text``, the text without them, and the columns named in ``carry`` as
+    they are. Spacing between kept words stays.
 
     A null text has no words and stays null, as does an empty one. Rows that
     repeat a doc_id don't count as another document, and are cut by the
     windows found in any of them. Rows without a doc_id are kept whole. An
     empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *carry)
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     found = repeated_intervals(docs, size).groupBy("doc_id").agg(spans)
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -185,12 +187,15 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
                     removed.append(merged)
                     kept.append(text)
                 arrays = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, span), pa.array(kept, pa.string())]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_words", "removed", "kept_text"])
+                yield pa.RecordBatch.from_arrays([*arrays, *map(part.column, carry)], names=schema.names)
 
-    schema = "doc_id long, n_words long, removed array<struct<start: int, end: int>>, kept_text string"
-    result = docs.join(found, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
+    schema = StructType().add("doc_id", "long").add("n_words", "long").add("removed", found.schema["spans"].dataType)
+    schema.add("kept_text", "string")
+    for name in carry:
+        schema.add(docs.schema[name])
+    result = docs.join(found, "doc_id", "left").select("doc_id", "text", "spans", *carry).mapInArrow(cut, schema)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return result.select("doc_id", "n_words", n_removed.alias("n_removed"), "removed", "kept_text")
+    return result.select("doc_id", "n_words", n_removed.alias("n_removed"), "removed", "kept_text", *carry)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
