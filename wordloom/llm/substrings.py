@@ -72,14 +72,22 @@ def _later_copies(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return repeated
 
 
-_PACKED_SCHEMA = "bucket long, hashes binary, ids binary, starts binary"
+def _expand(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows (document, start) of runs of neighbouring windows."""
+    lengths = ends - starts
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(ids, lengths), np.arange(lengths.sum(), dtype=np.int32) + np.repeat(starts - before, lengths)
+
+
+_PACKED_SCHEMA = "bucket long, hashes binary, ids binary, starts binary, ends binary"
 
 
 def _pack_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Rows of packed windows per bucket. Windows that are already known to
-    repeat have no hashes."""
-    names = ["bucket", "hashes", "ids", "starts"]
-    types = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    """Rows of packed windows per bucket: a hash for each, and documents and
+    places for each run of neighbours. Windows that are already known to repeat
+    have no hashes."""
+    names = ["bucket", "hashes", "ids", "starts", "ends"]
+    types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
 
     def packed(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         hashes, chosen = (np.concatenate([p[k] for p in parts]) for k in (1, 2))
@@ -95,7 +103,8 @@ def _pack_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
             for start, end in zip([0, *ends[:-1]], ends):
                 one = picked[start:end]
                 sent = None if known else hashes[one].tobytes()
-                rows.append((int(into[one[0]]), sent, ids[one].tobytes(), at[one].tobytes()))
+                runs = _merge(ids[one], at[one], 1)
+                rows.append((int(into[one[0]]), sent, *[part.tobytes() for part in runs]))
         for start in range(0, len(rows), 200):
             columns = zip(*rows[start : start + 200])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
@@ -130,14 +139,15 @@ def repeated_intervals(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     def find(table: pa.Table) -> pa.Table:
         join = lambda rows, column, kind: np.frombuffer(b"".join(rows.column(column).to_pylist()), kind)
+        windows = lambda rows: _expand(join(rows, "ids", np.int64), join(rows, "starts", np.int32), join(rows, "ends", np.int32))
         known = table.column("hashes").is_null()
         new, old = table.filter(pa.compute.invert(known)), table.filter(known)
-        ids, at = join(new, "ids", np.int64), join(new, "starts", np.int32)
+        ids, at = windows(new)
         repeated = _later_copies(join(new, "hashes", np.uint64), ids)
-        ids = np.concatenate([ids[repeated], join(old, "ids", np.int64)])
-        at = np.concatenate([at[repeated], join(old, "starts", np.int32)])
+        ids, at = (np.concatenate(side) for side in zip((ids[repeated], at[repeated]), windows(old)))
         order = np.lexsort((at, ids))
-        return pa.table(dict(zip(("doc_id", "start", "end"), _merge(ids[order], at[order], size))))
+        found = _merge(ids[order], at[order], size)
+        return pa.table({"doc_id": found[0], "start": found[1].astype(np.int32), "end": found[2].astype(np.int32)})
 
     windows = _pack_windows(docs, size, buckets)
     return windows.groupBy("bucket").applyInArrow(find, "doc_id long, start int, end int")
