@@ -10,7 +10,8 @@ Documents with equal sets are one node from the start. In each band the nodes
 are first compared with one of them, chosen at random for that band, which
 joins groups of near copies at a cost in proportion to their size. Only where
 a band then still spans several components are its pairs across components
-estimated, in blocks of bounded size.
+estimated, in blocks of bounded size: first each node's closest ones, then all
+that remain.
 
 A pair at the threshold shares no band with a chance of 5 in 10**8, and is
 estimated below the margin with about 1 in 10**5.
@@ -40,6 +41,8 @@ BAND_ROWS = 4
 MARGIN = 0.1
 # Nodes of one band compared with each other in one task.
 BLOCK = 2000
+# Nearest nodes of other components that each node is compared with first.
+CLOSEST = 4
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -139,9 +142,10 @@ def _both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return links
 
 
-def _pairs_across(members: DataFrame, threshold: float) -> DataFrame:
+def _pairs_across(members: DataFrame, threshold: float, closest: int | None) -> DataFrame:
     """Pairs of one band's nodes in different components (``root``) whose
-    estimated similarity may reach the threshold."""
+    estimated similarity may reach the threshold: all of them, or for each node
+    its ``closest`` ones in each block."""
     size = members.groupBy("key").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high")
     )
@@ -149,21 +153,25 @@ def _pairs_across(members: DataFrame, threshold: float) -> DataFrame:
     cells = members.join(size.filter("low < high").select("key", "blocks"), "key").select("*", own.alias("own"))
     cells = cells.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     cells = cells.select(
-        "key", "doc_id", "root", "signature", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")
+        "key", "doc_id", "root", "signature", "bands", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")
     )
 
     def compare(table: pa.Table) -> pa.Table:
         ids, roots, own = (table.column(c).to_numpy() for c in ("doc_id", "root", "own"))
-        signatures = table.column("signature").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        lists = lambda column: table.column(column).combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        signatures, bands, key = lists("signature").view(np.uint64), lists("bands"), table.column("key")[0].as_py()
         across = table.column("x")[0] != table.column("y")[0]
         odd = np.uint64(int("01" * 32, 2))
         found: list[tuple[np.ndarray, np.ndarray]] = []
-        for i in range(len(ids) - 1):
-            others = np.arange(i + 1, len(ids))
+        for i in range(len(ids)):
+            others = np.arange(0 if closest else i + 1, len(ids))
             others = others[(roots[others] != roots[i]) & ((own[others] != own[i]) | (not across))]
+            # A pair belongs to the first band that it shares.
+            others = others[bands[i][np.argmax(bands[others] == bands[i], axis=1)] == key] if len(others) else others
             d = signatures[others] ^ signatures[i]
             apart = np.bitwise_count((d | (d >> np.uint64(1))) & odd).sum(axis=1)
-            near = others[_corrected(apart) >= threshold - MARGIN]
+            likely = _corrected(apart) >= threshold - MARGIN
+            near = others[likely][np.argsort(apart[likely], kind="stable")[:closest]]
             found.append((np.full(len(near), ids[i]), ids[near]))
         a, b = (np.concatenate(side) if side else ids[:0] for side in zip(*found)) if found else (ids[:0], ids[:0])
         return pa.table({"a": a, "b": b})
@@ -210,15 +218,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     )
     stars = connected_components(confirmed(likely.select("a", "b")))
 
-    # Bands of two nodes are settled: their only pair has been compared.
-    open_ = members.filter("n > 2").select("key", "doc_id").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    open_ = open_.withColumn("root", F.coalesce("root", "doc_id")).join(nodes.select("doc_id", "signature"), "doc_id")
-    across = materialize(_pairs_across(open_, threshold).distinct(), "pairs")
-    roots = connected_components(stars.toDF("a", "b").union(confirmed(across)))
+    # Bands of two nodes are settled: their only pair has been compared. In the
+    # others, the closest pairs across components join most of what belongs
+    # together; then all pairs that are still across are compared.
+    for closest in (CLOSEST, None):
+        rows = members.filter("n > 2").select("key", "doc_id").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        rows = rows.withColumn("root", F.coalesce("root", "doc_id")).join(nodes.select("doc_id", "signature", "bands"), "doc_id")
+        pairs = _pairs_across(rows, threshold, closest).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        pairs = materialize(pairs.distinct(), "pairs")
+        stars = connected_components(stars.toDF("a", "b").union(confirmed(pairs)))
 
     component = F.coalesce("root", "first", "doc_id")
     grouped = signed.select("doc_id", "n_shingles", "set_id").join(copies, "set_id", "left")
-    grouped = grouped.join(roots.withColumnRenamed("node", "first"), "first", "left")
+    grouped = grouped.join(stars.withColumnRenamed("node", "first"), "first", "left")
     return grouped.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )

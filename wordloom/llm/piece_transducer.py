@@ -55,7 +55,7 @@ class PieceTransducer:
         self.longest = max(map(len, self.ids))
         self.fallback_weight = 10 - min(self.scores.values())
         self.known: dict[str, bytes] = {}
-        self.stable: dict[tuple[str, str], bool] = {}
+        self.stable: dict[tuple[str, str], float] = {}
         # No path crosses these places: in front of a space after another
         # character, and around a line end, which is in no piece.
         spaces_lead = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
@@ -76,27 +76,31 @@ class PieceTransducer:
         """The weight of a piece's arc after another piece ('' at the start)."""
         if not self.merges:
             return -self.scores[piece] if piece in self.scores else self.fallback_weight
-        stable = self.stable.get((before, piece))
-        if stable is None:
-            if len(self.stable) >= CACHED:
-                self.stable.clear()
-            stable = self._merged(before + piece) == [part for part in (before, piece) if part]
-            self.stable[before, piece] = stable
-        return 0.0 if stable else math.inf
+        if len(self.stable) >= CACHED:
+            self.stable.clear()
+        unchanged = self._merged(before + piece) == [part for part in (before, piece) if part]
+        self.stable[before, piece] = weight = 0.0 if unchanged else math.inf
+        return weight
 
     def shortest_path(self, text: str) -> list[str]:
         """The pieces, or single characters to be written as bytes, on the
         shortest path through the lattice of a normalised text."""
         best: list[tuple[float, str]] = [(0.0, "")]
+        ids, stable, merges = self.ids, self.stable, self.merges
         for end in range(1, len(text) + 1):
             found = (math.inf, "")
             for start in range(max(0, end - self.longest), end):
                 piece = text[start:end]
-                total, before = best[start]
-                if (piece in self.ids or end - start == 1) and total < found[0]:
-                    total += self._weight(before, piece)
+                if piece in ids or end - start == 1:
+                    total, before = best[start]
+                    if merges and (before, piece) in stable:
+                        total += stable[before, piece]
+                    elif total < found[0]:
+                        total += self._weight(before, piece)
                     if total < found[0]:
                         found = (total, piece)
+                        if merges:  # no other path to this place is finite
+                            break
             best.append(found)
         path, end = [], len(text)
         while end:

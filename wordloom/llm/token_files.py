@@ -41,22 +41,44 @@ _BLOCKS = (
 )
 
 
-def _count_ids(docs: DataFrame, shared, end_id: int) -> np.ndarray:
+def _encode_texts(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> DataFrame:
+    """The ids of every text with the end id, written to ``path`` so that each
+    text is encoded once: its part of the corpus, and where in it it begins."""
+    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, at = CachedEncoder(load_encoder(*shared.value)), TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500)
+                ids = [np.append(encoder.ids(t.as_py() or ""), np.uint32(end_id)).view(np.int32) for t in rows.column("text")]
+                ends = at + np.cumsum([len(i) for i in ids])
+                starts, at = np.append(at, ends[:-1]), int(ends[-1])
+                place = [pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64())]
+                arrays = [*place, rows.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(arrays, names=["part", "start", "doc_id", "ids"])
+
+    schema = "part int, start long, doc_id long, ids array<int>"
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
+def _count_ids(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs in the corpus; one row per id and task moves."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = CachedEncoder(load_encoder(*shared.value)), np.zeros(0, np.int64)
+        counts = np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                found = np.bincount(np.append(encoder.ids(text.as_py() or ""), end_id))
-                longer, shorter = (found, counts) if len(found) > len(counts) else (counts, found)
-                longer[: len(shorter)] += shorter
-                counts = longer
+            found = np.bincount(batch.column("ids").flatten().to_numpy())
+            longer, shorter = (found, counts) if len(found) > len(counts) else (counts, found)
+            longer[: len(shorter)] += shorter
+            counts = longer
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 
-    total = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(total["id"].max()) + 1 if len(total) else end_id + 1, np.int64)
+    total = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(int(total["id"].max()) + 1 if len(total) else 1, np.int64)
     counts[total["id"].to_numpy(np.int64)] = total["n"].to_numpy(np.int64)
     return counts
 
@@ -70,21 +92,21 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     rows without one come first. An empty table gives empty files.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
-    frequencies = scaled_frequencies(_count_ids(docs, shared, end_id))
+    encoded = _encode_texts(docs, tokenizer, end_id, run_dir(spark, "token_ids"))
+    frequencies = scaled_frequencies(_count_ids(encoded))
     table = spark.sparkContext.broadcast(frequencies)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, coder = CachedEncoder(load_encoder(*shared.value)), Coder(table.value)
-        part, start, held, doc_ids, texts = TaskContext.get().partitionId(), 0, 0, [], []
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(table.value)
+        place, held, doc_ids, texts = (0, 0), 0, [], []
 
         def block() -> pa.RecordBatch:
             ids = np.concatenate(texts)
             segments = [ids[at : at + SEGMENT] for at in range(0, len(ids), SEGMENT)]
             states, words = zip(*map(coder.encode, segments))
             row = {
-                "part": part,
-                "start": start,
+                "part": place[0],
+                "start": place[1],
                 "doc_ids": doc_ids,
                 "doc_tokens": [len(t) for t in texts],
                 "states": b"".join(s.tobytes() for s in states),
@@ -97,23 +119,25 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names=list(row))
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                doc_ids.append(doc_id.as_py())
-                texts.append(np.append(encoder.ids(text.as_py() or ""), np.uint32(end_id)))
-                held += len(texts[-1])
-                if held >= ROW_IDS:
+            columns = [batch.column(c).to_pylist() for c in ("part", "start", "doc_id")]
+            for part, start, doc_id, ids in zip(*columns, batch.column("ids")):
+                # A task may read pieces of several parts.
+                if texts and (held >= ROW_IDS or (part, start) != (place[0], place[1] + held)):
                     yield block()
-                    start, held, doc_ids, texts = start + held, 0, [], []
+                    held, doc_ids, texts = 0, [], []
+                if not texts:
+                    place = (part, start)
+                doc_ids.append(doc_id)
+                texts.append(ids.values.to_numpy().view(np.uint32))
+                held += len(texts[-1])
         if texts:
             yield block()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, _BLOCKS).write.parquet(f"{path}/blocks")
+    encoded.select("part", "start", "doc_id", "ids").mapInArrow(compress, _BLOCKS).write.parquet(f"{path}/blocks")
 
     ids = [(int(i), int(frequencies[i])) for i in np.flatnonzero(frequencies)]
     spark.createDataFrame(ids, "id long, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
-    n_ids = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
-    parts = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum(n_ids).alias("n"))
+    parts = encoded.groupBy("part").agg(F.max(F.col("start") + F.size("ids")).alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts.select("part", F.coalesce(before, F.lit(0)).alias("first")).write.parquet(f"{path}/parts")
 

@@ -16,8 +16,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 SPACE = "▁"
-# Pre-tokens a worker remembers; it then starts afresh.
-CACHED = 250_000
+# Pre-tokens a worker remembers, in about 200 MB; it then starts afresh.
+CACHED = 1_000_000
 # Pre-tokens of any length are encoded, but only those up to this many characters are remembered.
 LONGEST_CACHED = 200
 
@@ -36,6 +36,10 @@ def read_tokenizer(path: str) -> tuple[str, bytes]:
         return path.rpartition(".")[2], file.read()
 
 
+# A lone mark between a letter and white space, a pre-token of its own.
+_MARK = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+
+
 class PieceEncoder:
     """A SentencePiece model. None of its pieces has a space after another
     character, so a text can be cut in front of its spaces; the model itself
@@ -61,18 +65,19 @@ class PieceEncoder:
 
 class WordEncoder:
     """A model of the tokenizers library. Where white space only separates
-    words, a text can be cut at its spaces and line ends."""
+    words, a text can be cut at its spaces and line ends, and before a full stop or
+    comma that ends a word."""
 
     def __init__(self, content: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_str(content.decode())
         self.model.no_truncation()
         self.model.no_padding()
-        apart = [i for text in ("a", "b", ".", "c") for i in self.model.encode(text, add_special_tokens=False).ids]
-        self.cuts = self.model.encode(" a b\n\n. c ", add_special_tokens=False).ids == apart
+        apart = [i for text in ("a", "b", ".", "c", ",") for i in self.model.encode(text, add_special_tokens=False).ids]
+        self.cuts = self.model.encode(" a b.\n\nc, ", add_special_tokens=False).ids == apart
 
     def split(self, text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ") if self.cuts else [text]
+        return _MARK.sub(r" \1", text).replace("\n", " ").split(" ") if self.cuts else [text]
 
     def encode(self, texts: list[str]) -> Iterable[list[int]]:
         return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
