@@ -241,7 +241,7 @@ def test_compacting_every_batch_gives_the_same_totals(spark, scratch):
     assert os.path.isdir(f"{store}/snapshots/v=3")
 
 
-def test_batch_counts_log_pairs_and_top_words(spark, scratch, caplog):
+def test_batch_counts_print_pairs_and_log_top_words(spark, scratch, caplog, capsys):
     import logging
 
     from wordloom.functions.time import batch_start
@@ -255,7 +255,7 @@ def test_batch_counts_log_pairs_and_top_words(spark, scratch, caplog):
         start_batch_counts(lines, f"{scratch}/counts", f"{scratch}/ck", trigger=DRAIN,
                            preview=10, top=1).awaitTermination()
     messages = [r.getMessage() for r in caplog.records]
-    assert "batch 2024-03-04 00:00:00: (a,2)" in messages
+    assert "batch 2024-03-04 00:00:00: (a,2)" in capsys.readouterr().out.splitlines()
     assert "batch 2024-03-04 00:00:00: a => 2" in messages
     assert "batch 2024-03-04 00:00:05: b => 1" in messages
 
@@ -330,3 +330,40 @@ def test_streamed_socket_running_totals_equal_the_table_form(spark, sf001):
     streamed = streams.socket_running_totals(spark, sf001)
     table = sockets.socket_running_totals(spark, sf001)
     assert streamed.exceptAll(table).count() == 0 and table.exceptAll(streamed).count() == 0
+
+
+def test_streams_read_tables_stored_as_part_files(spark, sf001, scratch):
+    for name in ("topic_messages", "socket_lines", "corpus_files", "word_cells"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/parts/{name}.parquet")
+    for job in (
+        streams.socket_batch_word_counts, streams.socket_running_totals, streams.socket_landing,
+        streams.kafka_batch_top_words, streams.kafka_running_totals, streams.kafka_totals_restart,
+        streams.kafka_landing, streams.approx_distinct_words_per_batch,
+        streams.file_stream_word_totals, streams.file_stream_batch_top_words,
+    ):
+        one, parts = job(spark, sf001), job(spark, f"{scratch}/parts")
+        assert one.count() > 0, job.__name__
+        if job is streams.approx_distinct_words_per_batch:  # sketches merged in another order
+            both = one.join(parts.withColumnRenamed("distinct_words", "other"), "batch_start", "full")
+            far = F.abs(F.col("other") - F.col("distinct_words")) > 0.03 * F.col("distinct_words")
+            assert both.filter(F.coalesce(far, F.lit(True))).count() == 0
+            continue
+        assert one.exceptAll(parts).count() == 0 and parts.exceptAll(one).count() == 0, job.__name__
+
+
+def test_compaction_keeps_the_latest_date_and_passes_over_half_written_versions(spark, scratch):
+    from wordloom.streaming.jobs import compact_store, increments_path
+    from wordloom.streaming.sinks import write_epoch
+
+    store, schema = f"{scratch}/store", "word string, count bigint, date string, previous bigint"
+    init_store(store, spark.createDataFrame([("a", 5, "20250101"), ("b", 1, "20240101")], "word string, count bigint, date string"))
+    batch = lambda date: spark.createDataFrame([("a", 1, date, 0)], schema)
+    write_epoch(batch("20240305"), increments_path(store, "s"), 0)
+    # A compaction that stopped after writing its totals.
+    read_store(spark, store).write.parquet(f"{store}/snapshots/v=1/totals")
+    assert compact_store(spark, store) == 2
+    assert totals_of(spark, store) == {("a", 6, "20240305"), ("b", 1, "20240101")}
+    write_epoch(batch("20240304"), increments_path(store, "s"), 1)
+    assert totals_of(spark, store) == {("a", 7, "20240305"), ("b", 1, "20240101")}
+    assert compact_store(spark, store) == 3
+    assert totals_of(spark, store) == {("a", 7, "20240305"), ("b", 1, "20240101")}

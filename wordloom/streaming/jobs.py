@@ -70,9 +70,9 @@ def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
     ``lines`` needs ``batch_start`` and ``line`` (message streams may carry
     their position columns, used to drop in-batch copies). Each micro-batch
     writes its (batch_start, word, count) rows to its epoch folder of
-    ``table``. At INFO level it logs up to ``preview`` pairs of each
-    interval, like a console sink, and with ``top`` the interval's top words
-    as 'word => count' lines. With ``nonempty`` the empty word is not
+    ``table``. It prints up to ``preview`` pairs of each interval, like a
+    console sink; with ``top`` it logs the interval's top words as
+    'word => count' lines at INFO level. With ``nonempty`` the empty word is not
     counted.
     """
 
@@ -83,14 +83,12 @@ def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
         counts = count_by(words, "batch_start", "word")
         path = write_epoch(counts, table, epoch)
         written = batch.sparkSession.read.parquet(path)
-        # The log lines are fetched to the driver only when someone listens.
-        if not log.isEnabledFor(logging.INFO):
-            return
         if preview:
             shown = top_k_per_group(written, preview, by=["batch_start"], order_by=("word",))
             for row in shown.orderBy("batch_start", "rank").toLocalIterator():
-                log.info("batch %s: (%s,%s)", row["batch_start"], row["word"], row["count"])
-        if top:
+                print(f"batch {row['batch_start']}: ({row['word']},{row['count']})")
+        # The log lines are fetched to the driver only when someone listens.
+        if top and log.isEnabledFor(logging.INFO):
             ranked = top_k_per_group(written, top, by=["batch_start"])
             report = ranked.select("batch_start", "rank", format_pair("word", "count", "arrow").alias("text"))
             for row in report.orderBy("batch_start", "rank").toLocalIterator():
@@ -135,6 +133,9 @@ def start_file_top_words(files: DataFrame, table: str, checkpoint: str, k: int =
 
 # Running totals store --------------------------------------------------------
 
+# A snapshot also keeps the latest date that a stream has given each word, so
+# that a late batch after a compaction doesn't move the word's date back.
+SNAPSHOT_SCHEMA = f"{TOTALS_SCHEMA}, streamed string"
 INCREMENT_SCHEMA = "word string, count bigint, date string, previous bigint"
 
 WordsOf = Callable[[DataFrame], DataFrame]
@@ -184,12 +185,12 @@ def _base(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame | None]
     versions = _snapshot_versions(spark, store)
     if versions:
         root = f"{store}/snapshots/v={versions[-1]}"
-        totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals")
+        totals = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root}/totals")
         included = spark.read.schema("stream_id string, max_epoch bigint").parquet(f"{root}/included")
         return totals, included
     if path_exists(spark, snapshot_path(store)):
-        return spark.read.schema(TOTALS_SCHEMA).parquet(snapshot_path(store)), None
-    return spark.createDataFrame([], TOTALS_SCHEMA), None
+        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path(store)), None
+    return spark.createDataFrame([], SNAPSHOT_SCHEMA), None
 
 
 def _pending(inc: DataFrame, included: DataFrame | None) -> DataFrame:
@@ -200,6 +201,14 @@ def _pending(inc: DataFrame, included: DataFrame | None) -> DataFrame:
     return marked.filter(F.col("max_epoch").isNull() | (F.col("epoch") > F.col("max_epoch"))).drop("max_epoch")
 
 
+def _added(snapshot: DataFrame, inc: DataFrame) -> DataFrame:
+    """Per word, the counts of the increments and the latest date of any
+    stream, those folded into the snapshot included: word, count, date."""
+    folded = snapshot.filter("streamed is not null").select("word", F.lit(0).cast("bigint"), "streamed")
+    rows = inc.select("word", "count", "date").union(folded)
+    return rows.groupBy("word").agg(F.sum("count").alias("count"), F.max("date").alias("date"))
+
+
 def read_store(spark: SparkSession, store: str, before: tuple[str, int] | None = None) -> DataFrame:
     """Current totals: word, count, date.
 
@@ -213,8 +222,7 @@ def read_store(spark: SparkSession, store: str, before: tuple[str, int] | None =
     if before is not None:
         sid, epoch = before
         inc = inc.filter((F.col("stream_id") != F.lit(sid)) | (F.col("epoch") < F.lit(epoch)))
-    added = inc.groupBy("word").agg(F.sum("count").alias("count"), F.max("date").alias("date"))
-    return merge_totals(snapshot, added)
+    return merge_totals(snapshot.drop("streamed"), _added(snapshot, inc))
 
 
 def compact_store(spark: SparkSession, store: str) -> int:
@@ -229,11 +237,15 @@ def compact_store(spark: SparkSession, store: str) -> int:
     """
     versions = _snapshot_versions(spark, store)
     version = (versions[-1] + 1) if versions else 1
+    while path_exists(spark, f"{store}/snapshots/v={version}"):  # left half-written by a run that stopped
+        version += 1
     snapshot, included = _base(spark, store)
     inc = _pending(_increments(spark, store), included)
     root = f"{store}/snapshots/v={version}"
-    added = inc.groupBy("word").agg(F.sum("count").alias("count"), F.max("date").alias("date"))
-    merge_totals(snapshot, added).write.parquet(f"{root}/totals")
+    added = _added(snapshot, inc)
+    totals = merge_totals(snapshot.drop("streamed"), added)
+    streamed = added.select("word", F.col("date").alias("streamed"))
+    totals.join(streamed, "word", "left").write.parquet(f"{root}/totals")
     held = _increments(spark, store).groupBy("stream_id").agg(F.max("epoch").cast("bigint").alias("max_epoch"))
     if included is not None:
         held = held.unionByName(included).groupBy("stream_id").agg(F.max("max_epoch").alias("max_epoch"))
@@ -284,8 +296,9 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
         else:
             rows = counts.withColumn("previous", F.lit(None).cast("bigint"))
         path = write_epoch(rows.select("word", "count", "date", "previous"), table, epoch)
-        n_rows = batch.sparkSession.read.parquet(path).count()
-        log.info("#rows %d (stream %s, epoch %d)", n_rows, stream_id, epoch)
+        if log.isEnabledFor(logging.INFO):
+            n_rows = batch.sparkSession.read.parquet(path).count()
+            log.info("#rows %d (stream %s, epoch %d)", n_rows, stream_id, epoch)
         if compact_every and (epoch + 1) % compact_every == 0:
             compact_store(batch.sparkSession, store)
         if stop_after is not None and stop_after(batch, epoch):
