@@ -1,40 +0,0 @@
-"""Column expressions: text decoding and splitting, time batches, store cells
-and user-supplied functions."""
-
-from wordloom.functions.cells import int32_be, int32_be_bytes, is_day_text, utf8_bytes
-from wordloom.functions.text import (
-    decode_utf8,
-    format_pair,
-    is_utf8,
-    java_split,
-    prefix,
-    sketch_key,
-    split_fields,
-    split_lines,
-)
-from wordloom.functions.time import batch_start, date_stamp, day_stamp, utc_date
-from wordloom.functions.user import check, for_each, map_values, predicate, with_supplied
-
-__all__ = [
-    "batch_start",
-    "check",
-    "date_stamp",
-    "day_stamp",
-    "decode_utf8",
-    "for_each",
-    "format_pair",
-    "int32_be",
-    "int32_be_bytes",
-    "is_day_text",
-    "is_utf8",
-    "java_split",
-    "map_values",
-    "predicate",
-    "prefix",
-    "sketch_key",
-    "split_fields",
-    "split_lines",
-    "utc_date",
-    "utf8_bytes",
-    "with_supplied",
-]
