@@ -11,7 +11,8 @@ are first compared with one of them, chosen at random for that band, which
 joins groups of near copies at a cost in proportion to their size. Only where
 a band then still spans several components are its pairs across components
 estimated, in blocks of bounded size: first each node's closest ones, then all
-that remain.
+that remain. Those are estimated from 2048 minima, so that few pairs just below
+the threshold need their full sets.
 
 A pair at the threshold shares no band with a chance of 5 in 10**8, and is
 estimated below the margin with about 1 in 10**5.
@@ -33,20 +34,23 @@ from wordloom.session import materialize
 from wordloom.sources.tables import load_table
 
 MINIMA = 512
+# Minima for nodes whose pairs are all compared: half the error for four times the bytes.
+FINE_MINIMA = 2048
 KEPT_BITS = 2
 BANDS = 32
 BAND_ROWS = 4
 # How far an estimate may lie below the threshold for a pair to be confirmed:
-# over four standard errors.
+# over four standard errors, which halve with four times the minima.
 MARGIN = 0.1
+FINE_MARGIN = 0.05
 # Nodes of one band compared with each other in one task.
 BLOCK = 2000
 # Nearest nodes of other components that each node is compared with first.
 CLOSEST = 4
 
 _RANDOM = np.random.default_rng(7)
-_FACTORS = _RANDOM.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
-_OFFSETS = _RANDOM.integers(0, 2**32, MINIMA, dtype=np.uint32)
+_FACTORS = _RANDOM.integers(0, 2**32, FINE_MINIMA, dtype=np.uint32) | np.uint32(1)
+_OFFSETS = _RANDOM.integers(0, 2**32, FINE_MINIMA, dtype=np.uint32)
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -56,12 +60,12 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(size, len(hashes)) or 1))
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of 512 hash functions over the shingles."""
-    low = np.full(MINIMA, 2**32 - 1, np.uint32)
+def minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    """The smallest value of each of ``count`` hash functions over the shingles."""
+    low = np.full(count, 2**32 - 1, np.uint32)
     keys = (shingles >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(keys), 1024):
-        np.minimum(low, (keys[start : start + 1024, None] * _FACTORS + _OFFSETS).min(axis=0), out=low)
+        np.minimum(low, (keys[start : start + 1024, None] * _FACTORS[:count] + _OFFSETS[:count]).min(axis=0), out=low)
     return low
 
 
@@ -116,6 +120,18 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
+def _fine_signatures(sets: DataFrame) -> DataFrame:
+    """Longer signatures, from shingle sets."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = (s.values.to_numpy().view(np.uint64) for s in batch.column("shingles"))
+            found = [pack(minima(s, FINE_MINIMA)) for s in shingles]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "signature"])
+
+    return sets.mapInArrow(sign, "doc_id long, signature array<long>")
+
+
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Similarity from two packed signatures: the share of equal bit pairs,
     less those equal by chance."""
@@ -129,9 +145,9 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return _corrected(apart)
 
 
-def _corrected(apart):
+def _corrected(apart, count: int = MINIMA):
     chance = 1 / (1 << KEPT_BITS)
-    return (1 - apart / MINIMA - chance) / (1 - chance)
+    return (1 - apart / count - chance) / (1 - chance)
 
 
 def _both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -142,15 +158,21 @@ def _both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return links
 
 
-def _pairs_across(members: DataFrame, threshold: float, closest: int | None) -> DataFrame:
-    """Pairs of one band's nodes in different components (``root``) whose
-    estimated similarity may reach the threshold: all of them, or for each node
-    its ``closest`` ones in each block."""
+def _crowded(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (``key``, ``doc_id``, ``root``) whose band still
+    spans several components, with the number of blocks the band is cut into."""
     size = members.groupBy("key").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high")
     )
+    return members.join(size.filter("low < high").select("key", "blocks"), "key")
+
+
+def _pairs_across(members: DataFrame, least: float, closest: int | None) -> DataFrame:
+    """Pairs of one band's nodes in different components (``root``) whose
+    estimated similarity is at least ``least``: all of them, or for each node
+    its ``closest`` ones in each block."""
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    cells = members.join(size.filter("low < high").select("key", "blocks"), "key").select("*", own.alias("own"))
+    cells = members.select("*", own.alias("own"))
     cells = cells.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     cells = cells.select(
         "key", "doc_id", "root", "signature", "bands", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")
@@ -170,7 +192,7 @@ def _pairs_across(members: DataFrame, threshold: float, closest: int | None) ->
             others = others[bands[i][np.argmax(bands[others] == bands[i], axis=1)] == key] if len(others) else others
             d = signatures[others] ^ signatures[i]
             apart = np.bitwise_count((d | (d >> np.uint64(1))) & odd).sum(axis=1)
-            likely = _corrected(apart) >= threshold - MARGIN
+            likely = _corrected(apart, signatures.shape[1] * 64 // KEPT_BITS) >= least
             near = others[likely][np.argsort(apart[likely], kind="stable")[:closest]]
             found.append((np.full(len(near), ids[i]), ids[near]))
         a, b = (np.concatenate(side) if side else ids[:0] for side in zip(*found)) if found else (ids[:0], ids[:0])
@@ -223,8 +245,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     # together; then all pairs that are still across are compared.
     for closest in (CLOSEST, None):
         rows = members.filter("n > 2").select("key", "doc_id").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        rows = rows.withColumn("root", F.coalesce("root", "doc_id")).join(nodes.select("doc_id", "signature", "bands"), "doc_id")
-        pairs = _pairs_across(rows, threshold, closest).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        rows = materialize(_crowded(rows.withColumn("root", F.coalesce("root", "doc_id"))), "crowded")
+        signatures, margin = nodes.select("doc_id", "signature"), MARGIN
+        if closest is None:
+            signatures = _fine_signatures(sets.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
+            margin = FINE_MARGIN
+        rows = rows.join(signatures, "doc_id").join(nodes.select("doc_id", "bands"), "doc_id")
+        pairs = _pairs_across(rows, threshold - margin, closest).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = materialize(pairs.distinct(), "pairs")
         stars = connected_components(stars.toDF("a", "b").union(confirmed(pairs)))
 
