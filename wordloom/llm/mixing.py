@@ -125,8 +125,9 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
         return docs.select(
             F.struct(*docs.columns).alias("row"), F.size(words(F.col("text"))).alias("n_tokens"), none.alias("domains"), F.lit(1.0).alias("rate")
         )
-    posteriors = classifier.posteriors(docs)
-    rate = fit_rates(materialize(posteriors.select("n_tokens", "posterior"), "posteriors"), classifier.domains, weights or WEIGHTS)
+    # Written with the rows, so that each text is classified once; the steps read two columns.
+    posteriors = materialize(classifier.posteriors(docs), "posteriors")
+    rate = fit_rates(posteriors.select("n_tokens", "posterior"), classifier.domains, weights or WEIGHTS)
     named = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)), "posterior")
     return posteriors.select("row", "n_tokens", named.alias("domains"), rate.alias("rate"))
 
