@@ -33,27 +33,33 @@ def frequent_words(docs: DataFrame, size: int = FREQUENT) -> list[str]:
     return [entry["item"] for entry in top["top"] or ()]
 
 
-class Lengths(dict):
+class Lengths:
     """Token counts of pre-tokens: the shared table, and behind it a bounded
     cache of what this worker has encoded."""
 
     def __init__(self, encoder, words: list[str], counts: bytes):
-        super().__init__(zip(words, np.frombuffer(counts, np.uint32).tolist()))
         self.encoder = encoder
+        self.shared = dict(zip(words, np.frombuffer(counts, np.uint32).tolist()))
         self.own: dict[str, int] = {}
 
-    def __missing__(self, part: str) -> int:
-        n = self.own.get(part)
-        if n is None:
-            n = len(next(iter(self.encoder.encode([part]))))
-            if len(self.own) >= CACHED:
-                self.own.clear()
-            if len(part) <= LONGEST_CACHED:
-                self.own[part] = n
-        return n
-
     def of(self, text: str) -> int:
-        return sum(map(self.__getitem__, self.encoder.split(text))) if text else 0
+        """The tokens of a text. What neither table holds is encoded in one
+        call, since a call costs far more than a pre-token."""
+        if not text:
+            return 0
+        parts, own = self.encoder.split(text), self.own
+        found = list(map(self.shared.get, parts))
+        rare = [part for part, n in zip(parts, found) if n is None]
+        missing = list(set(rare).difference(own))
+        if len(own) + len(missing) > CACHED:
+            own.clear()
+            missing = list(set(rare))
+        own.update(zip(missing, map(len, self.encoder.encode(missing))))
+        total = sum(filter(None, found)) + sum(map(own.__getitem__, rare))
+        for part in missing:
+            if len(part) > LONGEST_CACHED:
+                del own[part]
+        return total
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT) -> DataFrame:
