@@ -19,6 +19,7 @@ import math
 import re
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,11 @@ class PieceTransducer:
         self.output = [p.piece.replace(SPACE, " ").encode() if p.type == _NORMAL else b"" for p in model.pieces]
         for value, i in self.byte_ids.items():
             self.output[i] = bytes([value])
-        self.longest = max(map(len, self.ids))
+        # Finds, for each place of an input, the pieces that end there.
+        self.pieces = ahocorasick.Automaton()
+        for piece in self.ids:
+            self.pieces.add_word(piece, piece)
+        self.pieces.make_automaton()
         self.fallback_weight = 10 - min(self.scores.values())
         self.known: dict[str, bytes] = {}
         self.stable: dict[tuple[str, str], float] = {}
@@ -64,13 +69,17 @@ class PieceTransducer:
 
     def _merged(self, text: str) -> list[str]:
         """The characters of a short text after all merges, best score first."""
-        symbols = list(text)
-        while True:
-            pairs = [(self.scores.get(a + b, -math.inf), -i) for i, (a, b) in enumerate(zip(symbols, symbols[1:]))]
-            score, i = max(pairs, default=(-math.inf, 0))
-            if score == -math.inf:
-                return symbols
-            symbols[-i : 2 - i] = [symbols[-i] + symbols[1 - i]]
+        symbols, score = list(text), self.scores.get
+        pairs = [score(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
+        while pairs and (best := max(pairs)) > -math.inf:
+            i = pairs.index(best)
+            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = score(symbols[i - 1] + symbols[i], -math.inf)
+            if i < len(pairs):
+                pairs[i] = score(symbols[i] + symbols[i + 1], -math.inf)
+        return symbols
 
     def _weight(self, before: str, piece: str) -> float:
         """The weight of a piece's arc after another piece ('' at the start)."""
@@ -85,22 +94,25 @@ class PieceTransducer:
     def shortest_path(self, text: str) -> list[str]:
         """The pieces, or single characters to be written as bytes, on the
         shortest path through the lattice of a normalised text."""
+        arcs: list[list[str]] = [[] for _ in text]
+        for last, piece in self.pieces.iter(text):
+            arcs[last].append(piece)
         best: list[tuple[float, str]] = [(0.0, "")]
         ids, stable, merges = self.ids, self.stable, self.merges
-        for end in range(1, len(text) + 1):
+        for end, (char, found_arcs) in enumerate(zip(text, arcs), 1):
+            if char not in ids:
+                found_arcs.append(char)
             found = (math.inf, "")
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                if piece in ids or end - start == 1:
-                    total, before = best[start]
-                    if merges and (before, piece) in stable:
-                        total += stable[before, piece]
-                    elif total < found[0]:
-                        total += self._weight(before, piece)
-                    if total < found[0]:
-                        found = (total, piece)
-                        if merges:  # no other path to this place is finite
-                            break
+            for piece in found_arcs:
+                total, before = best[end - len(piece)]
+                if merges and (before, piece) in stable:
+                    total += stable[before, piece]
+                elif total < found[0]:
+                    total += self._weight(before, piece)
+                if total < found[0]:
+                    found = (total, piece)
+                    if merges:  # no other path to this place is finite
+                        break
             best.append(found)
         path, end = [], len(text)
         while end:
