@@ -367,3 +367,30 @@ def test_compaction_keeps_the_latest_date_and_passes_over_half_written_versions(
     assert totals_of(spark, store) == {("a", 7, "20240305"), ("b", 1, "20240101")}
     assert compact_store(spark, store) == 3
     assert totals_of(spark, store) == {("a", 7, "20240305"), ("b", 1, "20240101")}
+
+
+def test_copies_in_different_micro_batches_count_once(spark, sf001, scratch):
+    msgs = spark.read.parquet(f"{sf001}/topic_messages.parquet")
+    topic = f"{scratch}/tables/topic_messages.parquet"
+    for part in (msgs, msgs.limit(200), msgs.filter("offset % 7 = 0")):
+        part.coalesce(1).write.mode("append").parquet(topic)
+    spark.read.parquet(f"{sf001}/word_cells.parquet").write.parquet(f"{scratch}/tables/word_cells.parquet")
+    want = store_plans.final_totals(spark, sf001)
+    for job in (streams.kafka_running_totals, streams.kafka_totals_restart):
+        got = job(spark, f"{scratch}/tables", max_files=1)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, job.__name__
+
+
+def test_the_corpus_streams_one_file_per_micro_batch_in_order(spark, sf001, scratch):
+    order = []
+    stream = streams.corpus_stream(spark, sf001, f"{scratch}/files")
+    streams.run_to_end(streams.start_for_each_batch(
+        stream, lambda batch, epoch: order.append([tuple(r) for r in batch.select("modified", "path").collect()]),
+        f"{scratch}/ck", DRAIN))
+    files = spark.read.parquet(f"{sf001}/corpus_files.parquet").select("modified", "path").orderBy("modified", "path")
+    assert order == [[tuple(r)] for r in files.collect()]
+
+
+def test_a_store_that_lost_its_snapshot_fails_the_read(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_store(spark, f"{scratch}/no-store").count()

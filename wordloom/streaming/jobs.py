@@ -46,17 +46,48 @@ PREVIEW_PAIRS = 10
 def dedupe_in_batch(batch: DataFrame) -> DataFrame:
     """One row per message position within a micro-batch.
 
-    A Kafka source never repeats a committed position, and a replayed
-    micro-batch overwrites its own output, so in-batch copies are the only
-    ones left to remove.
+    Copies are whole-row copies, so ``distinct`` keeps one per position with a
+    hash aggregate. The source's rate limits bound a micro-batch and with it
+    this shuffle.
     """
-    if all(c in batch.columns for c in POSITION):
-        # Copies are whole-row copies, so distinct keeps one per position
-        # with a hash aggregate. A micro-batch is bounded by the source's
-        # rate limits (maxOffsetsPerTrigger, maxFilesPerTrigger), so this
-        # shuffle is too.
-        return batch.distinct()
-    return batch
+    return batch.distinct() if all(c in batch.columns for c in POSITION) else batch
+
+
+def unseen_positions(batch: DataFrame, table: str, epoch: int) -> DataFrame:
+    """The rows of a micro-batch whose positions no earlier epoch of ``table`` holds.
+
+    The join reads only the offsets within the micro-batch's own range per topic
+    partition, which the Parquet scan prunes by row-group statistics.
+    """
+    spark = batch.sparkSession
+    if not path_exists(spark, table):
+        return batch
+    # One offset range per topic partition: a handful of rows.
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    if not ranges:
+        return batch
+    in_range = reduce(operator.or_, [
+        (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+        & F.col("offset").between(r["lo"], r["hi"])
+        for r in ranges
+    ])
+    seen = spark.read.parquet(table).filter((F.col("epoch") < F.lit(epoch)) & in_range)
+    return batch.join(seen.select(*POSITION), list(POSITION), "left_anti")
+
+
+def count_once(batch: DataFrame, epoch: int, positions: str | None) -> DataFrame:
+    """One row per message position, over all micro-batches if ``positions``
+    names a folder to remember them in.
+
+    A live Kafka source never repeats a committed position. A replay of landed
+    files may: copies of a message can lie in files of different micro-batches.
+    A repeated epoch replaces its own positions and skips only earlier ones, so
+    it gives the same rows again.
+    """
+    if positions is None:
+        return dedupe_in_batch(batch)
+    write_epoch(batch.select(*POSITION).distinct(), positions, epoch)
+    return unseen_positions(dedupe_in_batch(batch), positions, epoch)
 
 
 # Per-batch word counts -------------------------------------------------------
@@ -64,7 +95,7 @@ def dedupe_in_batch(batch: DataFrame) -> DataFrame:
 def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
                        trigger: dict | None = None, preview: int = PREVIEW_PAIRS,
                        top: int | None = None, nonempty: bool = False,
-                       name: str | None = None) -> StreamingQuery:
+                       positions: str | None = None, name: str | None = None) -> StreamingQuery:
     """Count the words of every 5-second batch of a stream of lines.
 
     ``lines`` needs ``batch_start`` and ``line`` (message streams may carry
@@ -73,11 +104,11 @@ def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
     ``table``. It prints up to ``preview`` pairs of each interval, like a
     console sink; with ``top`` it logs the interval's top words as
     'word => count' lines at INFO level. With ``nonempty`` the empty word is not
-    counted.
+    counted. ``positions`` is explained at ``count_once``.
     """
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        words = tokenize(dedupe_in_batch(batch).select("batch_start", "line"), keep=("batch_start",))
+        words = tokenize(count_once(batch, epoch, positions).select("batch_start", "line"), keep=("batch_start",))
         if nonempty:
             words = drop_empty(words)
         counts = count_by(words, "batch_start", "word")
@@ -188,9 +219,7 @@ def _base(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame | None]
         totals = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root}/totals")
         included = spark.read.schema("stream_id string, max_epoch bigint").parquet(f"{root}/included")
         return totals, included
-    if path_exists(spark, snapshot_path(store)):
-        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path(store)), None
-    return spark.createDataFrame([], SNAPSHOT_SCHEMA), None
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path(store)), None
 
 
 def _pending(inc: DataFrame, included: DataFrame | None) -> DataFrame:
@@ -256,7 +285,7 @@ def compact_store(spark: SparkSession, store: str) -> int:
 def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoint: str,
                       stream_id: str = "0", trigger: dict | None = None, lookup: bool = True,
                       stop_after: Callable[[DataFrame, int], bool] | None = None,
-                      compact_every: int | None = None,
+                      compact_every: int | None = None, positions: str | None = None,
                       name: str | None = None) -> StreamingQuery:
     """Keep every word's all-time count and last-updated date in a store.
 
@@ -275,9 +304,12 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
     restart drills. With ``compact_every`` the job folds the increments
     into a new snapshot after every that many micro-batches, which keeps
     each batch's store read bounded; use it when this stream is the store's
-    only writer.
+    only writer. ``positions`` is explained at ``count_once``. A store that
+    doesn't exist yet starts empty; one that has lost its snapshot fails the batch.
     """
     spark = stream.sparkSession
+    if not path_exists(spark, store):
+        init_store(store, spark.createDataFrame([], TOTALS_SCHEMA))
     table = increments_path(store, stream_id)
     if path_exists(spark, table) and not path_exists(spark, f"{checkpoint}/offsets"):
         raise RuntimeError(
@@ -286,7 +318,7 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
         )
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        occurrences = words_of(dedupe_in_batch(batch))
+        occurrences = words_of(count_once(batch, epoch, positions))
         counts = occurrences.groupBy("word").agg(
             F.count(F.lit(1)).alias("count"), F.max("date").alias("date")
         )
@@ -355,34 +387,13 @@ def start_deduped_landing(stream: DataFrame, table: str, checkpoint: str,
                           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Land each message position once, whatever micro-batch brings it.
 
-    In-batch copies are dropped, and positions already landed by earlier
-    micro-batches are removed with an anti-join. That join reads only the
-    landed offsets within the micro-batch's own offset range per topic
-    partition, which the Parquet scan prunes by row-group statistics. Each
-    micro-batch replaces only its own (day, epoch) partitions, so a replay
-    lands nothing twice.
+    In-batch copies are dropped, and so are positions that earlier
+    micro-batches landed. Each micro-batch replaces only its own (day, epoch)
+    partitions, so a replay lands nothing twice.
     """
-    positions = list(POSITION)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        fresh = dedupe_in_batch(batch).select(*columns, *partition_by)
-        if path_exists(spark, table):
-            # One offset range per topic partition: a handful of rows, which
-            # become a filter Parquet can prune row groups with.
-            ranges = fresh.groupBy("topic", "partition").agg(
-                F.min("offset").alias("lo"), F.max("offset").alias("hi")
-            ).collect()
-            if ranges:
-                in_range = reduce(operator.or_, [
-                    (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                    & F.col("offset").between(r["lo"], r["hi"])
-                    for r in ranges
-                ])
-                seen = spark.read.parquet(table).filter(
-                    (F.col("epoch") < F.lit(epoch)) & in_range
-                ).select(*positions)
-                fresh = fresh.join(seen, positions, "left_anti")
+        fresh = unseen_positions(dedupe_in_batch(batch).select(*columns, *partition_by), table, epoch)
         (
             fresh.withColumn("epoch", F.lit(epoch))
             .write.mode("overwrite")
