@@ -111,15 +111,15 @@ def test_text_scan_of_a_folder_numbers_lines_across_splits(spark, scratch):
     assert by_file["b.txt"] == {i + 1: f"b{i}" for i in range(5000)}
 
 
-def test_large_input_dedupe_path_equals_the_small_one(spark, data_root):
+def test_dedupe_keeps_one_row_per_position(spark, data_root):
     from wordloom.sources.messages import dedupe_positions
 
+    columns = ["topic", "partition", "offset", "timestamp", "value", "key"]
     for scale in ("sf0.01", "odd"):
         msgs = spark.read.parquet(os.path.join(data_root, scale, "topic_messages.parquet"))
-        small = dedupe_positions(msgs, ["timestamp", "value", "key"])
-        large = dedupe_positions(msgs, ["timestamp", "value", "key"], small_input_bytes=0)
-        assert large.count() == msgs.select("topic", "partition", "offset").distinct().count()
-        assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+        got, want = dedupe_positions(msgs, columns), msgs.select(*columns).distinct()
+        assert got.count() == msgs.select("topic", "partition", "offset").distinct().count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
@@ -136,24 +136,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     assert utc == other
 
 
-def test_bounded_plans_equal_the_direct_ones(spark, data_root):
-    from wordloom.plans import store as store_plans
-
+def test_results_do_not_depend_on_the_chunk_size(spark, data_root):
     for scale in ("sf0.01", "odd"):
         tables = os.path.join(data_root, scale)
-        pairs = [
-            (topics.offset_gaps(spark, tables, chunk=50), topics.offset_gaps(spark, tables, chunk=50, small_input_bytes=0)),
-            (topics.late_messages(spark, tables, chunk=50),
-             topics.late_messages(spark, tables, chunk=50, small_input_bytes=0)),
-            (store_plans.running_totals_by_batch(spark, tables),
-             store_plans.running_totals_by_batch(spark, tables, small_input_bytes=0)),
-            (sockets.socket_repeated_lines(spark, tables),
-             sockets.socket_repeated_lines(spark, tables, small_input_bytes=0)),
-            (store_plans.store_version_history(spark, tables),
-             store_plans.store_version_history(spark, tables, small_input_bytes=0)),
-        ]
-        for direct, bounded in pairs:
-            assert direct.exceptAll(bounded).count() == 0 and bounded.exceptAll(direct).count() == 0
+        for job in (topics.offset_gaps, topics.late_messages):
+            whole, cut = job(spark, tables), job(spark, tables, chunk=50)
+            assert whole.exceptAll(cut).count() == 0 and cut.exceptAll(whole).count() == 0
+
+
+def test_a_long_top_list_never_gathers_all_rows(spark):
+    from wordloom.operators.counts import top_k
+
+    words = spark.range(20_000).select(F.col("id").cast("string").alias("word"), (F.col("id") % 100).alias("count"))
+    top = top_k(words, 5000)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert [r["rank"] for r in top.orderBy("rank").collect()] == list(range(1, 5001))
 
 
 def test_folder_readers_match_the_table_readers(spark, scratch):

@@ -190,12 +190,9 @@ def test_int_range(spark):
 import pytest
 
 
-@pytest.mark.parametrize("small_input_bytes", [0, None], ids=["chunked", "single-window"])
-def test_running_sum_max_and_previous_match_brute_force(spark, small_input_bytes):
+def test_running_sum_max_and_previous_match_brute_force(spark):
     from wordloom.operators.prefix import previous_value, running
 
-    limit = {"small_input_bytes": small_input_bytes}
-
     rng = random.Random(11)
     rows = []
     for g in ("hot", "a", "b"):
@@ -204,9 +201,9 @@ def test_running_sum_max_and_previous_match_brute_force(spark, small_input_bytes
         rows += [(g, o, rng.randint(-5, 50)) for o in orders]
     df = spark.createDataFrame(rows, "g string, o bigint, v bigint")
     chunk = F.floor(F.col("o") / F.lit(97))
-    summed = running(df, ["g"], "o", "v", "s", chunk=chunk, **limit).collect()
-    maxed = running(df, ["g"], "o", "v", "m", chunk=chunk, how="max", include_current=False, **limit).collect()
-    prev = previous_value(df, ["g"], "o", "v", "p", chunk=chunk, **limit).collect()
+    summed = running(df, ["g"], "o", "v", "s", chunk=chunk).collect()
+    maxed = running(df, ["g"], "o", "v", "m", chunk=chunk, how="max", include_current=False).collect()
+    prev = previous_value(df, ["g"], "o", "v", "p", chunk=chunk).collect()
     by_group = {}
     for g, o, v in rows:
         by_group.setdefault(g, []).append((o, v))

@@ -58,10 +58,9 @@ def top_k(df: DataFrame, k: int = 10,
           rank: str = "rank") -> DataFrame:
     """The k first rows overall, numbered 1 to k.
 
-    Each task keeps its own first k before a single task merges them, so
-    there is no global sort.
+    Each task keeps its own first k before a single task merges them, and only
+    those k are numbered, so no task ever holds all rows, however large k is.
     """
-    window = Window.orderBy(*_order(order_by))
-    return df.withColumn(rank, F.row_number().over(window)).filter(F.col(rank) <= k).withColumn(
-        rank, F.col(rank).cast("int")
-    )
+    order = _order(order_by)
+    number = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return df.orderBy(*order).limit(k).withColumn(rank, number)

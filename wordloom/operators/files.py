@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import is_utf8
-from wordloom.operators.sizing import reuse
+from wordloom.session import materialize
 from wordloom.sources.tables import spread
 
 
@@ -35,7 +35,7 @@ def file_checks(files: DataFrame) -> DataFrame:
     paths of a group name every member's smallest other copy. Empty files
     are copies of each other.
     """
-    checked = reuse(spread(files.select("path", "content")).select(
+    checked = materialize(spread(files.select("path", "content")).select(
         "path",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         (F.substring("content", 1, 3) == F.unhex(F.lit("EFBBBF"))).alias("has_bom"),

@@ -14,31 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.operators.sizing import SMALL_INPUT_BYTES, is_small
 from wordloom.session import materialize
 
 
 def running(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
-            chunk: Column, how: str = "sum", include_current: bool = True,
-            small_input_bytes: int | None = None) -> DataFrame:
+            chunk: Column, how: str = "sum", include_current: bool = True) -> DataFrame:
     """Add ``out``: the running ``how`` ('sum' or 'max') of ``value`` within
     ``by`` in ``order`` order, up to and (with ``include_current``) including
     each row.
 
     ``chunk`` must be non-decreasing in ``order`` within each group, such as
     ``order // width``. Rows equal in ``order`` must not tie across chunks.
-    An input small enough for one task takes a single window instead; a
-    large one is written once (``materialize``) since both the chunk table
-    and the rows read it.
+    The input is written once (``materialize``) since both the chunk table and
+    the rows read it.
     """
     agg = F.sum if how == "sum" else F.max
     upper = 0 if include_current else -1
-    if is_small(df, SMALL_INPUT_BYTES if small_input_bytes is None else small_input_bytes):
-        whole = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
-        result = agg(value).over(whole)
-        if how == "sum":
-            result = F.coalesce(result, F.lit(0))
-        return df.withColumn(out, result)
     keyed = materialize(df.withColumn("_chunk", chunk), "running")
     per_chunk = keyed.groupBy(*by, "_chunk").agg(agg(value).alias("_chunk_total"))
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -54,17 +45,14 @@ def running(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
 
 
 def previous_value(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
-                   chunk: Column, small_input_bytes: int | None = None) -> DataFrame:
+                   chunk: Column) -> DataFrame:
     """Add ``out``: ``value`` of the row just before each row within ``by`` in
     ``order`` order (null for the first), without sorting a group whole.
 
     Inside a chunk it is a ``lag``; the first row of a chunk takes the last
     value of the nearest earlier chunk, from a table of one row per chunk.
-    ``order`` must be unique within a group. A small input takes a single
-    window.
+    ``order`` must be unique within a group.
     """
-    if is_small(df, SMALL_INPUT_BYTES if small_input_bytes is None else small_input_bytes):
-        return df.withColumn(out, F.lag(value).over(Window.partitionBy(*by).orderBy(order)))
     keyed = materialize(df.withColumn("_chunk", chunk), "previous")
     lasts = keyed.groupBy(*by, "_chunk").agg(F.max_by(value, order).alias("_last"))
     before = Window.partitionBy(*by).orderBy("_chunk")

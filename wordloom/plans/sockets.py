@@ -116,8 +116,7 @@ def for_each_side_effect(spark: SparkSession, tables_dir: str,
 LINE_CHUNK = 100_000
 
 
-def socket_repeated_lines(spark: SparkSession, tables_dir: str,
-                          small_input_bytes: int | None = None) -> DataFrame:
+def socket_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines a session sent twice in a row: session_id, line_no, line,
     received, gap_ms.
 
@@ -133,7 +132,7 @@ def socket_repeated_lines(spark: SparkSession, tables_dir: str,
     )
     with_prev = previous_value(
         lines, by=["session_id"], order="_order", value="_seen", out="_prev",
-        chunk=F.floor(F.col("line_no") / F.lit(LINE_CHUNK)), small_input_bytes=small_input_bytes,
+        chunk=F.floor(F.col("line_no") / F.lit(LINE_CHUNK)),
     )
     repeated = with_prev.filter(F.col("_prev").isNotNull() & (F.col("_prev.line") == F.col("line")))
     gap = F.floor((F.unix_micros("received") - F.col("_prev.us")) / F.lit(1000)).cast("bigint")

@@ -22,7 +22,6 @@ from wordloom.operators.columns import where_equals
 from wordloom.operators.counts import count_by, top_k, top_k_per_group
 from wordloom.operators.joins import checked_broadcast
 from wordloom.operators.prefix import running
-from wordloom.operators.sizing import SMALL_INPUT_BYTES, is_small
 from wordloom.operators.tokens import drop_empty, tokenize
 from wordloom.session import materialize, save_table
 from wordloom.sources.messages import (
@@ -239,28 +238,15 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def offset_gaps(spark: SparkSession, tables_dir: str, chunk: int = OFFSET_CHUNK,
-                small_input_bytes: int | None = None) -> DataFrame:
+def offset_gaps(spark: SparkSession, tables_dir: str, chunk: int = OFFSET_CHUNK) -> DataFrame:
     """Runs of missing offsets per topic partition: topic, partition,
     gap_start, gap_end, missing.
 
-    A large topic is scanned in chunks of offsets per partition: gaps inside
-    a chunk come from a window bounded by the chunk, and gaps between chunks
-    from the per-chunk smallest and largest offsets, a table of one row per
-    chunk. A small one takes a single window per partition.
+    The topic is scanned in chunks of offsets per partition: gaps inside a
+    chunk come from a window bounded by the chunk, and gaps between chunks from
+    the per-chunk smallest and largest offsets, a table of one row per chunk.
     """
     offsets = all_messages(spark, tables_dir).select("topic", "partition", "offset").distinct()
-    if is_small(offsets, SMALL_INPUT_BYTES if small_input_bytes is None else small_input_bytes):
-        whole = Window.partitionBy("topic", "partition").orderBy("offset")
-        gaps = offsets.select(
-            "topic", "partition",
-            (F.lag("offset").over(whole) + 1).alias("gap_start"),
-            (F.col("offset") - 1).alias("gap_end"),
-        ).filter(F.col("gap_start").isNotNull() & (F.col("gap_end") >= F.col("gap_start")))
-        return gaps.select(
-            "topic", "partition", "gap_start", "gap_end",
-            (F.col("gap_end") - F.col("gap_start") + 1).alias("missing"),
-        )
     keyed = materialize(offsets.withColumn("chunk", F.floor(F.col("offset") / F.lit(chunk))))
     inside = Window.partitionBy("topic", "partition", "chunk").orderBy("offset")
     within = keyed.select(
@@ -286,8 +272,7 @@ def offset_gaps(spark: SparkSession, tables_dir: str, chunk: int = OFFSET_CHUNK,
     )
 
 
-def late_messages(spark: SparkSession, tables_dir: str, chunk: int = OFFSET_CHUNK,
-                  small_input_bytes: int | None = None) -> DataFrame:
+def late_messages(spark: SparkSession, tables_dir: str, chunk: int = OFFSET_CHUNK) -> DataFrame:
     """Messages whose batch starts before the batch of an earlier offset of
     their partition: partition, offset, timestamp, behind_ms.
 
@@ -300,7 +285,6 @@ def late_messages(spark: SparkSession, tables_dir: str, chunk: int = OFFSET_CHUN
     with_max = running(
         msgs, by=["partition"], order="offset", value="ts_us", out="max_before_us",
         chunk=F.floor(F.col("offset") / F.lit(chunk)), how="max", include_current=False,
-        small_input_bytes=small_input_bytes,
     )
     late = with_max.filter(
         F.col("max_before_us").isNotNull()

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import decode_utf8
 from wordloom.functions.time import batch_start
 from wordloom.operators.joins import checked_broadcast
-from wordloom.operators.sizing import SMALL_INPUT_BYTES, is_small
-from wordloom.sources.tables import spread
 
 POSITION = ("topic", "partition", "offset")
 
@@ -86,25 +84,19 @@ def repeated_positions(records: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_positions(records: DataFrame, columns: Sequence[str] | None = None,
-                     small_input_bytes: int | None = None) -> DataFrame:
+def dedupe_positions(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    Rows at one position are copies of one message, so one row of each
-    distinct (position, wanted columns) is one row per position. A small
-    input is deduplicated with a plain ``distinct``. For a large one, the
-    positions that have copies are found from the position columns alone;
-    rows at the other positions pass through untouched, and only rows at
-    repeated positions go through a ``distinct``. The repeated positions are
-    broadcast when a count shows them small, so message bodies never cross
-    the network for this step; a large set falls back to shuffle joins.
+    Rows at one position are copies of one message. The positions that have
+    copies are found from the position columns alone; rows at the other
+    positions pass through untouched, and only rows at repeated positions go
+    through a ``distinct``. The repeated positions are broadcast when a count
+    shows them small, so message bodies never cross the network for this step;
+    a large set falls back to shuffle joins.
     """
     wanted = list(dict.fromkeys([*POSITION, *(columns if columns is not None else records.columns)]))
     rows = records.select(*wanted)
-    if is_small(rows, SMALL_INPUT_BYTES if small_input_bytes is None else small_input_bytes):
-        return rows.distinct()
     repeated = checked_broadcast(repeated_positions(records).select(*POSITION))
-    rows = spread(rows)
     single = rows.join(repeated, list(POSITION), "left_anti")
     copies = rows.join(repeated, list(POSITION), "left_semi").distinct()
     return single.unionByName(copies)

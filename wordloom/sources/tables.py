@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.operators.sizing import is_small
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -37,20 +35,13 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-# Inputs up to this size may be dealt round-robin over the cluster; larger
-# ones already scan in splits of a reasonable size.
-SPREAD_MAX_BYTES = 1024 * 1024 * 1024
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over the cluster when the scan gives too few partitions.
 
     A table of whole files can be a handful of large rows in one row group,
-    which one task would then decode and split alone. Such a small input
-    (at most 1 GB by the optimizer's estimate) is dealt round-robin when it
-    scans in fewer partitions than the cluster has cores; a larger table
-    already scans in many splits and is left as it is, so the extra shuffle
-    never exceeds 1 GB.
+    which one task would then decode and split alone. Rows are dealt round-robin
+    when the scan has fewer partitions than the cluster has cores. A large table
+    scans in more, so this shuffle stays within one scan split per core.
     """
     spark = df.sparkSession
     try:
@@ -58,6 +49,4 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         current = df.rdd.getNumPartitions()
     except Exception:
         return df
-    if current >= target or not is_small(df, SPREAD_MAX_BYTES):
-        return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
