@@ -42,11 +42,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Use each document as often as its rate says, rounded: some not at all,
-    wanted ones perhaps more than once."""
+    """Use each document as often as its rate says. Of documents with a rate
+    below a half, the rate is the share that is used, chosen by a hash, so a
+    domain is thinned and not lost. Higher rates are rounded: documents that are
+    wanted about once all stay, and some are used more than once."""
     mixed = mixing.mix(docs, mixing.labelled_domains(spark, tables_dir))
-    copies = mixed.withColumn("copies", F.round("rate").cast("int")).filter("copies > 0")
-    return copies.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    drawn = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 30)) / (1 << 30)
+    copies = F.when(F.col("rate") < 0.5, (drawn < F.col("rate")).cast("int")).otherwise(F.round("rate").cast("int"))
+    used = mixed.withColumn("copies", copies).filter("copies > 0")
+    return used.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,0 +1,28 @@
+"""Stages of the corpus pipeline on small made-up tables."""
+
+import random
+
+from pyspark.sql import functions as F
+
+from corpus_pipeline import mix_domains
+
+# Made up for the test: words that only documents of one domain have.
+OWN = {"good": "river garden history letter", "poor": "zz qq xx ww"}
+
+
+def test_mixing_thins_a_domain_to_its_share(spark, scratch):
+    rng = random.Random(4)
+    rows = []
+    for i in range(6000):
+        domain = "poor" if i % 3 == 0 else "good"
+        words = [rng.choice((OWN[domain] + " the of and").split()) for _ in range(40)]
+        rows.append((i, " ".join(words), int(domain == "good"), 0))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    docs = table.select("doc_id", "text")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    table.select("doc_id", "quality", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    used = mix_domains(spark, docs, scratch)
+    assert used.columns == docs.columns
+    counts = {r.poor: r["count"] for r in used.groupBy((F.col("doc_id") % 3 == 0).alias("poor")).count().collect()}
+    assert counts[False] == 4000
+    assert 0.015 < counts[True] / used.count() < 0.025
