@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from wordloom.llm import substrings
 from wordloom.llm.substrings import remove_repeats
 
@@ -50,3 +52,21 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.n_removed, r.kept_text) for r in remove_repeats(docs).collect() if r.kept_text is not None)
     assert got == [(0, 0, text), (5, 0, text), (5, 0, text), (7, 20, "end")]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_passage_in_all_documents_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "PACKED", 3000)
+    monkeypatch.setattr(substrings, "BUCKET_WINDOWS", 2000)
+    rng = random.Random(6)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = fresh(30)
+    texts = [" ".join(passage + fresh(6)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    held, settled = {}, 0
+    for row in substrings._pack_windows(docs, 13, buckets=50).collect():
+        starts, ends = (np.frombuffer(row[side], np.int32) for side in ("starts", "ends"))
+        held[row.bucket] = held.get(row.bucket, 0) + int((ends - starts).sum())
+        settled += row.hashes is None
+    assert settled and max(held.values()) < 2 * 2000
+    expected = brute_force(dict(enumerate(texts)))
+    assert all(r.n_removed == expected[r.doc_id][1] for r in remove_repeats(docs).collect())

@@ -8,8 +8,12 @@ intervals, which are cut out of the text.
 Windows travel packed, many to a row. A window's bucket is chosen by the
 smallest hash among its four-word sequences, which neighbouring windows mostly
 share, so the answer for a document comes back as a few intervals and not as
-single windows. Each task first settles what repeats within its own documents,
-so a passage that fills the corpus costs a row or two per task.
+single windows. Where a sequence is so common that its windows would fill a
+bucket, they are dealt out by their own hashes instead.
+
+Each task first settles what repeats within its own documents. These windows are
+intervals at once and pass by the buckets, so of a passage that fills the corpus
+only one document per packed chunk meets the others.
 
 Two different windows of n in all share a 64-bit hash with a chance of
 n**2 / 2**65.
@@ -35,6 +39,8 @@ BUCKET_WORDS = 4
 # Windows that a task packs at once, and that a bucket holds on average.
 PACKED = 1_000_000
 BUCKET_WINDOWS = 500_000
+# Windows of a full bucket that a sample of the documents shows, on average.
+SAMPLED = 500
 # A low guess of a word's bytes, its space included: buckets then hold fewer windows.
 BYTES_PER_WORD = 5
 
@@ -79,32 +85,60 @@ def _expand(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return np.repeat(ids, lengths), np.arange(lengths.sum(), dtype=np.int32) + np.repeat(starts - before, lengths)
 
 
+def _bucket_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """For each window of a text's words the smallest hash of its sequences."""
+    return _smallest_over(window_hashes(hashes, BUCKET_WORDS), size - BUCKET_WORDS + 1)
+
+
+def _common_sequences(docs: DataFrame, size: int) -> np.ndarray:
+    """The sequences, in ascending order, that would bring over half a bucket of
+    windows together, judged by a sample. They only decide where windows meet."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (word_hashes(text.as_py()) for text in batch.column("text").cast(pa.binary()))
+            chosen = [_bucket_hashes(hashes, size) for hashes in texts if len(hashes) >= size]
+            if chosen:
+                keys, n = np.unique(np.concatenate(chosen), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["sequence", "n"])
+
+    share = min(1.0, SAMPLED / BUCKET_WINDOWS)
+    counts = docs.sample(share, seed=3).select("text").mapInArrow(count, "sequence long, n long")
+    common = counts.groupBy("sequence").agg(F.sum("n").alias("n")).filter(F.col("n") > share * BUCKET_WINDOWS / 2)
+    return np.sort(np.array([r["sequence"] for r in common.collect()], np.int64).view(np.uint64))
+
+
 _PACKED_SCHEMA = "bucket long, hashes binary, ids binary, starts binary, ends binary"
 
 
 def _pack_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     """Rows of packed windows per bucket: a hash for each, and documents and
     places for each run of neighbours. Windows that are already known to repeat
-    have no hashes."""
+    come as intervals of words, without hashes, in one row per chunk; its bucket
+    is negative and depends on the chunk's first such document."""
     names = ["bucket", "hashes", "ids", "starts", "ends"]
     types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+    common = _common_sequences(docs, size)
 
     def packed(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         hashes, chosen = (np.concatenate([p[k] for p in parts]) for k in (1, 2))
         ids = np.repeat(np.array([p[0] for p in parts], np.int64), [len(p[1]) for p in parts])
         at = np.concatenate([np.arange(len(p[1]), dtype=np.int32) for p in parts])
         settled = _later_copies(hashes, ids)
-        into = (chosen % np.uint64(buckets)).astype(np.int64)
         rows = []
-        for known in (False, True):
-            picked = np.flatnonzero(settled == known)
-            picked = picked[np.argsort(into[picked], kind="stable")]
-            ends = np.flatnonzero(np.diff(into[picked], append=-1)) + 1
-            for start, end in zip([0, *ends[:-1]], ends):
-                one = picked[start:end]
-                sent = None if known else hashes[one].tobytes()
-                runs = _merge(ids[one], at[one], 1)
-                rows.append((int(into[one[0]]), sent, *[part.tobytes() for part in runs]))
+        if settled.any():
+            found = _merge(ids[settled], at[settled], size)
+            rows.append((-1 - (int(found[0][0]) & (2**63 - 1)), None, *[part.tobytes() for part in found]))
+        if len(common):
+            chosen = np.where(np.isin(chosen, common), hashes, chosen)
+        into = (chosen % np.uint64(buckets)).astype(np.int64)
+        picked = np.flatnonzero(~settled)
+        picked = picked[np.argsort(into[picked], kind="stable")]
+        ends = np.flatnonzero(np.diff(into[picked], append=-1)) + 1
+        for start, end in zip([0, *ends[:-1]], ends):
+            one = picked[start:end]
+            runs = _merge(ids[one], at[one], 1)
+            rows.append((int(into[one[0]]), hashes[one].tobytes(), *[part.tobytes() for part in runs]))
         for start in range(0, len(rows), 200):
             columns = zip(*rows[start : start + 200])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
@@ -117,8 +151,7 @@ def _pack_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 hashes = word_hashes(texts[i].as_py())
                 if len(hashes) < size:
                     continue
-                sequences = window_hashes(hashes, BUCKET_WORDS)
-                parts.append((doc_id, window_hashes(hashes, size), _smallest_over(sequences, size - BUCKET_WORDS + 1)))
+                parts.append((doc_id, window_hashes(hashes, size), _bucket_hashes(hashes, size)))
                 held += len(hashes)
                 if held >= PACKED:
                     yield from packed(parts)
@@ -138,15 +171,14 @@ def repeated_intervals(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     buckets = max(1, n_bytes // (BYTES_PER_WORD * BUCKET_WINDOWS))
 
     def find(table: pa.Table) -> pa.Table:
-        join = lambda rows, column, kind: np.frombuffer(b"".join(rows.column(column).to_pylist()), kind)
-        windows = lambda rows: _expand(join(rows, "ids", np.int64), join(rows, "starts", np.int32), join(rows, "ends", np.int32))
-        known = table.column("hashes").is_null()
-        new, old = table.filter(pa.compute.invert(known)), table.filter(known)
-        ids, at = windows(new)
-        repeated = _later_copies(join(new, "hashes", np.uint64), ids)
-        ids, at = (np.concatenate(side) for side in zip((ids[repeated], at[repeated]), windows(old)))
-        order = np.lexsort((at, ids))
-        found = _merge(ids[order], at[order], size)
+        join = lambda column, kind: np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+        found = join("ids", np.int64), join("starts", np.int32), join("ends", np.int32)
+        if not table.column("hashes").null_count:
+            ids, at = _expand(*found)
+            repeated = _later_copies(join("hashes", np.uint64), ids)
+            ids, at = ids[repeated], at[repeated]
+            order = np.lexsort((at, ids))
+            found = _merge(ids[order], at[order], size)
         return pa.table({"doc_id": found[0], "start": found[1].astype(np.int32), "end": found[2].astype(np.int32)})
 
     windows = _pack_windows(docs, size, buckets)
