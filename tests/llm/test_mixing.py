@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wordloom.llm.mixing import document_rates, labelled_domains, mix
+from wordloom.llm.mixing import document_rates, labelled_domains, mix, train_domains
 
 
 def made_up(domain, rng):
@@ -39,3 +39,13 @@ def test_toxic_documents_go_and_good_ones_stay(spark, data_root):
     used = {r.toxic: r.used for r in rows.groupBy("toxic").agg(F.avg((F.col("rate") >= 0.5).cast("int")).alias("used")).collect()}
     assert used[0] > 0.97 and used[1] < 0.4
     assert labelled_domains(spark, folder).filter("domain is null").count() == 0
+
+
+def test_a_very_rare_domain_is_learnt_from_a_sample(spark):
+    rng = random.Random(8)
+    truth = ["good"] * 3000 + ["poor"] * 1000 + ["toxic"]
+    labelled = spark.createDataFrame([(made_up(d, rng), d) for d in truth], "text string, domain string")
+    classifier = train_domains(labelled, max_labelled=40)
+    rows = classifier.posteriors(labelled.limit(20)).collect()
+    assert classifier.domains == ["good", "poor", "toxic"]
+    assert {len(r.posterior) for r in rows} == {3}

@@ -53,19 +53,31 @@ def _features(rows: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features").transform(split)
 
 
+def _sampled_shares(counts: list[int], most: int) -> list[float]:
+    """The share of each domain's rows to draw so that ``most`` are expected in
+    all: half of them are dealt equally, so rare domains are kept whole, and the
+    rest in proportion to the rows left."""
+    dealt = [min(count, most / (2 * len(counts))) for count in counts]
+    left = sum(counts) - sum(dealt)
+    share = min(1.0, (most - sum(dealt)) / left) if left else 1.0
+    return [(few + share * (count - few)) / count for few, count in zip(dealt, counts)]
+
+
 def train_domains(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> DomainClassifier | None:
     """Fit a classifier on ``labelled`` (``text``, ``domain``), on a random
-    sample where there are more than ``max_labelled`` rows. Rows without text
-    or domain are left out. None if fewer than two domains remain."""
+    sample of each domain where there are more than ``max_labelled`` rows; rows
+    weigh as many as they stand for. Rows without text or domain are left out.
+    None if fewer than two domains remain."""
     rows = labelled.select("text", "domain").filter("text is not null and domain is not null")
     counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
     if len(counts) < 2:
         return None
     domains = sorted(counts)
-    sample = rows.sample(min(1.0, max_labelled / sum(counts.values())), seed=11)
-    label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("double") - 1
-    chosen = materialize(_features(sample).select("features", label.alias("label")), "labelled")
-    fitted = LogisticRegression(family="multinomial", regParam=0.002, maxIter=60).fit(chosen)
+    shares = F.array(*map(F.lit, _sampled_shares([counts[domain] for domain in domains], max_labelled)))
+    label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("int") - 1
+    sample = rows.withColumn("label", label).withColumn("share", F.get(shares, F.col("label"))).filter(F.rand(11) < F.col("share"))
+    chosen = _features(sample).select("features", F.col("label").cast("double"), (1 / F.col("share")).alias("weight"))
+    fitted = LogisticRegression(family="multinomial", regParam=0.002, maxIter=60, weightCol="weight").fit(materialize(chosen, "labelled"))
     return DomainClassifier(domains, fitted)
 
 
