@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wordloom.llm.mixing import document_rates, labelled_domains, mix, train_domains
+from wordloom.llm.mixing import document_rates, fit_rates, labelled_domains, mix, train_domains
 
 
 def made_up(domain, rng):
@@ -49,3 +49,10 @@ def test_a_very_rare_domain_is_learnt_from_a_sample(spark):
     rows = classifier.posteriors(labelled.limit(20)).collect()
     assert classifier.domains == ["good", "poor", "toxic"]
     assert {len(r.posterior) for r in rows} == {3}
+
+
+def test_a_domain_with_few_tokens_meets_its_target(spark):
+    rows = [(50, [1.0, 0.0])] * 4000 + [(50, [0.0, 1.0])] * 2
+    posteriors = spark.createDataFrame(rows, "n_tokens int, posterior array<double>")
+    rates = posteriors.select("posterior", fit_rates(posteriors, ["good", "toxic"], {"good": 1.0, "toxic": 0.0}).alias("rate"))
+    assert {(r.posterior[1], r.rate) for r in rates.collect()} == {(0.0, 1.0), (1.0, 0.0)}

@@ -9,7 +9,6 @@ zero, and the expected tokens of each domain approach their target.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -27,11 +26,12 @@ MAX_LABELLED = 20_000
 FEATURES = 1 << 15
 # Shares of the mixture by domain.
 WEIGHTS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
-# Steps end when every domain is this close to its target, as a share of all
-# tokens, or when a step brings the worst one closer by less than this. Some
-# targets can't be met: a domain whose documents also belong to others keeps a few.
+# Steps end when every domain is this close to its target, or when a step changes
+# the use of every domain by less than this, both as a share of the domain's own
+# tokens. Some targets can't be met: a domain whose documents also belong to
+# others keeps a few.
 TOLERANCE = 1e-3
-MAX_STEPS = 30
+MAX_STEPS = 60
 
 
 @dataclass(frozen=True)
@@ -81,15 +81,17 @@ def train_domains(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Doma
     return DomainClassifier(domains, fitted)
 
 
+def _stepped(rate: Column, step: Column) -> Column:
+    """The rate of a document after one more step, from its ``posterior``."""
+    pull = F.aggregate(F.zip_with("posterior", step, lambda p, s: p * s), F.lit(0.0), lambda total, x: total + x)
+    return F.greatest(F.lit(0.0), rate - pull)
+
+
 def _rate(steps: list[list[float]]) -> Column:
     """The rate of a document after these steps, from its ``posterior``."""
     if not steps:
         return F.lit(1.0)
-    pull = lambda step: F.aggregate(
-        F.zip_with("posterior", step, lambda p, s: p * s), F.lit(0.0), lambda total, x: total + x
-    )
-    taken = F.array(*[F.array(*map(F.lit, step)) for step in steps])
-    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - pull(step)))
+    return F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in steps]), F.lit(1.0), _stepped)
 
 
 def fit_rates(posteriors: DataFrame, domains: list[str], weights: dict[str, float]) -> Column:
@@ -109,15 +111,16 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: dict[str, floa
     leading = max(domains, key=lambda d: weights.get(d, 0.0))
     size = present[domains.index(leading)] / (weights.get(leading) or 1.0)
     target = [size * weights.get(domain, 0.0) for domain in domains]
-    steps: list[list[float]] = []
-    before = math.inf
-    while len(steps) < MAX_STEPS:
-        totals = posteriors.agg(*expected(_rate(steps))).first()
-        error = max(abs(total - wanted) for total, wanted in zip(totals, target)) / sum(present)
-        if error <= TOLERANCE or before - error < TOLERANCE:
-            break
-        before = error
+    largest = lambda tokens: max(abs(x) / now for x, now in zip(tokens, present))
+    totals, steps = present, []
+    while len(steps) < MAX_STEPS and largest(total - wanted for total, wanted in zip(totals, target)) > TOLERANCE:
         steps.append([(total - wanted) / now for total, wanted, now in zip(totals, target, present)])
+        rated = posteriors.withColumn("before", _rate(steps[:-1]))
+        rated = rated.withColumn("rate", _stepped(F.col("before"), F.array(*map(F.lit, steps[-1]))))
+        found = rated.agg(*expected(F.col("rate")), *expected(F.abs(F.col("rate") - F.col("before")))).first()
+        totals, moved = found[: len(domains)], found[len(domains) :]
+        if largest(moved) <= TOLERANCE:
+            break
     return _rate(steps)
 
 
