@@ -69,3 +69,10 @@ def test_estimate_is_corrected_for_chance():
         d = x ^ y
         apart = np.bitwise_count((d | (d >> np.uint64(1))) & np.uint64(int("01" * 32, 2))).sum()
         assert abs(_corrected(apart) - truth) < 0.1
+
+
+def test_texts_of_one_document_link_their_groups(spark):
+    a, b = "a b c d e f", "u v w x y z"
+    docs = spark.createDataFrame([(5, a), (7, a), (3, b), (5, b)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect())
+    assert got == [(3, 3, True), (5, 3, False), (5, 3, False), (7, 3, False)]

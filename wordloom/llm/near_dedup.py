@@ -238,7 +238,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     likely = _both_ends(links, nodes, "signature").filter(
         estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= threshold - MARGIN
     )
-    stars = connected_components(confirmed(likely.select("a", "b")))
+    # A repeated doc_id is one document, so it links the first ones of all its texts' sets.
+    repeated = signed.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    own = signed.select("doc_id", "set_id").join(repeated, "doc_id", "left_semi").join(copies, "set_id")
+    own = own.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    stars = connected_components(confirmed(likely.select("a", "b")).union(own))
 
     # Bands of two nodes are settled: their only pair has been compared. In the
     # others, the closest pairs across components join most of what belongs
