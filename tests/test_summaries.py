@@ -66,12 +66,14 @@ def test_cells_export_refuses_counts_over_32_bits(spark):
         ("word", b"a"), ("count", bytes.fromhex("7FFFFFFF")), ("date", b"20240104")}
 
 
-def test_console_preview_shows_true_pairs(spark, sf001):
+def test_console_preview_shows_true_pairs(spark, sf001, capsys):
     counts = {(r["batch_start"], r["word"]): r["count"] for r in sockets.socket_counts(spark, sf001).collect()}
     per_batch = {}
     for (b, _), _c in counts.items():
         per_batch[b] = per_batch.get(b, 0) + 1
     shown = sockets.socket_console_preview(spark, sf001).collect()
+    printed = capsys.readouterr().out
+    assert all(f"batch {r['batch_start']}: ({r['word']},{r['count']})\n" in printed for r in shown)
     assert len({(r["batch_start"], r["word"]) for r in shown}) == len(shown)
     for r in shown:
         assert counts[(r["batch_start"], r["word"])] == r["count"]

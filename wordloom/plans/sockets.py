@@ -7,7 +7,6 @@ arrival; lines are never trimmed, so a trailing CR stays in the last word.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,6 @@ from wordloom.operators.counts import top_k_per_group
 from wordloom.operators.prefix import previous_value
 from wordloom.sources.tables import load_table
 
-log = logging.getLogger("wordloom.jobs")
-
 PREVIEW_PAIRS = 10
 BATCH_TOP = 10
 # The label prefixed_lines puts before every received line.
@@ -51,14 +48,13 @@ def socket_counts(spark: SparkSession, tables_dir: str, nonempty: bool = False)
 def socket_console_preview(spark: SparkSession, tables_dir: str, n: int = PREVIEW_PAIRS) -> DataFrame:
     """Up to n true (word, count) pairs of each batch, as a console sink shows
     them: batch_start, word, count. The pairs shown are the first n words of
-    the batch in binary order; at INFO level they are logged batch by batch."""
+    the batch in binary order; they are printed batch by batch."""
     counts = socket_counts(spark, tables_dir)
     shown = top_k_per_group(counts, n, by=["batch_start"], order_by=("word",)).select(
         "batch_start", "word", "count"
     )
-    if log.isEnabledFor(logging.INFO):
-        for row in shown.orderBy("batch_start", "word").toLocalIterator():
-            log.info("batch %s: (%s,%s)", row["batch_start"], row["word"], row["count"])
+    for row in shown.orderBy("batch_start", "word").toLocalIterator():
+        print(f"batch {row['batch_start']}: ({row['word']},{row['count']})")
     return shown
 
 
