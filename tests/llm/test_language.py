@@ -3,9 +3,10 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from wordloom.llm.language import document_languages, identify, train
+from wordloom.llm.language import LanguageFilter, _grams, document_languages, identify, train
 
 # Made up for the test: sentences of four languages to learn from.
 SAID = {
@@ -36,3 +37,10 @@ def test_held_out_accuracy(spark, data_root):
     rows = document_languages(spark, folder).join(truth, "doc_id").filter("held_out and lang is not null").collect()
     assert len(rows) > 200
     assert sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.98
+
+
+def test_knows_more_languages_than_a_slot_has_bits():
+    # Made up for the test: each language has words of its own three letters.
+    said = {f"l{i:03}": " ".join(chr(0x4E00 + 3 * i + k) * 2 for k in (0, 1, 2, 0, 2, 1)) for i in range(150)}
+    model = LanguageFilter.build({lang: np.unique(np.concatenate(list(_grams(text)))) for lang, text in said.items()})
+    assert {lang: model.predict(text)[0] for lang, text in said.items()} == {lang: lang for lang in said}

@@ -1,8 +1,9 @@
 """Language identification with language-bitmask n-gram filters.
 
 Training finds the letter n-grams each language is known by and stores them in
-one Bloom filter whose slots hold a bit per language: combining the slots of an
-n-gram returns every language that contains it, in one lookup. For a text, the
+a Bloom filter whose slots hold a bit per language: combining the slots of an
+n-gram returns every language that contains it, in one lookup. Every 64
+languages have a filter of their own. For a text, the
 hits of each language are counted over all its n-grams and corrected for the
 filter's false positives; the language with most hits wins.
 """
@@ -26,7 +27,7 @@ UNKNOWN = "und"
 SIZES = (2, 3, 4)
 HASHES = 3
 SLOTS_PER_GRAM = 16
-MAX_LANGUAGES = 64
+SLOT_BITS = 64
 # Code points looked at together, which bounds the memory of very long texts.
 PIECE = 1_000_000
 
@@ -63,33 +64,37 @@ def _grams(text: str) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """The trained filter: its languages, slots with a bit per language, and
-    each language's rate of false positives."""
+    """The trained filters: their languages, for every 64 of these the slots with
+    a bit per language, and each language's rate of false positives."""
 
     languages: list[str]
-    slots: np.ndarray
+    slots: list[np.ndarray]
     false_positives: np.ndarray
 
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilter:
         languages = sorted(grams)
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{len(languages)} languages, but a slot holds {MAX_LANGUAGES}")
-        total = sum(map(len, grams.values()))
-        slots = np.zeros(1 << max(10, (SLOTS_PER_GRAM * total).bit_length()), np.uint64)
-        for bit, language in enumerate(languages):
-            for at in _places(grams[language], len(slots)):
-                slots[at] |= np.uint64(1 << bit)
-        fill = [float(((slots >> np.uint64(bit)) & np.uint64(1)).mean()) for bit in range(len(languages))]
-        return cls(languages, slots, np.array(fill) ** HASHES)
+        filters, fill = [], []
+        for start in range(0, len(languages), SLOT_BITS):
+            group = languages[start : start + SLOT_BITS]
+            total = sum(len(grams[language]) for language in group)
+            slots = np.zeros(1 << max(10, (SLOTS_PER_GRAM * total).bit_length()), np.uint64)
+            for bit, language in enumerate(group):
+                for at in _places(grams[language], len(slots)):
+                    slots[at] |= np.uint64(1 << bit)
+            fill += [float(((slots >> np.uint64(bit)) & np.uint64(1)).mean()) for bit in range(len(group))]
+            filters.append(slots)
+        return cls(languages, filters, np.array(fill) ** HASHES)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language, and the share of the text's n-grams it contains."""
         total, hits = 0, np.zeros(len(self.languages))
         for grams in _grams(text or ""):
-            masks = np.bitwise_and.reduce([self.slots[at] for at in _places(grams, len(self.slots))])
             total += len(grams)
-            hits += [np.count_nonzero(masks & np.uint64(1 << bit)) for bit in range(len(self.languages))]
+            for k, slots in enumerate(self.slots):
+                masks = np.bitwise_and.reduce([slots[at] for at in _places(grams, len(slots))])
+                found = hits[k * SLOT_BITS : (k + 1) * SLOT_BITS]
+                found += [np.count_nonzero(masks & np.uint64(1 << bit)) for bit in range(len(found))]
         if not total or not self.languages:
             return UNKNOWN, 0.0
         shares = (hits / total - self.false_positives) / (1 - self.false_positives)
