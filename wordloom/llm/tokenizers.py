@@ -10,13 +10,15 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 SPACE = "▁"
-# Pre-tokens a worker remembers, in about 200 MB; it then starts afresh.
+# Pre-tokens a worker remembers, in about 200 MB.
 CACHED = 1_000_000
 # Pre-tokens of any length are encoded, but only those up to this many characters are remembered.
 LONGEST_CACHED = 200
@@ -38,6 +40,8 @@ def read_tokenizer(path: str) -> tuple[str, bytes]:
 
 # A lone mark between a letter and white space, a pre-token of its own.
 _MARK = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+_CAPITALS = bytes(range(65, 91))
+_LOWER = bytes.maketrans(_CAPITALS, _CAPITALS.lower())
 
 
 class PieceEncoder:
@@ -75,8 +79,16 @@ class WordEncoder:
         self.model.no_padding()
         apart = [i for text in ("a", "b", ".", "c", ",") for i in self.model.encode(text, add_special_tokens=False).ids]
         self.cuts = self.model.encode(" a b.\n\nc, ", add_special_tokens=False).ids == apart
+        capitals = [self.model.encode(t, add_special_tokens=False).ids for t in (_CAPITALS.decode(), _CAPITALS.lower().decode())]
+        self.caseless = capitals[0] == capitals[1]
+        # Special strings are found as they are written.
+        self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
 
     def split(self, text: str) -> list[str]:
+        if self.caseless:
+            lower = text.encode().translate(_LOWER).decode()
+            if not any(map(lower.__contains__, self.special)):
+                text = lower
         return _MARK.sub(r" \1", text).replace("\n", " ").split(" ") if self.cuts else [text]
 
     def encode(self, texts: list[str]) -> Iterable[list[int]]:
@@ -88,7 +100,8 @@ def load_encoder(kind: str, content: bytes) -> PieceEncoder | WordEncoder:
 
 
 class CachedEncoder:
-    """Token ids of whole texts, with every pre-token encoded once."""
+    """Token ids of whole texts, with every frequent pre-token encoded once. When
+    the memory is full, the half that came first is forgotten."""
 
     def __init__(self, encoder: PieceEncoder | WordEncoder):
         self.encoder = encoder
@@ -96,11 +109,11 @@ class CachedEncoder:
 
     def ids(self, text: str) -> np.ndarray:
         parts = self.encoder.split(text)
+        missing = list(set(parts).difference(self.known))
+        if len(self.known) + len(missing) > CACHED:
+            self.known = dict(islice(self.known.items(), CACHED // 2, None))
+            missing = list(set(parts).difference(self.known))
         known = self.known
-        missing = list(set(parts).difference(known))
-        if len(known) + len(missing) > CACHED:
-            known.clear()
-            missing = list(set(parts))
         for part, ids in zip(missing, self.encoder.encode(missing)):
             known[part] = np.array(ids, np.uint32).tobytes()
         found = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.uint32)
@@ -108,3 +121,10 @@ class CachedEncoder:
             if len(part) > LONGEST_CACHED:
                 del known[part]
         return found
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(kind: str, content: bytes) -> CachedEncoder:
+    """The encoder of a tokenizer file. A Python worker keeps it, with all that it
+    remembers, from one task to the next."""
+    return CachedEncoder(load_encoder(kind, content))
