@@ -76,3 +76,19 @@ def test_texts_of_one_document_link_their_groups(spark):
     docs = spark.createDataFrame([(5, a), (7, a), (3, b), (5, b)], "doc_id long, text string")
     got = sorted((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect())
     assert got == [(3, 3, True), (5, 3, False), (5, 3, False), (7, 3, False)]
+
+
+def test_short_texts_at_the_threshold_are_linked(spark):
+    # Exactly 80% of their four-word shingles are shared, in pairs and in groups
+    # whose members are linked over one text only.
+    rng = random.Random(8)
+    rows, want = [], {}
+    for group in range(3000):
+        words = [str(rng.randrange(10**9)) for _ in range(7)]
+        texts = [words] + [[*words, str(rng.randrange(10**9))] for _ in range(1 if group % 3 else 6)]
+        ids = range(len(rows), len(rows) + len(texts))
+        rows += zip(ids, (" ".join(t) for t in rng.sample(texts, len(texts))))
+        want |= dict.fromkeys(ids, ids[0])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=4).collect()}
+    assert sum(got[i] != c for i, c in want.items()) == 0

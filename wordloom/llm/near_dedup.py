@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its distinct word shingles. Its signature keeps the
-lowest two bits of 512 minima, packed into 128 bytes. Documents that agree in
+A document is the set of its distinct word shingles. Its signature keeps two bits
+of each of 512 minima, packed into 128 bytes. Documents that agree in
 all four minima of one of 32 bands are candidates; the share of equal bit
 pairs, corrected for chance, estimates their similarity, and pairs that may
 reach the threshold are confirmed on their full shingle sets.
@@ -70,8 +70,11 @@ def minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
 
 
 def pack(low: np.ndarray) -> np.ndarray:
-    """The lowest bits of the minima, 32 to an integer."""
-    bits = (low & np.uint32((1 << KEPT_BITS) - 1)).astype(np.uint64).reshape(-1, 64 // KEPT_BITS)
+    """Two bits of each minimum, 32 times two to an integer. The minima are mixed
+    first: their own lowest bits depend only on those of the shingle, so that all
+    hash functions would agree by chance together."""
+    mixed = (low ^ (low >> np.uint32(15))) * np.uint32(0x9E3779B1)
+    bits = (mixed >> np.uint32(32 - KEPT_BITS)).astype(np.uint64).reshape(-1, 64 // KEPT_BITS)
     shifts = np.arange(0, 64, KEPT_BITS, dtype=np.uint64)
     return np.bitwise_or.reduce(bits << shifts, axis=1).view(np.int64)
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.rans import LANES, Coder, scaled_frequencies
-from wordloom.llm.tokenizers import CachedEncoder, load_encoder, read_tokenizer, tokenizer_path
+from wordloom.llm.tokenizers import read_tokenizer, tokenizer_path, worker_encoder
 from wordloom.session import run_dir
 from wordloom.sources.tables import load_table
 
@@ -47,7 +47,7 @@ def _encode_texts(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = CachedEncoder(load_encoder(*shared.value)), TaskContext.get().partitionId(), 0
+        encoder, part, at = worker_encoder(*shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
