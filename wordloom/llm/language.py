@@ -157,7 +157,7 @@ def identify(docs: DataFrame, model: LanguageFilter, carry: tuple[str, ...] = ()
 
     Returns per row ``doc_id``, ``lang_pred`` and ``score``, the share of the
     text's n-grams that the language contains, and the columns named in
-    ``carry`` as they are. A text that is null or has no
+    ``carry`` as they are, which may be the text itself. A text that is null or has no
     letter gives 'und' and 0. Between languages with equal hits the first by
     name wins. An empty table gives an empty result.
     """
@@ -173,7 +173,7 @@ def identify(docs: DataFrame, model: LanguageFilter, carry: tuple[str, ...] = ()
     schema = StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
     for name in carry:
         schema.add(docs.schema[name])
-    return docs.select("doc_id", "text", *carry).mapInArrow(predict, schema)
+    return docs.select(*dict.fromkeys(["doc_id", "text", *carry])).mapInArrow(predict, schema)
 
 
 def held_out(doc_id: Column) -> Column:
