@@ -14,7 +14,9 @@ from wordloom.plans import store as store_plans
 from wordloom.plans import streams
 from wordloom.sources.files import file_stream
 from wordloom.streaming.jobs import (
+    INCREMENT_SCHEMA,
     file_words,
+    increments_path,
     init_store,
     message_words,
     read_batch_counts,
@@ -22,7 +24,7 @@ from wordloom.streaming.jobs import (
     start_batch_counts,
     start_word_totals,
 )
-from wordloom.streaming.sinks import StopAfterWrite, read_epochs
+from wordloom.streaming.sinks import StopAfterWrite, read_epochs, write_epoch
 
 DRAIN = {"availableNow": True}
 BATCH_FILES = [
@@ -394,3 +396,15 @@ def test_the_corpus_streams_one_file_per_micro_batch_in_order(spark, sf001, scra
 def test_a_store_that_lost_its_snapshot_fails_the_read(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_store(spark, f"{scratch}/no-store").count()
+
+
+def test_a_lookup_picks_its_words_before_any_shuffle(spark, scratch):
+    store = f"{scratch}/store"
+    init_store(store, spark.createDataFrame([("a", 1, "20240101"), ("b", 2, None)], "word string, count long, date string"))
+    write_epoch(spark.createDataFrame([("a", 3, "20240102", 1)], INCREMENT_SCHEMA), increments_path(store, "s"), 0)
+    words = F.broadcast(spark.createDataFrame([("a",), ("z",)], "word string"))
+    found = read_store(spark, store, words=words)
+    assert [tuple(r) for r in found.collect()] == [("a", 4, "20240102")]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    picked = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert len(picked) >= 2 and all("BroadcastHashJoin" in line for line in picked)

@@ -6,15 +6,21 @@
 The job is ``<plan module>.<function>`` from ``wordloom.plans``; it reads the
 landed tables in the given folder. Without ``--out`` the first rows are
 shown; with it the result is written there as Parquet.
+
+``python -m wordloom live <job>`` starts a job on a live source instead; see
+``wordloom.streaming.live``.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import sys
 
 from pyspark.sql import SparkSession
 
+from wordloom.streaming import live
+
 PLANS = ("approx", "corpus", "records", "sockets", "store", "streams", "topics")
 
 
@@ -30,6 +36,10 @@ def resolve(job: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        live.main(argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="wordloom", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="plan module and function, e.g. corpus.corpus_top_words")
     parser.add_argument("tables_dir", help="folder holding the landed tables as <name>.parquet")

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.functions.text import format_pair
 from wordloom.operators.counts import count_by, top_k_per_group
+from wordloom.operators.joins import BROADCAST_ROWS
 from wordloom.operators.tokens import drop_empty, tokenize
 from wordloom.operators.totals import lookup_previous, merge_totals
 from wordloom.sources.files import file_lines
@@ -90,12 +91,19 @@ def count_once(batch: DataFrame, epoch: int, positions: str | None) -> DataFrame
     return unseen_positions(dedupe_in_batch(batch), positions, epoch)
 
 
+def log_records(rows: DataFrame, table: str | None, epoch: int) -> None:
+    """Write down how many records a micro-batch brought, if ``table`` is given."""
+    if table is not None:
+        write_epoch(rows.agg(F.count(F.lit(1)).alias("records")), table, epoch)
+
+
 # Per-batch word counts -------------------------------------------------------
 
 def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
                        trigger: dict | None = None, preview: int = PREVIEW_PAIRS,
                        top: int | None = None, nonempty: bool = False,
-                       positions: str | None = None, name: str | None = None) -> StreamingQuery:
+                       positions: str | None = None, records: str | None = None,
+                       name: str | None = None) -> StreamingQuery:
     """Count the words of every 5-second batch of a stream of lines.
 
     ``lines`` needs ``batch_start`` and ``line`` (message streams may carry
@@ -104,11 +112,14 @@ def start_batch_counts(lines: DataFrame, table: str, checkpoint: str,
     ``table``. It prints up to ``preview`` pairs of each interval, like a
     console sink; with ``top`` it logs the interval's top words as
     'word => count' lines at INFO level. With ``nonempty`` the empty word is not
-    counted. ``positions`` is explained at ``count_once``.
+    counted. ``positions`` is explained at ``count_once``, ``records`` at
+    ``log_records``.
     """
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        words = tokenize(count_once(batch, epoch, positions).select("batch_start", "line"), keep=("batch_start",))
+        rows = count_once(batch, epoch, positions)
+        log_records(rows, records, epoch)
+        words = tokenize(rows.select("batch_start", "line"), keep=("batch_start",))
         if nonempty:
             words = drop_empty(words)
         counts = count_by(words, "batch_start", "word")
@@ -238,16 +249,21 @@ def _added(snapshot: DataFrame, inc: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("count").alias("count"), F.max("date").alias("date"))
 
 
-def read_store(spark: SparkSession, store: str, before: tuple[str, int] | None = None) -> DataFrame:
+def read_store(spark: SparkSession, store: str, before: tuple[str, int] | None = None,
+               words: DataFrame | None = None) -> DataFrame:
     """Current totals: word, count, date.
 
     The newest snapshot plus the increments written after it: counts add
     up and the newest increment date wins, else the snapshot's. With
     ``before=(stream_id, epoch)`` that stream's increments from ``epoch`` on
     are left out, which is the store as it stood before that micro-batch.
+    ``words`` (``word``) asks for these words only; their rows are picked before
+    anything is added up, in the scans themselves if ``words`` is broadcast.
     """
     snapshot, included = _base(spark, store)
     inc = _pending(_increments(spark, store), included)
+    if words is not None:
+        snapshot, inc = (rows.join(words, "word", "left_semi") for rows in (snapshot, inc))
     if before is not None:
         sid, epoch = before
         inc = inc.filter((F.col("stream_id") != F.lit(sid)) | (F.col("epoch") < F.lit(epoch)))
@@ -269,13 +285,15 @@ def compact_store(spark: SparkSession, store: str) -> int:
     while path_exists(spark, f"{store}/snapshots/v={version}"):  # left half-written by a run that stopped
         version += 1
     snapshot, included = _base(spark, store)
-    inc = _pending(_increments(spark, store), included)
+    # One listing of the files serves both the sums and the record of what they hold.
+    written = _increments(spark, store)
+    inc = _pending(written, included)
     root = f"{store}/snapshots/v={version}"
     added = _added(snapshot, inc)
     totals = merge_totals(snapshot.drop("streamed"), added)
     streamed = added.select("word", F.col("date").alias("streamed"))
     totals.join(streamed, "word", "left").write.parquet(f"{root}/totals")
-    held = _increments(spark, store).groupBy("stream_id").agg(F.max("epoch").cast("bigint").alias("max_epoch"))
+    held = written.groupBy("stream_id").agg(F.max("epoch").cast("bigint").alias("max_epoch"))
     if included is not None:
         held = held.unionByName(included).groupBy("stream_id").agg(F.max("max_epoch").alias("max_epoch"))
     held.write.parquet(f"{root}/included")
@@ -286,7 +304,7 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
                       stream_id: str = "0", trigger: dict | None = None, lookup: bool = True,
                       stop_after: Callable[[DataFrame, int], bool] | None = None,
                       compact_every: int | None = None, positions: str | None = None,
-                      name: str | None = None) -> StreamingQuery:
+                      records: str | None = None, name: str | None = None) -> StreamingQuery:
     """Keep every word's all-time count and last-updated date in a store.
 
     ``words_of(batch)`` turns a micro-batch into (word, date) rows, one per
@@ -294,8 +312,8 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
     its latest date and the total it found in the store before the batch,
     to its own epoch folder; the write replaces a replay's, so a replayed
     batch adds nothing. Reading the store (``read_store``) sums the
-    increments onto the snapshot. The store is read every micro-batch, and
-    a failed read fails the batch so it is retried.
+    increments onto the snapshot. The micro-batch's words are looked up in the
+    store, and a failed read fails the batch so it is retried.
 
     A new checkpoint needs a new ``stream_id``: epochs restart at 0 and
     would overwrite an earlier run's increments, so a stream id that has
@@ -304,7 +322,8 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
     restart drills. With ``compact_every`` the job folds the increments
     into a new snapshot after every that many micro-batches, which keeps
     each batch's store read bounded; use it when this stream is the store's
-    only writer. ``positions`` is explained at ``count_once``. A store that
+    only writer. ``positions`` is explained at ``count_once``, ``records`` at
+    ``log_records``. A store that
     doesn't exist yet starts empty; one that has lost its snapshot fails the batch.
     """
     spark = stream.sparkSession
@@ -318,19 +337,23 @@ def start_word_totals(stream: DataFrame, words_of: WordsOf, store: str, checkpoi
         )
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        occurrences = words_of(count_once(batch, epoch, positions))
-        counts = occurrences.groupBy("word").agg(
+        fresh = count_once(batch, epoch, positions)
+        log_records(fresh, records, epoch)
+        counts = words_of(fresh).groupBy("word").agg(
             F.count(F.lit(1)).alias("count"), F.max("date").alias("date")
-        )
-        if lookup:
-            before = read_store(batch.sparkSession, store, before=(stream_id, epoch))
-            rows = lookup_previous(counts, before)
-        else:
-            rows = counts.withColumn("previous", F.lit(None).cast("bigint"))
-        path = write_epoch(rows.select("word", "count", "date", "previous"), table, epoch)
-        if log.isEnabledFor(logging.INFO):
-            n_rows = batch.sparkSession.read.parquet(path).count()
-            log.info("#rows %d (stream %s, epoch %d)", n_rows, stream_id, epoch)
+        ).persist()
+        try:
+            n_rows = counts.count()
+            if lookup:
+                words = counts.select("word")
+                words = F.broadcast(words) if n_rows <= BROADCAST_ROWS else words
+                rows = lookup_previous(counts, read_store(batch.sparkSession, store, (stream_id, epoch), words))
+            else:
+                rows = counts.withColumn("previous", F.lit(None).cast("bigint"))
+            write_epoch(rows.select("word", "count", "date", "previous"), table, epoch)
+        finally:
+            counts.unpersist()
+        log.info("#rows %d (stream %s, epoch %d)", n_rows, stream_id, epoch)
         if compact_every and (epoch + 1) % compact_every == 0:
             compact_store(batch.sparkSession, store)
         if stop_after is not None and stop_after(batch, epoch):
