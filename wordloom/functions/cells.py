@@ -30,6 +30,11 @@ def int32_be(value: Column | str, short_as: Column | int | None = None) -> Colum
     ).otherwise(fallback)
 
 
+def int64_be(value: Column | str) -> Column:
+    """Read 8 bytes as a big-endian signed integer."""
+    return F.conv(F.hex(as_col(value)), 16, -10).cast("bigint")
+
+
 def int32_be_bytes(count: Column | str) -> Column:
     """Encode a count as 4 big-endian two's-complement bytes.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.cells import int32_be, int32_be_bytes, is_day_text, utf8_bytes
+from wordloom.functions.cells import int32_be, int32_be_bytes, int64_be, is_day_text, utf8_bytes
 from wordloom.functions.text import decode_utf8
 from wordloom.operators.prefix import previous_value
+from wordloom.sources.store import current_cells
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 
@@ -77,3 +78,34 @@ def count_history(cells: DataFrame, chunk_micros: int = 30 * 86_400_000_000) ->
         decode_utf8("row_key").alias("word"), "version", "count", "previous",
         (F.col("count") - F.col("previous")).alias("change"),
     )
+
+
+def repaired_totals(cells: DataFrame) -> DataFrame:
+    """What the store should hold, one row per row key: row_key, count, date, changed.
+
+    The count is the newest cell of 4 or 8 bytes, read at its own length (0 without
+    one); the date the newest cell with a real day, written with or without dashes
+    and given as 'yyyyMMdd'. ``changed`` says that a reader of the newest cells, who
+    takes a count's first 4 bytes and a date as it is, gets something else.
+    """
+    is_count = (F.col("family") == "count") & (F.col("qualifier") == "count")
+    is_date = (F.col("family") == "date") & (F.col("qualifier") == "date")
+    text = F.col("value").cast("string")
+    plain = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.replace(text, F.lit("-"), F.lit(""))).otherwise(text)
+    sound = {
+        "good_count": is_count & F.octet_length("value").isin(4, 8),
+        "good_date": is_date & is_day_text(plain.cast("binary")) & ~plain.startswith("0000"),
+    }
+    newest = [F.max_by("value", F.when(which, F.col("version"))).alias(name) for name, which in sound.items()]
+    rows = current_cells(cells).join(cells.groupBy("row_key").agg(*newest), "row_key")
+    good = F.col("good_date").cast("string")
+    count = F.when(F.octet_length("good_count") == 8, int64_be("good_count")).otherwise(int32_be("good_count"))
+    read = rows.select(
+        "row_key",
+        F.coalesce(count, F.lit(0)).alias("count"),
+        F.replace(good, F.lit("-"), F.lit("")).alias("date"),
+        F.coalesce(int32_be("count_cell", short_as=0), F.lit(0)).alias("old_count"),
+        decode_utf8("date_cell").alias("old_date"),
+    )
+    changed = (F.col("count") != F.col("old_count")) | ~F.col("date").eqNullSafe(F.col("old_date"))
+    return read.select("row_key", "count", "date", changed.alias("changed"))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.user import map_values, with_supplied
 from wordloom.operators.columns import enumerate_fields
 from wordloom.operators.counts import head
 from wordloom.operators.files import file_checks
+from wordloom.session import materialize, run_dir, save_table
 from wordloom.sources.files import file_lines, with_fields
 from wordloom.sources.tables import load_table, spread
 
@@ -118,3 +119,87 @@ def record_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     smallest other path with byte-identical content). A record file that is
     a copy of another would count its records twice."""
     return file_checks(load_table(spark, tables_dir, "record_files"))
+
+
+# Typed records ---------------------------------------------------------------
+
+TYPED_COLUMNS = ("id", "name", "town", "amount", "date", "note")
+
+
+def trimmed_fields(line: str = "line") -> Column:
+    """A record's fields without spaces around them; empty ones at the end are dropped."""
+    fields = F.transform(F.split(line, SEPARATOR, -1), lambda field: F.trim(field))
+    ends = F.transform(fields, lambda field, i: F.when(field != "", i + 1).otherwise(0))
+    return F.slice(fields, F.lit(1), F.array_max(ends))
+
+
+def typed_records(lines: DataFrame) -> DataFrame:
+    """Read every line as a typed record: the other columns, id, name, town, amount,
+    date, note, reason.
+
+    ``reason`` is the first rule that the line breaks, and null for a good record:
+    'blank', 'too_many_fields', 'bad_id' (1 to 18 digits), 'bad_amount' (1 to 16
+    digits, a comma and 2 digits) or 'bad_date' (a real day, yyyy-MM-dd). Missing
+    fields are null, and only the id must be there. A bad record has no values.
+    """
+    keep = [c for c in lines.columns if c != "line"]
+    split = lines.withColumn("fields", trimmed_fields())
+    texts = {name: F.nullif(F.get("fields", F.lit(i)), F.lit("")) for i, name in enumerate(TYPED_COLUMNS)}
+    read = split.select(*lines.columns, F.size("fields").alias("n_fields"), *[text.alias(name) for name, text in texts.items()])
+    fits = lambda name, pattern: F.coalesce(F.col(name).rlike(rf"\A(?:{pattern})\z"), F.lit(False))
+    day = F.expr("try_cast(date AS date)")
+    reason = (
+        F.when(F.col("n_fields") == 0, "blank")
+        .when(F.col("n_fields") > len(TYPED_COLUMNS), "too_many_fields")
+        .when(~fits("id", "[0-9]{1,18}"), "bad_id")
+        .when(F.col("amount").isNotNull() & ~fits("amount", "[0-9]{1,16},[0-9]{2}"), "bad_amount")
+        .when(F.col("date").isNotNull() & ~(fits("date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}") & day.isNotNull()), "bad_date")
+    )
+    values = {
+        "id": F.expr("try_cast(id AS bigint)"),
+        "amount": F.expr("try_cast(replace(amount, ',', '.') AS decimal(18,2))"),
+        "date": day,
+    }
+    good = [F.when(F.col("reason").isNull(), values.get(c, F.col(c))).alias(c) for c in TYPED_COLUMNS]
+    return read.withColumn("reason", reason).select(*keep, *good, "reason")
+
+
+def records_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the record files into a typed table, and what doesn't fit it into a
+    quarantine table with the line and the reason.
+
+    Returns a row per line of both: file_id, line_no, id, name, town, amount, date,
+    note, reason.
+    """
+    files = spread(load_table(spark, tables_dir, "record_files").select("file_id", "content"))
+    lines = file_lines(files, keep=("file_id",))
+    read = materialize(typed_records(lines.withColumn("text", F.col("line"))), "typed_records")
+    good = save_table(read.filter("reason is null").drop("text", "reason"), "records/typed")
+    bad = save_table(read.filter("reason is not null").select("file_id", "line_no", "text", "reason"), "records/quarantine")
+    return good.unionByName(bad.drop("text"), allowMissingColumns=True)
+
+
+def merge_deliveries(records: DataFrame, table: str) -> None:
+    """Put the good records of delivered files into ``table``, a partition for each
+    file. A file that is merged again replaces its own records."""
+    writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("file_id").parquet(table)
+
+
+def newest_records(records: DataFrame) -> DataFrame:
+    """The newest record of each id and how many were delivered. Later files are
+    newer, then larger file ids, then later lines."""
+    newest = F.max(F.struct("modified", "file_id", "line_no", *TYPED_COLUMNS[1:])).alias("newest")
+    found = records.groupBy("id").agg(newest, F.count(F.lit(1)).alias("deliveries"))
+    return found.select("id", *[f"newest.{c}" for c in (*TYPED_COLUMNS[1:], "file_id", "line_no")], "deliveries")
+
+
+def records_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One table with the current record of each id, from all files delivered so far:
+    id, name, town, amount, date, note, file_id, line_no, deliveries."""
+    files = load_table(spark, tables_dir, "record_files")
+    lines = file_lines(spread(files.select("file_id", "modified", "content")), keep=("file_id", "modified"))
+    good = typed_records(lines).filter("reason is null").drop("reason")
+    table = run_dir(spark, "records/delivered")
+    merge_deliveries(good, table)
+    return newest_records(spark.read.schema(good.schema).parquet(table))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.time import batch_start, day_stamp
-from wordloom.operators.cells import bad_cells, count_history, to_cells
+from wordloom.operators.cells import bad_cells, count_history, repaired_totals, to_cells
 from wordloom.operators.counts import count_by, top_k
 from wordloom.operators.prefix import running
 from wordloom.operators.totals import add_counts, lookup_previous as lookup, merge_totals as merge
@@ -210,3 +210,10 @@ def totals_fold_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         (base_total + F.col("added_so_far")).cast("bigint").alias("total"),
         "new_words",
     )
+
+
+def totals_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the store's counts of 8 bytes and dates with dashes, which readers get
+    wrong, and write the result as a new snapshot: row_key, count, date, changed.
+    The old cells stay as they are."""
+    return save_table(repaired_totals(cells(spark, tables_dir)), "totals_repair")

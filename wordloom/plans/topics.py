@@ -36,6 +36,9 @@ from wordloom.sources.tables import load_table
 TOPIC = "spark"
 BATCH_TOP = 50
 KEY_TOP = 10
+TRENDING = 10
+# Seconds of the intervals that trends compare.
+HOUR = 3600
 # The key messages_with_key selects and message_status checks for.
 WATCHED_KEY = "term-00017"
 # Offsets per chunk when scanning a partition in offset order.
@@ -292,3 +295,44 @@ def late_messages(spark: SparkSession, tables_dir: str, chunk: int = OFFSET_CHUN
     )
     behind = F.floor((F.col("max_before_us") - F.col("ts_us")) / F.lit(1000)).cast("bigint")
     return late.select("partition", "offset", "timestamp", behind.alias("behind_ms"))
+
+
+def kafka_key_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the topic's words each message key sends: key, words, share.
+
+    Words are counted per message, so a key that sends most of them costs a row per
+    task. Messages without a key are one row with key null.
+    """
+    sent = topic_messages(spark, tables_dir, ["key", "value"]).select(
+        decode_utf8("key").alias("key"), F.coalesce(F.size(java_split(decode_utf8("value"))), F.lit(0)).alias("n")
+    )
+    per_key = materialize(sent.groupBy("key").agg(F.sum(F.greatest("n", F.lit(0))).alias("words")), "key_words")
+    total = F.coalesce(per_key.select(F.sum("words")).scalar(), F.lit(0))
+    share = F.when(total > 0, F.col("words") / total).otherwise(F.lit(0.0))
+    return per_key.select("key", "words", share.alias("share"))
+
+
+def kafka_trending_words(spark: SparkSession, tables_dir: str, k: int = TRENDING) -> DataFrame:
+    """The words whose share of the traffic rose most in each hour against the hour
+    before: hour_start, rank, word, count, previous, rise.
+
+    Within an hour the rises have a common denominator, the product of both hours'
+    words, so they are compared by their numerators in whole numbers.
+    """
+    lines = topic_messages(spark, tables_dir, ["timestamp", "value"]).select(
+        batch_start("timestamp", HOUR).alias("hour_start"), decode_utf8("value").alias("line")
+    )
+    counts = materialize(count_by(drop_empty(tokenize(lines, keep=("hour_start",))), "hour_start", "word"), "hour_words")
+    totals = counts.groupBy("hour_start").agg(F.sum("count").alias("total"))
+    next_hour = F.timestamp_micros(F.unix_micros("hour_start") + HOUR * 1_000_000)
+    # Two numbers for each hour that has words and a predecessor with words.
+    hours = totals.join(totals.select(next_hour.alias("hour_start"), F.col("total").alias("total_before")), "hour_start")
+    before = counts.select(next_hour.alias("hour_start"), "word", F.col("count").alias("previous"))
+    both = counts.join(F.broadcast(hours), "hour_start").join(before, ["hour_start", "word"], "left")
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    risen = both.withColumn("previous", F.coalesce("previous", F.lit(0))).withColumn(
+        "numerator", exact("count") * exact("total_before") - exact("previous") * exact("total")
+    )
+    top = top_k_per_group(risen.filter("numerator > 0"), k, ["hour_start"], [F.desc("numerator"), F.asc("word")])
+    rise = F.col("count") / F.col("total") - F.col("previous") / F.col("total_before")
+    return top.select("hour_start", "rank", "word", "count", "previous", rise.alias("rise"))

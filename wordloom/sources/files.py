@@ -8,8 +8,8 @@ Two shapes of input are supported.
   cut with Spark expressions, so line numbers within a file are exact and
   the bytes decode the same way on every path.
 * A splittable line scan (``read_text_lines``) for folders of very large
-  files: Spark reads each file in many splits, and line numbers are rebuilt
-  from per-split counts without ever gathering a file in one task.
+  files, with the same lines: Spark reads each file in many splits, and line
+  numbers are rebuilt from per-split counts.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import decode_utf8, java_split, split_lines
+from wordloom.operators.joins import checked_broadcast
+from wordloom.session import materialize
 
 FILE_COLUMNS = ("path", "modified", "content")
 # The fixed schema of Spark's binaryFile source.
@@ -108,31 +110,53 @@ def read_records(spark: SparkSession, path: str, sep: str = ";", glob: str | Non
     return with_fields(read_lines(spark, path, glob), sep)
 
 
+def _with_marks(spark: SparkSession, read, path: str) -> DataFrame:
+    """The files that begin with a byte-order mark: path, alone (no text follows).
+
+    The line reader drops the mark. Cut at LF alone, a file's lines and their endings
+    account for all of its bytes but one at most, so three more are the mark. A file
+    that has three bytes but no lines is the mark alone.
+    """
+    name, size = "_metadata.file_path", "_metadata.file_size"
+    cut = read(spark.read.option("lineSep", "\n")).text(path).select(F.col(name).alias("path"), F.col(size).alias("size"), "value")
+    held = cut.groupBy("path", "size").agg((F.sum(F.octet_length("value")) + F.count("*")).alias("held"))
+    files = read(spark.read.format("binaryFile")).load(path).select(F.col(name).alias("path"), "length")
+    joined = files.join(held, "path", "left")
+    alone = F.col("held").isNull()
+    return joined.filter(F.when(alone, F.col("length") == 3).otherwise(F.col("size") - F.col("held") >= 2)).select(
+        "path", alone.alias("alone")
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Read a folder of text files as lines: path, line_no, line.
 
-    Unlike ``file_lines`` this never holds a whole file in one row: Spark
-    splits large files across tasks. Each split's lines are numbered with a
-    window over that split only (bounded by the split size), and the offsets
-    of earlier splits of the same file are added from a small per-split
-    count. Line breaking follows Hadoop's line reader (LF, CR LF or CR).
+    The lines are those of ``file_lines``, but no file is ever held whole: Spark cuts
+    large files into splits and joins lines and characters across the cuts. Lines
+    are stored once with their place in their split. The lines of earlier splits of
+    the same file are then added from a table of one row per split, so no text moves
+    between tasks. Only the text between two LF characters must fit into a row.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(path).select(
+
+    def read(reader):
+        reader = reader.option("recursiveFileLookup", "true")
+        return reader.option("pathGlobFilter", glob) if glob else reader
+
+    raw = materialize(read(spark.read).text(path).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.make_valid_utf8(F.col("value")).alias("line"),
-    )
-    split_counts = raw.groupBy("path", "block").agg(F.count("*").alias("_n"))
+        F.monotonically_increasing_id().alias("seq"),
+        F.make_valid_utf8("value").alias("line"),
+    ), "text_lines")
+    # A split is read by one task, in order and without others between its lines.
+    splits = raw.groupBy("path", "block").agg(F.min("seq").alias("first"), F.count("*").alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = split_counts.select(
-        "path", "block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
-    )
-    in_split = Window.partitionBy("path", "block").orderBy("_seq")
-    numbered = raw.withColumn("_i", F.row_number().over(in_split))
-    return numbered.join(offsets, ["path", "block"]).select(
-        "path", (F.col("_offset") + F.col("_i")).cast("bigint").alias("line_no"), "line"
-    )
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    marks = _with_marks(spark, read, path)
+    marked = marks.filter("not alone").select("path", F.lit("\ufeff").alias("mark"))
+    places = splits.select("path", "block", (before + 1 - F.col("first")).alias("shift")).join(marked, "path", "left")
+    line_no = F.col("seq") + F.col("shift")
+    line = F.when(line_no == 1, F.concat(F.coalesce("mark", F.lit("")), "line")).otherwise(F.col("line"))
+    lines = raw.join(checked_broadcast(places), ["path", "block"]).select("path", line_no.alias("line_no"), line.alias("line"))
+    alone = marks.filter("alone").select("path", F.lit(1).cast("long").alias("line_no"), F.lit("\ufeff").alias("line"))
+    return lines.union(alone)
