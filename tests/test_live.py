@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 from collections import Counter
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from wordloom import __main__
+from wordloom.plans import store, streams
 from wordloom.plans.streams import live_jobs_run
 from wordloom.sources.tables import load_table
-from wordloom.streaming.jobs import read_store
+from wordloom.streaming.jobs import init_store, read_store
 from wordloom.streaming.live import JOBS, job_report, job_result, seed_store, start_job
 from wordloom.streaming.sinks import run_to_end
 
@@ -93,3 +95,41 @@ def test_jobs_start_from_the_command_line(spark, data_root, scratch, capsys, cap
         assert "#rows" in caplog.text
     assert read_store(spark, f"{scratch}/topic_running_totals/store").count() > 50
 
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_compacted_totals_equal_the_merged_ones(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    assert sorted(streams.totals_compaction(spark, tables).collect()) == sorted(store.final_totals(spark, tables).collect())
+
+
+def test_one_store_for_all_sources_goes_on(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.01")
+    lines, messages, keys = landed(spark, tables)
+    days = {}
+    for at, line in lines + messages:
+        for word in filter(None, (line or "").split(" ")):
+            days.setdefault(word, []).append(at)
+    for r in load_table(spark, tables, "corpus_files").withColumn("at", F.unix_micros("modified")).collect():
+        for line in plain.lines(plain.decode(bytes(r.content))):
+            for word in filter(None, line.split(" ")):
+                days.setdefault(word, []).append(r.at)
+    stored = {r.word: (r["count"], r.date) for r in store.totals(spark, tables).collect()}
+    day = lambda at: f"{dt.datetime.fromtimestamp(at / 1e6, dt.timezone.utc):%Y%m%d}"
+    want = stored | {w: (stored.get(w, (0, None))[0] + len(at), day(max(at))) for w, at in days.items()}
+    init_store(f"{scratch}/store", store.totals(spark, tables))
+    for _ in range(2):
+        streams.run_all_sources(spark, tables, f"{scratch}/store", f"{scratch}/checkpoints")
+        assert {r.word: (r["count"], r.date) for r in read_store(spark, f"{scratch}/store").collect()} == want
+
+
+def test_socket_report_logs_each_batch(spark, data_root, caplog):
+    tables = os.path.join(data_root, "sf0.01")
+    counts = {}
+    for (at, word), n in counted(landed(spark, tables)[0]).items():
+        counts.setdefault(at, []).append((-n, word.encode()))
+    want = {(at, i, f"{w.decode()} => {-n}") for at, found in counts.items() for i, (n, w) in enumerate(sorted(found)[:10], 1)}
+    with caplog.at_level(logging.INFO, "wordloom.streaming"):
+        report = streams.socket_batch_top_words_report(spark, tables).withColumn("batch_start", F.unix_micros("batch_start"))
+    assert {tuple(r) for r in report.collect()} == want
+    assert len([r for r in caplog.messages if " => " in r]) == len(want)

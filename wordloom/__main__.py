@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from wordloom.streaming import live
 
-PLANS = ("approx", "corpus", "records", "sockets", "store", "streams", "topics")
+PLANS = ("approx", "corpus", "records", "sockets", "store", "streams", "topics", "vocabulary")
 
 
 def resolve(job: str):
