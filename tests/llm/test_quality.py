@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from wordloom.llm.quality import clean_documents
 
@@ -54,5 +55,17 @@ def test_lines_are_removed_and_documents_rejected(spark):
     assert not got[4].kept
 
 
+def test_long_runs_of_marks_cost_no_more_than_letters(spark):
+    def seconds(text):
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        began = time.monotonic()
+        clean_documents(docs).collect()
+        return time.monotonic() - began
+
+    letters = min(seconds("a" * 300_000 + " x.") for _ in range(2))
+    for run in ("=", "!", "#!", "."):
+        assert seconds(run * (300_000 // len(run)) + "x.") < 5 * letters + 5
+
+
 def test_empty_table(spark):
     assert clean_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -77,8 +77,9 @@ class LanguageFilter:
         filters, fill = [], []
         for start in range(0, len(languages), SLOT_BITS):
             group = languages[start : start + SLOT_BITS]
-            total = sum(len(grams[language]) for language in group)
-            slots = np.zeros(1 << max(10, (SLOTS_PER_GRAM * total).bit_length()), np.uint64)
+            # Each language has its own bits, so its filter is as full as its own n-grams make it.
+            largest = max(len(grams[language]) for language in group)
+            slots = np.zeros(1 << max(10, (SLOTS_PER_GRAM * largest).bit_length()), np.uint64)
             for bit, language in enumerate(group):
                 for at in _places(grams[language], len(slots)):
                     slots[at] |= np.uint64(1 << bit)

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -146,6 +147,13 @@ class PieceTransducer:
         return b"".join(map(self.output.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def worker_transducer(content: bytes) -> PieceTransducer:
+    """The compiled model, which a Python worker keeps from one task to the next with
+    all that it remembers."""
+    return PieceTransducer(content)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encode every text of ``docs`` (``doc_id``, ``text``; other columns are
     ignored) and decode it again. ``tokenizer`` is the path of the model.
@@ -160,7 +168,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceTransducer(shared.value)
+        model = worker_transducer(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)

@@ -18,8 +18,10 @@ SYMBOLS = "#*$%&|<>"
 
 # A line of prose ends its sentence, perhaps inside quotes or brackets.
 SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*[\x20\x09-\x0D]*$"
-# Marks that decorate words instead of ending sentences: "token###", "NOW!!".
-DECORATED_WORD = r"(?:[#*$%&<>|~^=_]+|[!?]{2,})(?:[\x20\x09-\x0D]|$)"
+# Marks that decorate words instead of ending sentences: "token###", "NOW!!". A match
+# begins only where a run of marks does and never gives any back, so long runs cost
+# no more than letters.
+DECORATED_WORD = r"(?:(?<![#*$%&<>|~^=_])[#*$%&<>|~^=_]++|(?<![!?])[!?]{2,}+)(?:[\x20\x09-\x0D]|$)"
 # What stands between the entries of menus and breadcrumb trails.
 MENU_MARK = r"(?:^|[\x20\x09])[|>»›•·/](?=[\x20\x09]|$)"
 # Phrases of page furniture and legal notices.

@@ -22,15 +22,23 @@ TOKENIZER = "piece_bpe_32k.model"
 # Pre-tokens in the broadcast table, a few MB at most, and those the sketch tracks.
 FREQUENT = 50_000
 TRACKED = 200_000
+# Groups of tasks whose sketches are merged on their own.
+GROUPS = 200
 TOKEN_LIMIT = 4096
 
 
 def frequent_words(docs: DataFrame, size: int = FREQUENT) -> list[str]:
     """About the ``size`` most frequent words between spaces, over all texts.
-    A task sends its sketch and no words."""
+    A task sends its sketch and no words. Sketches are merged in groups first, so
+    that no task gets those of all others."""
     spaced = docs.select(F.explode(F.split("text", " ")).alias("word")).filter(F.length("word").between(1, LONGEST_CACHED))
-    top = spaced.agg(F.expr(f"approx_top_k(word, {size}, {max(TRACKED, size)})").alias("top")).first()
-    return [entry["item"] for entry in top["top"] or ()]
+    tracked = max(TRACKED, size)
+    groups = spaced.groupBy(F.pmod(F.spark_partition_id(), F.lit(GROUPS)).alias("group"))
+    sketches = groups.agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
+    # Grouped, so that an empty table gives no row instead of an empty merge.
+    merged = sketches.groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {size})").alias("top")).first()
+    return [entry["item"] for entry in top["top"] or ()] if top else []
 
 
 class Lengths:
