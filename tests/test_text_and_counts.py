@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
 from wordloom.functions.cells import int32_be, int32_be_bytes, is_day_text
 from wordloom.functions.text import decode_utf8, format_pair, java_split, prefix, split_lines
-from wordloom.functions.time import batch_start, day_stamp
+from wordloom.functions.time import batch_start, date_stamp, day_stamp
 from wordloom.operators.columns import enumerate_fields, join_ordered, where_equals
 from wordloom.operators.counts import count_by, top_k, top_k_per_group
 from wordloom.operators.tokens import drop_empty, tokenize
@@ -253,3 +254,14 @@ def test_lines_and_words_match_plain_python_on_random_files(spark):
         assert got == sorted(want)
 
     check()
+
+
+def test_a_day_is_stamped_as_text(spark):
+    days = ["20240307", "2024-03-07", dt.date(2024, 3, 7)]
+    row = spark.range(1).select(*[date_stamp(day).alias(str(i)) for i, day in enumerate(days)], date_stamp().alias("today")).first()
+    assert row[:3] == ("20240307",) * 3 and len(row.today) == 8
+
+
+def test_separators_are_single_characters():
+    with pytest.raises(ValueError):
+        java_split("line", "::")

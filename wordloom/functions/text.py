@@ -41,33 +41,24 @@ def split_lines(text: Column | str) -> Column:
     ).otherwise(parts)
 
 
-def _split_pattern(sep: str) -> str:
-    if len(sep) == 1:
-        return sep if sep.isalnum() else "\\" + sep
-    return "\\Q" + sep + "\\E"
-
-
 def java_split(col: Column | str, sep: str = " ") -> Column:
-    """Split a string on a literal separator the way ``String.split`` does.
+    """Split a string on one literal character the way ``String.split`` does.
 
     Every separator splits, so runs of it give empty strings and a leading
     one gives a leading ''. Trailing empty strings are dropped: a string made
     only of separators gives [] while '' gives ['']. Null gives null.
     """
+    if len(sep) != 1:
+        raise ValueError(f"a separator is one character: {sep!r}")
     c = as_col(col)
     trimmed = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, _split_pattern(sep), -1))
+        .otherwise(F.split(trimmed, sep if sep.isalnum() else "\\" + sep, -1))
     )
 
 
-def split_fields(col: Column | str, sep: str = ";") -> Column:
-    """A record's fields: the line split on ``sep`` as ``String.split`` does."""
-    return java_split(col, sep)
-
-
 def prefix(col: Column | str, text: str) -> Column:
     """Put a fixed label right before a value, adding nothing between."""
     return F.concat(F.lit(text), as_col(col))

@@ -21,11 +21,6 @@ def count_by(df: DataFrame, *keys: str, out: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def total_words(tokens: DataFrame, out: str = "n_words") -> DataFrame:
-    """All tokens with repeats, empty ones included, as one row."""
-    return tokens.agg(F.count(F.lit(1)).alias(out))
-
-
 def _order(order_by: Sequence[Column | str] | None) -> list[Column]:
     if order_by is None:
         return [F.desc("count"), F.asc("word")]

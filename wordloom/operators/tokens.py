@@ -31,8 +31,3 @@ def tokenize(df: DataFrame, col: str = "line", sep: str = " ", keep: Sequence[st
 def drop_empty(df: DataFrame, col: str = "word") -> DataFrame:
     """Drop null and '' words; whitespace such as a tab or CR stays a word."""
     return df.filter(F.col(col) != "")
-
-
-def word_count_expr(col: str = "line", sep: str = " "):
-    """Number of words of a line, empty words included (0 for null)."""
-    return F.coalesce(F.size(java_split(col, sep)), F.lit(0)).cast("bigint")

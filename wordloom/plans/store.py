@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.time import batch_start, day_stamp
+from wordloom.functions.time import batch_start, date_stamp, day_stamp
 from wordloom.operators.cells import bad_cells, count_history, repaired_totals, to_cells
 from wordloom.operators.counts import count_by, top_k
 from wordloom.operators.prefix import running
@@ -97,7 +97,7 @@ def merge_totals(spark: SparkSession, tables_dir: str, as_of: str = MERGE_DAY) -
     """All of topic 'spark' merged into the store as one batch dated ``as_of``,
     written as the store's new snapshot, which is returned."""
     per_word = count_by(batch_words(spark, tables_dir, nonempty=True), "word")
-    merged = merge(totals(spark, tables_dir), per_word, as_of=F.lit(as_of))
+    merged = merge(totals(spark, tables_dir), per_word, as_of=date_stamp(as_of))
     return save_table(merged, "merge_totals/snapshot")
 
 
