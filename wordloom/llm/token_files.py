@@ -51,14 +51,14 @@ def _encode_texts(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Da
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
-                ids = [np.append(encoder.ids(t.as_py() or ""), np.uint32(end_id)).view(np.int32) for t in rows.column("text")]
+                ids = [np.append(encoder.ids(t.as_py() or ""), np.uint32(end_id)) for t in rows.column("text")]
                 ends = at + np.cumsum([len(i) for i in ids])
                 starts, at = np.append(at, ends[:-1]), int(ends[-1])
                 place = [pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64())]
-                arrays = [*place, rows.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))]
+                arrays = [*place, rows.column("doc_id"), pa.array([i.tobytes() for i in ids], pa.binary())]
                 yield pa.RecordBatch.from_arrays(arrays, names=["part", "start", "doc_id", "ids"])
 
-    schema = "part int, start long, doc_id long, ids array<int>"
+    schema = "part int, start long, doc_id long, ids binary"
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
@@ -70,7 +70,7 @@ def _count_ids(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(batch.column("ids").flatten().to_numpy())
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.uint32))
             longer, shorter = (found, counts) if len(found) > len(counts) else (counts, found)
             longer[: len(shorter)] += shorter
             counts = longer
@@ -128,7 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                 if not texts:
                     place = (part, start)
                 doc_ids.append(doc_id)
-                texts.append(ids.values.to_numpy().view(np.uint32))
+                texts.append(np.frombuffer(ids.as_buffer(), np.uint32))
                 held += len(texts[-1])
         if texts:
             yield block()
@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     ids = [(int(i), int(frequencies[i])) for i in np.flatnonzero(frequencies)]
     spark.createDataFrame(ids, "id long, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
-    parts = encoded.groupBy("part").agg(F.max(F.col("start") + F.size("ids")).alias("n"))
+    parts = encoded.groupBy("part").agg(F.max(F.col("start") + F.octet_length("ids") / 4).cast("long").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts.select("part", F.coalesce(before, F.lit(0)).alias("first")).write.parquet(f"{path}/parts")
 
