@@ -38,10 +38,12 @@ def read_tokenizer(path: str) -> tuple[str, bytes]:
         return path.rpartition(".")[2], file.read()
 
 
-# A lone mark between a letter and white space, a pre-token of its own.
-_MARK = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
 _CAPITALS = bytes(range(65, 91))
-_LOWER = bytes.maketrans(_CAPITALS, _CAPITALS.lower())
+_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+# Capitals become small letters, and line ends spaces.
+_LOWER = bytes.maketrans(_CAPITALS + b"\n", _CAPITALS.lower() + b" ")
+# What a byte is: 1 for a small letter, 2 for a mark, 0 for anything else.
+_KINDS = bytes(1 if 97 <= byte <= 122 else 2 * (byte in _MARKS) for byte in range(256))
 
 
 class PieceEncoder:
@@ -68,28 +70,34 @@ class PieceEncoder:
 
 
 class WordEncoder:
-    """A model of the tokenizers library. Where white space only separates
-    words, a text can be cut at its spaces and line ends, and before a full stop or
-    comma that ends a word."""
+    """A model of the tokenizers library. Where white space only separates words and
+    letters never share a token with marks after them, a text can be cut at its
+    spaces and line ends, and between a letter and a mark."""
 
     def __init__(self, content: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_str(content.decode())
         self.model.no_truncation()
         self.model.no_padding()
-        apart = [i for text in ("a", "b", ".", "c", ",") for i in self.model.encode(text, add_special_tokens=False).ids]
-        self.cuts = self.model.encode(" a b.\n\nc, ", add_special_tokens=False).ids == apart
-        capitals = [self.model.encode(t, add_special_tokens=False).ids for t in (_CAPITALS.decode(), _CAPITALS.lower().decode())]
-        self.caseless = capitals[0] == capitals[1]
-        # Special strings are found as they are written.
-        self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
+        ids = lambda text: self.model.encode(text, add_special_tokens=False).ids
+        marked = [f"s{mark}{after}" for mark in _MARKS.decode() for after in ("", "s", "##", "'s")]
+        apart = all(ids(text) == ids("s") + ids(text[1:]) for text in marked)
+        caseless = ids(_CAPITALS.decode()) == ids(_CAPITALS.lower().decode())
+        self.cuts = apart and caseless and ids(" a b.\n\nc, ") == [i for part in "ab.c," for i in ids(part)]
+        # Special strings are found as they are written, so texts with one are cut at spaces only.
+        self.special = [token.content.lower().encode() for token in self.model.get_added_tokens_decoder().values()]
 
     def split(self, text: str) -> list[str]:
-        if self.caseless:
-            lower = text.encode().translate(_LOWER).decode()
-            if not any(map(lower.__contains__, self.special)):
-                text = lower
-        return _MARK.sub(r" \1", text).replace("\n", " ").split(" ") if self.cuts else [text]
+        if not self.cuts:
+            return [text]
+        plain = text.encode().translate(_LOWER)
+        if any(map(plain.__contains__, self.special)):
+            return text.split(" ")
+        kinds = np.frombuffer(plain.translate(_KINDS), np.uint8)
+        ends = np.flatnonzero(kinds[:-1] & (kinds[1:] >> 1)) + 1
+        if len(ends):
+            plain = np.insert(np.frombuffer(plain, np.uint8), ends, 32).tobytes()
+        return plain.decode().split(" ")
 
     def encode(self, texts: list[str]) -> Iterable[list[int]]:
         return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -109,18 +117,17 @@ class CachedEncoder:
 
     def ids(self, text: str) -> np.ndarray:
         parts = self.encoder.split(text)
-        missing = list(set(parts).difference(self.known))
-        if len(self.known) + len(missing) > CACHED:
-            self.known = dict(islice(self.known.items(), CACHED // 2, None))
-            missing = list(set(parts).difference(self.known))
-        known = self.known
-        for part, ids in zip(missing, self.encoder.encode(missing)):
-            known[part] = np.array(ids, np.uint32).tobytes()
-        found = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.uint32)
-        for part in missing:
-            if len(part) > LONGEST_CACHED:
-                del known[part]
-        return found
+        found = list(map(self.known.get, parts))
+        unknown = [i for i, ids in enumerate(found) if ids is None] if None in found else []
+        if unknown:
+            missing = list({parts[i] for i in unknown})
+            encoded = dict(zip(missing, (np.array(ids, np.uint32).tobytes() for ids in self.encoder.encode(missing))))
+            for i in unknown:
+                found[i] = encoded[parts[i]]
+            if len(self.known) + len(encoded) > CACHED:
+                self.known = dict(islice(self.known.items(), CACHED // 2, None))
+            self.known.update((part, ids) for part, ids in encoded.items() if len(part) <= LONGEST_CACHED)
+        return np.frombuffer(b"".join(found), np.uint32)
 
 
 @lru_cache(maxsize=1)
