@@ -76,3 +76,55 @@ def test_ties_at_the_cut_go_by_word(spark):
     rows = [(1, "d", same), (1, "c", 2 * math.log(4)), (1, "b", same * (1 + 1e-12)), (1, "z", 9.0), (1, "a", 1.0), (2, "x", 0.5)]
     top = vocabulary.top_scored(spark.createDataFrame(rows, "file_id int, word string, score double"), 3, "file_id")
     assert sorted((r.file_id, r.rank, r.word) for r in top.collect()) == [(1, 1, "z"), (1, 2, "b"), (1, 3, "c"), (2, 1, "x")]
+
+
+def edits(word: str, letters: set[str]) -> set[str]:
+    cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+    found = {a + c + b for a, b in cuts for c in letters} | {a + b[1:] for a, b in cuts if b}
+    found |= {a + c + b[1:] for a, b in cuts if b for c in letters} | {a + b[1] + b[0] + b[2:] for a, b in cuts if b[1:]}
+    return found - {word}
+
+
+def base_counts(files) -> Counter:
+    counts = Counter(vocabulary.base_form(w) for lines in files.values() for line in lines for w in line)
+    del counts[""]
+    return counts
+
+
+def test_word_corrections(spark, corpus):
+    tables, files = corpus
+    counts = base_counts(files)
+    letters = {c for word in counts for c in word}
+    want = set()
+    for word, n in counts.items():
+        near = [w for w in edits(word, letters) if counts.get(w, 0) >= 20 * n] if len(word) >= 5 else []
+        if near:
+            best = min(near, key=lambda w: (-counts[w], w.encode()))
+            want.add((word, n, best, counts[best]))
+    got = [tuple(r) for r in vocabulary.corpus_word_corrections(spark, tables).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_each_edit_corrects(spark):
+    # Made-up misspellings; the last two are two edits away.
+    rows = [("letter", 100), ("lettter", 1), ("leter", 1), ("lettar", 1), ("lettre", 5), ("eltter", 6), ("tetler", 1), ("leters", 1)]
+    found = vocabulary.corrections(spark.createDataFrame(rows, "word string, count bigint")).collect()
+    assert {r.word for r in found} == {"lettter", "leter", "lettar", "lettre"}
+
+
+def test_search_index(spark, corpus):
+    tables, files = corpus
+    want = {}
+    for (file_id, path), lines in files.items():
+        for i, line in enumerate(lines, 1):
+            for term in filter(None, map(vocabulary.base_form, line)):
+                want.setdefault((term, file_id, path), []).append(i)
+    index = vocabulary.corpus_search_index(spark, tables)
+    got = {(r.term, r.file_id, r.path): (r["count"], r.lines) for r in index.collect()}
+    assert got == {key: (len(at), sorted(set(at))) for key, at in want.items()}
+    term = next(t for t, _, _ in want if "é" in t)
+    spelled = f"«{unicodedata.normalize('NFD', term).upper()}»"
+    found = vocabulary.look_up(index, spelled)
+    assert {r.file_id for r in found.collect()} == {f for t, f, _ in want if t == term}
+    assert "EqualTo(term," in found._jdf.queryExecution().toString()
+    assert vocabulary.look_up(index, "--").count() == 0

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import decode_utf8, format_pair, java_split, split_lines
+from wordloom.functions.text import LINE_ENDING, decode_utf8, format_pair, is_utf8, java_split, split_lines
 from wordloom.operators.counts import count_by, top_k, top_k_per_group
 from wordloom.operators.files import file_checks
 from wordloom.operators.tokens import drop_empty, tokenize
+from wordloom.session import save_table
 from wordloom.sources.files import file_lines
 from wordloom.sources.tables import load_table, spread
 
@@ -173,3 +174,31 @@ def corpus_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     content.
     """
     return file_checks(corpus_files(spark, tables_dir))
+
+
+def clean_text(content: Column) -> Column:
+    """A file's bytes as clean text: without byte-order marks at its start, read as
+    Latin-1 unless all of it is UTF-8, and with every line ending as LF."""
+    marks = "^\ufeff++"
+    latin_marks = "^(?:\u00ef\u00bb\u00bf)++"
+    text = F.when(is_utf8(content), F.regexp_replace(content.cast("string"), marks, "")).otherwise(
+        F.regexp_replace(F.decode(content, "ISO-8859-1"), latin_marks, "")
+    )
+    return F.regexp_replace(text, LINE_ENDING, "\n")
+
+
+def corpus_clean_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new clean copy of the corpus, ready to count: file_id, path, encoding
+    ('utf-8' or 'latin-1'), copies (files with the same clean text) and text.
+
+    The file with the smallest path stands for all copies. Tasks bring their own
+    copies together by digest first, so a text crosses the network once per task.
+    """
+    files = spread(corpus_files(spark, tables_dir).select("file_id", "path", "content"))
+    encoding = F.when(is_utf8("content"), "utf-8").otherwise("latin-1")
+    cleaned = files.select("path", "file_id", encoding.alias("encoding"), clean_text(F.col("content")).alias("text"))
+    first = F.min(F.struct("path", "file_id", "encoding", "text")).alias("first")
+    distinct = cleaned.groupBy(F.sha2("text", 256).alias("digest")).agg(F.count(F.lit(1)).alias("copies"), first)
+    return save_table(
+        distinct.select("first.file_id", "first.path", "first.encoding", "copies", "first.text"), "clean_corpus"
+    )

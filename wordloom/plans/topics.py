@@ -34,11 +34,14 @@ from wordloom.sources.messages import (
 from wordloom.sources.tables import load_table
 
 TOPIC = "spark"
+AUDIT_TOPIC = "spark-audit"
 BATCH_TOP = 50
 KEY_TOP = 10
 TRENDING = 10
 # Seconds of the intervals that trends compare.
 HOUR = 3600
+# A note on who uses a terminal, as a whole value.
+LOGIN_NOTE = r"\Auser=([^ ]+) action=(login|logout) term=([^ ]+)\z"
 # The key messages_with_key selects and message_status checks for.
 WATCHED_KEY = "term-00017"
 # Offsets per chunk when scanning a partition in offset order.
@@ -336,3 +339,40 @@ def kafka_trending_words(spark: SparkSession, tables_dir: str, k: int = TRENDING
     top = top_k_per_group(risen.filter("numerator > 0"), k, ["hour_start"], [F.desc("numerator"), F.asc("word")])
     rise = F.col("count") / F.col("total") - F.col("previous") / F.col("total_before")
     return top.select("hour_start", "rank", "word", "count", "previous", rise.alias("rise"))
+
+
+def operator_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words sent by each operator: operator, terminals, messages, words.
+
+    A message belongs to whoever was logged in at its terminal, its key, by the latest
+    note on the audit topic. Messages without a key, or from a terminal where nobody
+    was logged in, share the row with operator null.
+
+    Messages are first summed per terminal and time. Notes and sums are then scanned
+    in hours, so a busy terminal isn't sorted whole.
+    """
+    line = decode_utf8("value")
+    sent = topic_messages(spark, tables_dir, ["key", "value", "timestamp"]).select(
+        decode_utf8("key").alias("key"), F.unix_micros("timestamp").alias("at"),
+        F.coalesce(F.size(F.array_remove(F.split(line, " "), "")), F.lit(0)).alias("n"),
+    )
+    # At the same time, notes come before messages.
+    sums = sent.groupBy("key", "at").agg(F.count(F.lit(1)).alias("messages"), F.sum(F.greatest("n", F.lit(0))).alias("words"))
+    part = lambda i: F.regexp_extract(line, LOGIN_NOTE, i)
+    notes = topic_messages(spark, tables_dir, ["value", "timestamp"], AUDIT_TOPIC, where=line.rlike(LOGIN_NOTE)).select(
+        part(3).alias("key"), F.unix_micros("timestamp").alias("at"), "partition", "offset",
+        F.when(part(2) == "login", part(1)).alias("operator"),
+    )
+    note = F.struct("at", "partition", "offset", "operator")
+    moments = notes.select("key", F.struct("at", F.lit(0).alias("sent")).alias("moment"), note.alias("note")).unionByName(
+        sums.filter("key is not null").select("key", F.struct("at", F.lit(1).alias("sent")).alias("moment"), "messages", "words"),
+        allowMissingColumns=True,
+    )
+    hour = F.floor(F.col("moment.at") / (HOUR * 1_000_000))
+    known = running(moments, ["key"], "moment", "note", "latest", hour, how="max").filter("messages is not null")
+    keyless = sums.filter("key is null").select(F.lit(None).cast("string").alias("operator"), "key", "messages", "words")
+    per_terminal = known.select(F.col("latest.operator").alias("operator"), "key", "messages", "words").unionByName(keyless)
+    per_terminal = per_terminal.groupBy("operator", "key").agg(F.sum("messages").alias("messages"), F.sum("words").alias("words"))
+    return per_terminal.groupBy("operator").agg(
+        F.count("key").alias("terminals"), F.sum("messages").alias("messages"), F.sum("words").alias("words")
+    )

@@ -1,29 +1,36 @@
-"""Jobs on the corpus vocabulary: spellings of one word, neighbouring words, and the
-words that characterise a file. Empty words are no words here."""
+"""Jobs on the corpus vocabulary: spellings and corrections of a word, neighbouring
+words, the words that characterise a file, and a search index. Empty words are no
+words here."""
 
 from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wordloom.functions.text import java_split
 from wordloom.operators.counts import count_by, top_k_per_group
 from wordloom.operators.joins import checked_broadcast
 from wordloom.operators.tokens import drop_empty, tokenize
 from wordloom.plans.corpus import corpus_files, corpus_lines, nonempty_word_counts
-from wordloom.session import materialize
+from wordloom.session import materialize, save_table
 from wordloom.sources.files import file_lines
 from wordloom.sources.tables import spread
 
 KEYWORDS = 10
 # Scores that differ by less than this share are equal.
 SAME_SCORE = 1e-9
+# A correction is a word this many times as frequent; shorter words have too many neighbours.
+MORE_FREQUENT = 20
+SHORTEST_TYPO = 5
 
 
+@lru_cache(maxsize=100_000)
 def base_form(word: str) -> str:
     """A word without case, attached punctuation and accent encoding: composed,
     stripped of what isn't a letter, mark or number at its ends, and case-folded."""
@@ -36,15 +43,16 @@ def base_form(word: str) -> str:
     return unicodedata.normalize("NFC", word[start:end].casefold())
 
 
-def with_base_forms(counts: DataFrame) -> DataFrame:
-    """Add ``base`` to distinct words with their counts: word, count, base."""
+def with_base_forms(words: DataFrame) -> DataFrame:
+    """Add ``base``, the base form of the column ``word``. Meant for words that were
+    counted before, so that few of them reach Python."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bases = pa.array(map(base_form, batch.column("word").to_pylist()), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, bases], names=["word", "count", "base"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, bases], names=[*batch.schema.names, "base"])
 
-    return counts.select("word", "count").mapInArrow(fold, "word string, count bigint, base string")
+    return words.mapInArrow(fold, StructType([*words.schema.fields, StructField("base", StringType())]))
 
 
 def corpus_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,3 +133,70 @@ def corpus_file_keywords(spark: SparkSession, tables_dir: str, k: int = KEYWORDS
     return top.join(files.select("file_id", "path"), "file_id").select(
         "file_id", "path", "rank", "word", "count", "files", "score"
     )
+
+
+def corpus_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new search index of the corpus: term, file_id, path, count (occurrences in the
+    file) and lines (the numbers of the lines that hold it, ascending).
+
+    Terms are base forms, so a word is found whatever its case, attached punctuation
+    or accent encoding. The index is written in the order of its terms, which lets
+    ``look_up`` skip the parts that can't hold a term.
+    """
+    files = spread(corpus_files(spark, tables_dir).select("file_id", "path", "content"))
+    keys = ["file_id", "path"]
+    words = drop_empty(tokenize(file_lines(files, keep=keys), keep=(*keys, "line_no")))
+    held = words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"), F.collect_set("line_no").alias("lines"))
+    terms = with_base_forms(held).filter("base <> ''").groupBy(F.col("base").alias("term"), *keys).agg(
+        F.sum("count").alias("count"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines")
+    )
+    # The file is part of the order, so that a term of very many files is spread too.
+    ordered = terms.repartitionByRange("term", "file_id").sortWithinPartitions("term", "file_id")
+    return save_table(ordered, "search_index")
+
+
+def look_up(index: DataFrame, word: str) -> DataFrame:
+    """The rows of a search index for a word in any spelling. A word without letters,
+    marks or numbers has none."""
+    return index.filter(F.col("term") == base_form(word))
+
+
+def _shortened(word: Column) -> Column:
+    """A word as it is, and without each of its characters: rest, at, gone."""
+    without = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.struct(
+        F.concat(F.substr(word, F.lit(1), i - 1), F.substr(word, i + 1)).alias("rest"),
+        i.alias("at"),
+        F.substr(word, i, F.lit(1)).alias("gone"),
+    ))
+    whole = F.struct(word.alias("rest"), F.lit(0).alias("at"), F.lit("").alias("gone"))
+    return F.concat(F.array(whole), without)
+
+
+def corrections(counts: DataFrame) -> DataFrame:
+    """Likely typos among distinct words (``word``, ``count``), each with the most
+    frequent word that one edit makes of it: word, count, correction, correction_count.
+
+    An edit inserts, deletes or replaces a character or swaps two neighbours. Words one
+    edit apart become equal when each loses at most one character, so they meet in
+    a join on what is left. Few words share such a rest, however large the corpus is.
+    """
+    typos = counts.filter(F.length("word") >= SHORTEST_TYPO).select("word", "count", F.inline(_shortened(F.col("word"))))
+    frequent = counts.filter(F.col("count") >= MORE_FREQUENT).select(
+        F.col("word").alias("correction"), F.col("count").alias("correction_count"), F.inline(_shortened(F.col("word"))).alias("rest", "to", "new")
+    )
+    one_lost = (F.col("at") == 0) | (F.col("to") == 0)
+    swapped = (F.abs(F.col("at") - F.col("to")) == 1) & (F.col("gone") == F.col("new"))
+    one_edit = one_lost | (F.col("at") == F.col("to")) | swapped
+    near = typos.join(frequent, "rest").filter((F.col("correction_count") >= MORE_FREQUENT * F.col("count")) & one_edit)
+    best = F.min(F.struct((-F.col("correction_count")).alias("less"), "correction"))
+    return near.groupBy("word", "count").agg(best.alias("best")).select(
+        "word", "count", F.col("best.correction").alias("correction"), (-F.col("best.less")).alias("correction_count")
+    )
+
+
+def corpus_word_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely typos and damaged characters of the corpus, by base form, with the far
+    more frequent word that each is one letter away from."""
+    folded = with_base_forms(nonempty_word_counts(spark, tables_dir)).filter("base <> ''")
+    counts = folded.groupBy(F.col("base").alias("word")).agg(F.sum("count").alias("count"))
+    return corrections(materialize(counts, "base_forms"))
