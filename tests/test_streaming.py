@@ -13,6 +13,7 @@ from wordloom.functions.time import day_stamp
 from wordloom.plans import store as store_plans
 from wordloom.plans import streams
 from wordloom.sources.files import file_stream
+from wordloom.streaming import jobs
 from wordloom.streaming.jobs import (
     INCREMENT_SCHEMA,
     file_words,
@@ -408,3 +409,18 @@ def test_a_lookup_picks_its_words_before_any_shuffle(spark, scratch):
     plan = found._jdf.queryExecution().sparkPlan().toString()
     picked = [line for line in plan.splitlines() if "LeftSemi" in line]
     assert len(picked) >= 2 and all("BroadcastHashJoin" in line for line in picked)
+
+
+def test_a_file_that_one_task_reads_is_counted_without_a_shuffle(spark, scratch, monkeypatch):
+    write_batches(f"{scratch}/in")
+    plans = []
+
+    def keep_plan(rows, table, epoch):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_epoch(rows, table, epoch)
+
+    monkeypatch.setattr(jobs, "write_epoch", keep_plan)
+    jobs.start_file_top_words(file_stream(spark, f"{scratch}/in"), f"{scratch}/top", f"{scratch}/ck", trigger=DRAIN).awaitTermination()
+    assert len(plans) == len(BATCH_FILES) and not any("Exchange" in plan for plan in plans)
+    top = read_epochs(spark, f"{scratch}/top", jobs.TOP_SCHEMA).filter("rank = 1").select("word", "count")
+    assert sorted(map(tuple, top.collect())) == [("", 1), ("a", 1), ("a", 2)]
