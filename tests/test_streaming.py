@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from fnmatch import fnmatch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from wordloom.sources.files import file_stream
 from wordloom.streaming import jobs
 from wordloom.streaming.jobs import (
     INCREMENT_SCHEMA,
+    compact_store,
     file_words,
     increments_path,
     init_store,
@@ -25,7 +27,7 @@ from wordloom.streaming.jobs import (
     start_batch_counts,
     start_word_totals,
 )
-from wordloom.streaming.sinks import StopAfterWrite, read_epochs, write_epoch
+from wordloom.streaming.sinks import StopAfterWrite, later_epochs, read_epochs, write_epoch
 
 DRAIN = {"availableNow": True}
 BATCH_FILES = [
@@ -411,6 +413,29 @@ def test_a_lookup_picks_its_words_before_any_shuffle(spark, scratch):
     assert len(picked) >= 2 and all("BroadcastHashJoin" in line for line in picked)
 
 
+def test_a_compacted_store_reads_later_increments_only(spark, scratch):
+    store = f"{scratch}/store"
+    init_store(store, spark.createDataFrame([("a", 1, "20240101")], "word string, count long, date string"))
+    add = lambda epoch: write_epoch(
+        spark.createDataFrame([("a", 1, "20240102", 0)], INCREMENT_SCHEMA), increments_path(store, "s"), epoch)
+    for epoch in (0, 8, 9):
+        add(epoch)
+    compact_store(spark, store)
+    for epoch in (10, 11, 100):
+        add(epoch)
+    assert totals_of(spark, store) == {("a", 7, "20240102")}
+    read = {path.split("epoch=")[1].split("/")[0] for path in read_store(spark, store).inputFiles() if "epoch=" in path}
+    assert read == {"10", "11", "100"}
+    compact_store(spark, store)
+    assert totals_of(spark, store) == {("a", 7, "20240102")}
+
+
+def test_later_epochs():
+    for last in (0, 7, 9, 10, 19, 99, 352, 999, 1090):
+        options = later_epochs(last).removeprefix("epoch={").removesuffix("}").split(",")
+        assert [n for n in range(12_000) if any(fnmatch(str(n), o) for o in options)] == list(range(last + 1, 12_000))
+
+
 def test_a_file_that_one_task_reads_is_counted_without_a_shuffle(spark, scratch, monkeypatch):
     write_batches(f"{scratch}/in")
     plans = []
