@@ -1,17 +1,21 @@
 """Token counts and token files against the tokenizers' own libraries."""
 
+import gc
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wordloom.llm import token_files
+from wordloom.llm.packing import cut_documents
+from wordloom.llm.piece_transducer import PieceTransducer, encode_documents
 from wordloom.llm.rans import Coder, scaled_frequencies
 from wordloom.llm.token_counts import count_tokens
 from wordloom.llm.token_files import read_token_files, write_token_files
-from wordloom.llm.tokenizers import tokenizer_path
+from wordloom.llm.tokenizers import CachedEncoder, tokenizer_path
 
 PIECES = ["a", "the", "Straße", "é", "é", " ", " ", " ", "  ", "\n", "\t", "▁", "　", " ", "'s", "<s>", "<|endoftext|>", "漢字", "🙂", ".", "Σ", "12", "\x00", "\x1c", "\x85"]
 
@@ -74,3 +78,21 @@ def test_coder_is_exact_and_close_to_the_entropy():
     share = counts[counts > 0] / len(ids)
     assert 32 * len(words) < 1.01 * len(ids) * -(share * np.log2(share)).sum() + 64 * 512
     assert len(coder.decode(*coder.encode(ids[:0]), 0)) == 0
+
+
+@pytest.mark.parametrize(
+    "encode",
+    [
+        lambda docs: cut_documents(docs, tokenizer_path("word_bpe_49k.json"), 2, 4096).select("ids"),
+        lambda docs: encode_documents(docs, tokenizer_path("piece_bpe_32k.model")).select("ids"),
+    ],
+)
+def test_workers_free_a_model_when_they_turn_to_other_work(spark, encode):
+    def models_held(batches):
+        for _ in batches:
+            held = sum(isinstance(o, (CachedEncoder, PieceTransducer)) for o in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"held": [held]})
+
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(100)], "doc_id long, text string")
+    assert encode(docs).count() == 100
+    assert {r.held for r in docs.mapInArrow(models_held, "held long").collect()} == {0}

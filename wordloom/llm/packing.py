@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.cutting_stock import Pattern, patterns
 from wordloom.llm.positions import numbered
-from wordloom.llm.tokenizers import read_tokenizer, tokenizer_path, worker_encoder
+from wordloom.llm.tokenizers import tokenizer_path, worker_encoder
 from wordloom.session import materialize
 from wordloom.sources.tables import load_table
 
@@ -34,12 +34,12 @@ STEP = 16
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int) -> DataFrame:
     """The ids of every text with the end id, in pieces of ``longest`` and a rest:
     doc_id, start, length, doc_tokens, ids (little-endian unsigned 32-bit)."""
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(worker_encoder(tokenizer))
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
     types = [pa.int64()] * 4 + [pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(*shared.value)
+        encoder = shared.value.model
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(first, 500), []

@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import sentencepiece_model_pb2
 
-from wordloom.llm.tokenizers import CACHED, LONGEST_CACHED, SPACE, read_tokenizer, tokenizer_path
+from wordloom.llm.tokenizers import CACHED, LONGEST_CACHED, SPACE, WorkerModel, read_tokenizer, tokenizer_path
 from wordloom.sources.tables import load_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -147,13 +146,6 @@ class PieceTransducer:
         return b"".join(map(self.output.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=1)
-def worker_transducer(content: bytes) -> PieceTransducer:
-    """The compiled model, which a Python worker keeps from one task to the next with
-    all that it remembers."""
-    return PieceTransducer(content)
-
-
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encode every text of ``docs`` (``doc_id``, ``text``; other columns are
     ignored) and decode it again. ``tokenizer`` is the path of the model.
@@ -165,10 +157,10 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     _, content = read_tokenizer(tokenizer)
     PieceTransducer(content)  # a model that isn't covered fails here
-    shared = docs.sparkSession.sparkContext.broadcast(content)
+    shared = docs.sparkSession.sparkContext.broadcast(WorkerModel(PieceTransducer, content))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = worker_transducer(shared.value)
+        model = shared.value.model
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)

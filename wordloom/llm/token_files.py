@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.rans import LANES, Coder, scaled_frequencies
-from wordloom.llm.tokenizers import read_tokenizer, tokenizer_path, worker_encoder
+from wordloom.llm.tokenizers import tokenizer_path, worker_encoder
 from wordloom.session import run_dir
 from wordloom.sources.tables import load_table
 
@@ -44,10 +44,10 @@ _BLOCKS = (
 def _encode_texts(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> DataFrame:
     """The ids of every text with the end id, written to ``path`` so that each
     text is encoded once: its part of the corpus, and where in it it begins."""
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(worker_encoder(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = worker_encoder(*shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, at = shared.value.model, TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable
+from functools import cached_property, partial
 from itertools import islice
 
 import numpy as np
@@ -130,8 +130,24 @@ class CachedEncoder:
         return np.frombuffer(b"".join(found), np.uint32)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(kind: str, content: bytes) -> CachedEncoder:
-    """The encoder of a tokenizer file. A Python worker keeps it, with all that it
-    remembers, from one task to the next."""
+class WorkerModel:
+    """A model that each Python worker loads for itself, as the value of a broadcast.
+    A worker keeps it, with all that it remembers, from one task of a job to the next.
+    Spark removes it, and so frees its memory, when the worker turns to other work."""
+
+    def __init__(self, load: Callable, content: bytes):
+        self.load, self.content = load, content
+
+    @cached_property
+    def model(self):
+        return self.load(self.content)
+
+
+def worker_encoder(tokenizer: str) -> WorkerModel:
+    """The encoder of a tokenizer file, to be broadcast."""
+    kind, content = read_tokenizer(tokenizer)
+    return WorkerModel(partial(_cached_encoder, kind), content)
+
+
+def _cached_encoder(kind: str, content: bytes) -> CachedEncoder:
     return CachedEncoder(load_encoder(kind, content))
