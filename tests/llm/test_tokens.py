@@ -15,7 +15,7 @@ from wordloom.llm.piece_transducer import PieceTransducer, encode_documents
 from wordloom.llm.rans import Coder, scaled_frequencies
 from wordloom.llm.token_counts import count_tokens
 from wordloom.llm.token_files import read_token_files, write_token_files
-from wordloom.llm.tokenizers import CachedEncoder, tokenizer_path
+from wordloom.llm.tokenizers import CachedEncoder, tokenizer_path, worker_encoder
 
 PIECES = ["a", "the", "Straße", "é", "é", " ", " ", " ", "  ", "\n", "\t", "▁", "　", " ", "'s", "<s>", "<|endoftext|>", "漢字", "🙂", ".", "Σ", "12", "\x00", "\x1c", "\x85"]
 
@@ -80,6 +80,23 @@ def test_coder_is_exact_and_close_to_the_entropy():
     assert len(coder.decode(*coder.encode(ids[:0]), 0)) == 0
 
 
+def test_texts_encoded_together_match_the_library():
+    path = tokenizer_path("word_bpe_49k.json")
+    own, encoder = Tokenizer.from_file(path), worker_encoder(path).model
+    plain = [t for t in texts(2000) if "<|" not in (t or "")] + ["a ~ b", "~", "~~ c~d", "It's", "İstanbul ΑΣ", "e ́x"]
+    for some in (plain, texts(200), [], [None]):
+        got = [ids.tolist() for ids in encoder.ids_of_all(pa.array(some, pa.string()))]
+        assert got == [own.encode(t or "", add_special_tokens=False).ids for t in some]
+
+
+def test_words_shared_by_texts_are_looked_up_once():
+    encoder = worker_encoder(tokenizer_path("word_bpe_49k.json")).model
+    looked_up, look_up = [], encoder._look_up
+    encoder._look_up = lambda parts: looked_up.extend(parts) or look_up(parts)
+    assert len(list(encoder.ids_of_all(pa.array(["one two, three"] * 1000)))) == 1000
+    assert len(looked_up) == 4
+
+
 @pytest.mark.parametrize(
     "encode",
     [

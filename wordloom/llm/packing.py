@@ -41,10 +41,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.model
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(first, 500), []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
-                    ids = np.append(encoder.ids(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+            for first in range(0, batch.num_rows, 2000):
+                part, rows = batch.slice(first, 2000), []
+                for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.ids_of_all(part.column("text"))):
+                    ids = np.append(found, np.uint32(end_id)).astype("<u4")
                     for start in range(0, len(ids), longest):
                         piece = ids[start : start + longest]
                         rows.append((doc_id, start, len(piece), len(ids), piece.tobytes()))

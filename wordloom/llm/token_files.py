@@ -49,9 +49,9 @@ def _encode_texts(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Da
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, at = shared.value.model, TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                ids = [np.append(encoder.ids(t.as_py() or ""), np.uint32(end_id)) for t in rows.column("text")]
+            for start in range(0, batch.num_rows, 2000):
+                rows = batch.slice(start, 2000)
+                ids = [np.append(i, np.uint32(end_id)) for i in encoder.ids_of_all(rows.column("text"))]
                 ends = at + np.cumsum([len(i) for i in ids])
                 starts, at = np.append(at, ends[:-1]), int(ends[-1])
                 place = [pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64())]

@@ -9,19 +9,24 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from itertools import islice
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 SPACE = "▁"
 # Pre-tokens a worker remembers, in about 200 MB.
 CACHED = 1_000_000
 # Pre-tokens of any length are encoded, but only those up to this many characters are remembered.
 LONGEST_CACHED = 200
+# Bytes of text that are cut and looked up together.
+TOGETHER = 4_000_000
 
 # Between spaces; further spaces belong to the word after them, or to the last word.
 _SPACED = re.compile(r"(?:^| )( *[^ ]+(?: +\Z)?)")
@@ -86,6 +91,16 @@ class WordEncoder:
         self.cuts = apart and caseless and ids(" a b.\n\nc, ") == [i for part in "ab.c," for i in ids(part)]
         # Special strings are found as they are written, so texts with one are cut at spaces only.
         self.special = [token.content.lower().encode() for token in self.model.get_added_tokens_decoder().values()]
+        mark = ids(" ~ ")
+        self.separator = mark[0] if self.cuts and len(mark) == 1 else None
+        # Words of small letters may need the model alone, without normaliser and pre-tokeniser.
+        self.bare = Tokenizer(self.model.model)
+        self.bare.pre_tokenizer = WhitespaceSplit()
+        pairs = [a + b for a in ascii_lowercase for b in ascii_lowercase]
+        sample = " ".join([*pairs, "".join(pairs), "~"])
+        same = self.bare.encode(sample, add_special_tokens=False).ids == ids(sample)
+        if not same or any(special.isalpha() for special in self.special):
+            self.bare = self.model
 
     def split(self, text: str) -> list[str]:
         if not self.cuts:
@@ -99,8 +114,37 @@ class WordEncoder:
             plain = np.insert(np.frombuffer(plain, np.uint8), ends, 32).tobytes()
         return plain.decode().split(" ")
 
+    def split_all(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray] | None:
+        """The parts of several texts, each with the space in front of it, and how many
+        there are before each text and after the last. None if one has a special string."""
+        plain = b"".join(texts).translate(_LOWER)
+        if not self.cuts or any(map(plain.__contains__, self.special)):
+            return None
+        kinds = np.frombuffer(plain.translate(_KINDS), np.uint8)
+        begins = np.frombuffer(plain, np.uint8) == 32
+        begins[1:] |= (kinds[:-1] & (kinds[1:] >> 1)).view(bool)
+        bounds = np.cumsum([0, *map(len, texts)])
+        begins[bounds[bounds < len(plain)]] = True
+        places = np.append(np.flatnonzero(begins), len(plain)).astype(np.int32)
+        parts = pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(plain))
+        return parts, np.searchsorted(places, bounds)
+
     def encode(self, texts: list[str]) -> Iterable[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        """The ids of each text."""
+        words = [text for text in texts if text.isascii() and (word := text.strip(" ")).isalpha() and word.islower()]
+        found = dict(zip(words, self._each(self.bare, words)))
+        others = [text for text in texts if text not in found]
+        found.update(zip(others, self._each(self.model, others)))
+        return [found[text] for text in texts]
+
+    def _each(self, model: Tokenizer, texts: list[str]) -> Iterable[np.ndarray | list[int]]:
+        """Encodes texts as one, with a mark between them: a call costs far more than a word."""
+        if self.separator is not None and len(texts) > 1:
+            ids = np.array(model.encode_batch_fast([" ~ ".join(texts)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(ids == self.separator).tolist()
+            if len(ends) == len(texts) - 1:  # else a text has the mark itself
+                return [ids[a:b] for a, b in zip([0, *(end + 1 for end in ends)], [*ends, len(ids)])]
+        return [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def load_encoder(kind: str, content: bytes) -> PieceEncoder | WordEncoder:
@@ -115,19 +159,48 @@ class CachedEncoder:
         self.encoder = encoder
         self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> np.ndarray:
-        parts = self.encoder.split(text)
+    def _look_up(self, parts: list[str]) -> list[bytes]:
         found = list(map(self.known.get, parts))
         unknown = [i for i, ids in enumerate(found) if ids is None] if None in found else []
         if unknown:
             missing = list({parts[i] for i in unknown})
-            encoded = dict(zip(missing, (np.array(ids, np.uint32).tobytes() for ids in self.encoder.encode(missing))))
+            encoded = dict(zip(missing, (np.asarray(ids, np.uint32).tobytes() for ids in self.encoder.encode(missing))))
             for i in unknown:
                 found[i] = encoded[parts[i]]
             if len(self.known) + len(encoded) > CACHED:
                 self.known = dict(islice(self.known.items(), CACHED // 2, None))
             self.known.update((part, ids) for part, ids in encoded.items() if len(part) <= LONGEST_CACHED)
-        return np.frombuffer(b"".join(found), np.uint32)
+        return found
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(self._look_up(self.encoder.split(text))), np.uint32)
+
+    def ids_of_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a column; a null text has none. Texts are taken
+        together, so that a part they share is looked up once."""
+        held, size = [], 0
+        for text in texts.cast(pa.binary()):
+            held.append(text.as_py() or b"")
+            size += len(held[-1])
+            if size >= TOGETHER:
+                yield from self._together(held)
+                held, size = [], 0
+        yield from self._together(held)
+
+    def _together(self, texts: list[bytes]) -> Iterable[np.ndarray]:
+        split = self.encoder.split_all(texts) if isinstance(self.encoder, WordEncoder) else None
+        if split is None:
+            return (self.ids(text.decode()) for text in texts)
+        parts, bounds = split
+        parts = parts.dictionary_encode()
+        found, which = self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), parts.indices.to_numpy()
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        n = lengths[which]
+        ends = np.append(0, np.cumsum(n))
+        # Where each part's ids lie among those of the distinct parts, less where they go.
+        shift = (np.cumsum(lengths) - lengths)[which] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.arange(ends[-1]) + np.repeat(shift, n)]
+        return (ids[a:b] for a, b in zip(ends[bounds[:-1]], ends[bounds[1:]]))
 
 
 class WorkerModel:
